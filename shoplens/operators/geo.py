@@ -13,8 +13,11 @@ broadcast it against the (large) buyer table.  Clusters come in two forms:
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,6 +215,9 @@ def greedy_marker_clusters(markers: DataFrame, zooms=(2, 4, 6), radius_px: float
     task; the marker set is bounded by the top-k cut, never by the data size.
     """
     zs = tuple(int(z) for z in zooms)
+    # Ship this module's code with the task, so workers need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(G)
     one = markers.select(F.lit(0).alias("_all"), "rank", "geo_lat", "geo_lon")
     out = one.groupBy("_all").applyInPandas(
         lambda pdf: _greedy(pdf, zs, radius_px), GREEDY_SCHEMA

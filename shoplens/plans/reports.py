@@ -156,8 +156,19 @@ def build_report(units: DataFrame, buyers: DataFrame, k: int = 20_000, zooms=DEF
         "top_buyers": top,
         "markers": markers,
         "clusters": clusters,
-        "period_state": totals.select(*KEYS, "units", "max_time"),
-        "summary": summary.select(*SUMMARY_COLUMNS),
+        "period_state": totals.select(*KEYS, F.col("units").cast("long").alias("units"), "max_time"),
+        "summary": summary.select(
+            *KEYS,
+            F.col("units").cast("long").alias("units"),
+            F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+            F.col("n_items").cast("long").alias("n_items"),
+            "mean_units",
+            "median_units",
+            F.col("n_buyers").cast("long").alias("n_buyers"),
+            "mean_revenue",
+            "median_revenue",
+            "n_markers",
+        ),
     }
     return Report(datasets, [both])
 
