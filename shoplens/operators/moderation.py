@@ -122,7 +122,7 @@ def moderation_by_chat(verdicts: DataFrame) -> DataFrame:
 def blocked_word_hits(verdicts: DataFrame, messages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per distinct list word: rejected updates whose tokens hold it, and their chats."""
     rejected = verdicts.where(F.col("action") == "reject").select("update_id", "chat_id")
-    texts = dedupe_updates(messages.select(F.col("update_id").alias("_uid"), "text"))
+    texts = dedupe_updates(messages.select("update_id", "text")).withColumnRenamed("update_id", "_uid")
     toks = rejected.join(texts, rejected["update_id"] == texts["_uid"]).select(
         "update_id", "chat_id", F.explode(token_set(F.col("text"))).alias("_tok")
     )
@@ -142,7 +142,7 @@ def blocked_word_hits(verdicts: DataFrame, messages: DataFrame, blocklist: DataF
 def repeat_offenders(verdicts: DataFrame, messages: DataFrame, min_rejects: int = 3) -> DataFrame:
     """Users with at least ``min_rejects`` rejected updates, with first and last time."""
     rejected = verdicts.where(F.col("action") == "reject").select("update_id", "chat_id")
-    who = dedupe_updates(messages.select(F.col("update_id").alias("_uid"), "user_id", "sent_at"))
+    who = dedupe_updates(messages.select("update_id", "user_id", "sent_at")).withColumnRenamed("update_id", "_uid")
     joined = rejected.join(who, rejected["update_id"] == who["_uid"])
     per_user = joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rejected"),
