@@ -87,3 +87,21 @@ def to_date_param(value: dt.date | str | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
+
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def as_instant(ntz: str) -> Column:
+    """Zone-less column ``ntz`` read as UTC, as a zoned timestamp (for watermarks and windows).
+
+    Going through epoch microseconds keeps hour and day windows aligned to the stored
+    wall clock whatever the session time zone is.
+    """
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{ntz}`)"))
+
+
+def as_wall_clock(instant: str) -> Column:
+    """Inverse of :func:`as_instant` for the zoned column named ``instant``."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{instant}`), {_EPOCH})")

@@ -102,8 +102,15 @@ class Report:
             df.unpersist()
 
 
-def build_report(units: DataFrame, buyers: DataFrame, k: int = 20_000, zooms=DEFAULT_ZOOMS) -> Report:
-    """All datasets of the report over ``units`` (see the module docstring)."""
+# ``_set`` values of :func:`aggregate_units`: grouping_id bits follow
+# (grain, period, item_id, buyers_id), so 1 marks per-model rows and 2 per-buyer rows.
+PER_ITEM, PER_BUYER = 1, 2
+
+AGGREGATE_COLUMNS = [*KEYS, "item_id", "buyers_id", "_set", "units", "revenue", "max_time"]
+
+
+def aggregate_units(units: DataFrame) -> DataFrame:
+    """Units per model and revenue per buyer, per period, from one pass with grouping sets."""
     both = units.groupingSets(
         [[*KEYS, "item_id"], [*KEYS, "buyers_id"]], *KEYS, "item_id", "buyers_id"
     ).agg(
@@ -112,10 +119,31 @@ def build_report(units: DataFrame, buyers: DataFrame, k: int = 20_000, zooms=DEF
         F.sum("price").alias("revenue"),
         F.max("time").alias("max_time"),
     )
+    return both.select(*AGGREGATE_COLUMNS)
+
+
+def merge_aggregates(*parts: DataFrame) -> DataFrame:
+    """Combine partial outputs of :func:`aggregate_units` (e.g. an old state and a new batch)."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*KEYS, "item_id", "buyers_id", "_set").agg(
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.max("max_time").alias("max_time"),
+    ).select(*AGGREGATE_COLUMNS)
+
+
+def build_report(units: DataFrame, buyers: DataFrame, k: int = 20_000, zooms=DEFAULT_ZOOMS) -> Report:
+    """All datasets of the report over ``units`` (see the module docstring)."""
+    return report_from_aggregates(aggregate_units(units), buyers, k, zooms)
+
+
+def report_from_aggregates(both: DataFrame, buyers: DataFrame, k: int = 20_000, zooms=DEFAULT_ZOOMS) -> Report:
+    """All datasets of the report from the output of :func:`aggregate_units`."""
     both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    # grouping_id bits follow (grain, period, item_id, buyers_id): 1 = per model, 2 = per buyer.
-    item_units = both.where(F.col("_set") == 1).select(*KEYS, "item_id", "units", "max_time")
-    buyer_revenue = both.where(F.col("_set") == 2).select(*KEYS, "buyers_id", "units", "revenue")
+    item_units = both.where(F.col("_set") == PER_ITEM).select(*KEYS, "item_id", "units", "max_time")
+    buyer_revenue = both.where(F.col("_set") == PER_BUYER).select(*KEYS, "buyers_id", "units", "revenue")
     cents = buyer_revenue.where(F.col("revenue").isNotNull()).withColumn(
         "_cents", (F.col("revenue") * F.lit(100)).cast("long")
     )
