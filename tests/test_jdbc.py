@@ -1,0 +1,21 @@
+"""JDBC scans against an in-process Derby database (no server)."""
+
+import uuid
+
+from shoplens.sources.jdbc import JdbcPartitioning, jdbc_table_loads, jdbc_table_scan
+from shoplens.sources.tables import read_table
+from tests.compare import data_root
+
+
+def test_partitioned_read_round_trip(spark):
+    url = f"jdbc:derby:memory:shop{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    products = read_table(spark, data_root("sf0.001"), "products").select("id", "brand", "price")
+    products.write.jdbc(url, "PRODUCTS", mode="overwrite", properties=props)
+    bounds = products.agg({"id": "min"}).first()[0], products.agg({"id": "max"}).first()[0]
+    back = jdbc_table_scan(spark, url, "PRODUCTS", props, JdbcPartitioning("ID", bounds[0], bounds[1] + 1, 4))
+    assert back.rdd.getNumPartitions() == 4
+    got = back.selectExpr("ID AS id", "BRAND AS brand", "PRICE AS price")
+    assert got.exceptAll(products).count() == 0 and products.exceptAll(got).count() == 0
+    assert jdbc_table_loads(spark, url, "PRODUCTS", props)
+    assert not jdbc_table_loads(spark, url, "NO_SUCH_TABLE", props)
