@@ -155,12 +155,27 @@ def _select_pass(v: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame
     return cut_lineage(done.select(*narrowed.columns).unionByName(narrowed))
 
 
+def box_stats(values: DataFrame, keys: list[str], value: str, method: str = "auto") -> DataFrame:
+    """Per group: ``keys..., n, q1, median, q3`` and the two Tukey fences.
+
+    One small row per group; callers that need both the summary and the outlier
+    tags compute it once and pass it to :func:`box_summary` and :func:`tag_outliers`.
+    """
+    data, gkeys = _with_group(values, keys)
+    q = grouped_quantiles(data, gkeys, value, QUARTILES, method).select(
+        *gkeys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
+    return q.select(*gkeys, "n", "q1", "median", "q3", *fence_columns())
+
+
 def box_summary(
     values: DataFrame,
     keys: list[str],
     value: str,
     scale: float = 1.0,
     method: str = "auto",
+    stats: DataFrame | None = None,
+    groups: int | None = None,
 ) -> DataFrame:
     """``keys..., n, mean, q1, median, q3, whisker_low, whisker_high, n_outliers`` per group.
 
@@ -170,12 +185,11 @@ def box_summary(
     strictly outside a fence is an outlier.  Groups without values give no row.
     """
     data, gkeys = _with_group(values, keys)
-    q = grouped_quantiles(data, gkeys, value, QUARTILES, method).select(
-        *gkeys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-    )
-    fences = q.select(*gkeys, "n", "q1", "median", "q3", *fence_columns())
+    fences = stats if stats is not None else box_stats(values, keys, value, method)
+    if not keys:
+        fences = fences.withColumn(_GROUP, F.lit(0))
     v = data.select(*gkeys, F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
-    joined = _join_on(v, broadcast_if_small(fences), gkeys)
+    joined = _join_on(v, _small(fences, keys, groups), gkeys)
     agg = joined.groupBy(*gkeys).agg(
         F.first("n").alias("n"),
         (F.sum(F.col("_v").cast("decimal(38,0)")).cast("double") / F.first("n")).alias("mean"),
@@ -203,6 +217,18 @@ def box_summary(
     return out.drop(_GROUP) if not keys else out
 
 
+def _small(fences: DataFrame, keys: list[str], groups: int | None = None) -> DataFrame:
+    """Fences hold one row per group: a single row without keys, else a checked count.
+
+    ``groups`` is a group count the caller already knows; it spares the count job.
+    """
+    if not keys or (groups is not None and groups <= BROADCAST_ROW_LIMIT):
+        return F.broadcast(fences)
+    if groups is not None:
+        return fences
+    return broadcast_if_small(fences)
+
+
 def fence_columns() -> list[Column]:
     iqr = F.col("q3") - F.col("q1")
     return [
@@ -211,20 +237,27 @@ def fence_columns() -> list[Column]:
     ]
 
 
-def tag_outliers(values: DataFrame, keys: list[str], value: str, method: str = "auto") -> DataFrame:
-    """Every row of ``values`` (with a non-NULL ``value``) plus ``side``: low, inside or high.
+def tag_outliers(
+    values: DataFrame,
+    keys: list[str],
+    value: str,
+    method: str = "auto",
+    stats: DataFrame | None = None,
+    groups: int | None = None,
+) -> DataFrame:
+    """Every row of ``values`` plus ``side``: low, inside or high (NULL for a NULL value).
 
     ``value`` must be integral (units, or cents); fences are exact there.
     """
     data, gkeys = _with_group(values, keys)
-    q = grouped_quantiles(data, gkeys, value, (0.25, 0.75), method).select(
-        *gkeys, F.col("q0").alias("q1"), F.col("q1").alias("q3")
-    )
-    fences = q.select(*gkeys, *fence_columns())
-    rows = data.where(F.col(value).isNotNull())
-    joined = _join_on(rows, broadcast_if_small(fences), gkeys)
+    fences = stats if stats is not None else box_stats(values, keys, value, method)
+    if not keys:
+        fences = fences.withColumn(_GROUP, F.lit(0))
+    rows = data
+    joined = _join_on(rows, _small(fences.select(*gkeys, "_low_fence", "_high_fence"), keys, groups), gkeys, "left")
     side = (
-        F.when(F.col(value) < F.col("_low_fence"), "low")
+        F.when(F.col(value).isNull(), F.lit(None).cast("string"))
+        .when(F.col(value) < F.col("_low_fence"), "low")
         .when(F.col(value) > F.col("_high_fence"), "high")
         .otherwise("inside")
     )

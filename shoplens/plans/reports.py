@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import periods as P
-from shoplens.operators.distributions import box_summary, tag_outliers
+from shoplens.operators.distributions import ONE_TASK_VALUE_LIMIT, box_stats, box_summary, tag_outliers
 from shoplens.operators.geo import buyer_geo_clusters, buyer_map_markers
 from shoplens.operators.periods import Period, period_orders, resolve_anchor, resolve_period
 from shoplens.operators.ranking import revenue_order, top_k_per_group
@@ -142,63 +142,104 @@ def build_report(units: DataFrame, buyers: DataFrame, k: int = 20_000, zooms=DEF
 def report_from_aggregates(both: DataFrame, buyers: DataFrame, k: int = 20_000, zooms=DEFAULT_ZOOMS) -> Report:
     """All datasets of the report from the output of :func:`aggregate_units`."""
     both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    item_units = both.where(F.col("_set") == PER_ITEM).select(*KEYS, "item_id", "units", "max_time")
+    item_units = both.where(F.col("_set") == PER_ITEM).select(*KEYS, "item_id", "units")
     buyer_revenue = both.where(F.col("_set") == PER_BUYER).select(*KEYS, "buyers_id", "units", "revenue")
-    cents = buyer_revenue.where(F.col("revenue").isNotNull()).withColumn(
-        "_cents", (F.col("revenue") * F.lit(100)).cast("long")
+    cents = buyer_revenue.withColumn("_cents", (F.col("revenue") * F.lit(100)).cast("long"))
+    priced = cents.where(F.col("_cents").isNotNull())
+    cached = [both]
+
+    def keep(df: DataFrame) -> DataFrame:
+        # Small per-period tables read by several datasets: compute them once.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(df)
+        return df
+
+    is_item, is_buyer = F.col("_set") == PER_ITEM, F.col("_set") == PER_BUYER
+    totals = keep(
+        both.groupBy(*KEYS).agg(
+            F.sum(F.when(is_item, F.col("units"))).cast("long").alias("units"),
+            F.count_if(is_item).alias("n_items"),
+            F.sum(F.when(is_buyer, F.col("revenue"))).cast("decimal(28,2)").alias("revenue"),
+            F.count_if(is_buyer).alias("n_buyers"),
+            F.max("max_time").alias("max_time"),
+        )
+    )
+    # One small job sizes every later step: the largest period picks the quantile
+    # method, and the number of periods bounds the per-period tables we broadcast.
+    size = totals.agg(
+        F.max(F.greatest("n_items", "n_buyers")).alias("most"), F.count(F.lit(1)).alias("periods")
+    ).first()
+    method = "percentile" if (size["most"] or 0) <= ONE_TASK_VALUE_LIMIT else "select"
+    groups = size["periods"]
+
+    item_stats = keep(box_stats(item_units, KEYS, "units", method))
+    revenue_stats = keep(box_stats(priced, KEYS, "_cents", method))
+    item_box = keep(box_summary(item_units, KEYS, "units", stats=item_stats, groups=groups))
+    revenue_box = keep(box_summary(priced, KEYS, "_cents", scale=100.0, stats=revenue_stats, groups=groups))
+    item_points = tag_outliers(item_units, KEYS, "units", stats=item_stats, groups=groups).select(
+        *KEYS, "item_id", "units", "side"
+    )
+    buyer_points = tag_outliers(cents, KEYS, "_cents", stats=revenue_stats, groups=groups).select(
+        *KEYS, "buyers_id", "revenue", "side"
     )
-
-    item_box = box_summary(item_units, KEYS, "units")
-    revenue_box = box_summary(cents, KEYS, "_cents", scale=100.0)
-    item_points = tag_outliers(item_units, KEYS, "units").select(*KEYS, "item_id", "units", "side")
-    buyer_points = tag_outliers(cents, KEYS, "_cents").select(*KEYS, "buyers_id", "revenue", "side")
     top = top_k_per_group(buyer_revenue, KEYS, revenue_order(), k).select(
         *KEYS, F.col("rank").cast("int").alias("rank"), "buyers_id", "revenue"
     )
-    markers = buyer_map_markers(top, buyers, k, keys=KEYS)
+    markers = keep(buyer_map_markers(top, buyers, k, keys=KEYS))
     clusters = buyer_geo_clusters(markers, zooms, keys=KEYS)
 
-    totals = item_units.groupBy(*KEYS).agg(
-        F.sum("units").alias("units"), F.count(F.lit(1)).alias("n_items"), F.max("max_time").alias("max_time")
-    )
-    money = buyer_revenue.groupBy(*KEYS).agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("n_buyers"))
-    n_markers = markers.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_markers"))
-    summary = (
-        totals.join(money, KEYS)
-        .join(item_box.select(*KEYS, F.col("mean").alias("mean_units"), F.col("median").alias("median_units")), KEYS, "left")
-        .join(
-            revenue_box.select(*KEYS, F.col("mean").alias("mean_revenue"), F.col("median").alias("median_revenue")),
-            KEYS,
-            "left",
-        )
-        .join(n_markers, KEYS, "left")
-        .withColumn("n_markers", F.coalesce("n_markers", F.lit(0)).cast("long"))
+    boxes = item_box.select(*KEYS, F.lit("units").alias("measure"), *BOX_COLUMNS).unionByName(
+        revenue_box.select(*KEYS, F.lit("revenue").alias("measure"), *BOX_COLUMNS)
     )
     datasets = {
-        "item_units": item_units.drop("max_time"),
-        "buyer_revenue": buyer_revenue.select(*KEYS, "buyers_id", "revenue"),
-        "item_box": item_box,
-        "revenue_box": revenue_box,
-        "item_points": item_points,
-        "buyer_points": buyer_points,
+        "item_units": item_points,
+        "buyer_revenue": buyer_points,
+        "box_summaries": boxes,
         "top_buyers": top,
         "markers": markers,
         "clusters": clusters,
-        "period_state": totals.select(*KEYS, F.col("units").cast("long").alias("units"), "max_time"),
-        "summary": summary.select(
-            *KEYS,
-            F.col("units").cast("long").alias("units"),
-            F.col("revenue").cast("decimal(28,2)").alias("revenue"),
-            F.col("n_items").cast("long").alias("n_items"),
-            "mean_units",
-            "median_units",
-            F.col("n_buyers").cast("long").alias("n_buyers"),
-            "mean_revenue",
-            "median_revenue",
-            "n_markers",
-        ),
+        "period_state": totals.select(*KEYS, "units", "max_time"),
+        "summary": summarise(totals, item_box, revenue_box, markers),
     }
-    return Report(datasets, [both])
+    return Report(datasets, cached)
+
+
+BOX_COLUMNS = ["n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
+
+
+def summarise(totals: DataFrame, item_box: DataFrame, revenue_box: DataFrame, markers: DataFrame) -> DataFrame:
+    """One summary row per period from the small per-period tables, with a single regroup."""
+    none = {
+        "units": "long",
+        "revenue": "decimal(28,2)",
+        "n_items": "long",
+        "mean_units": "double",
+        "median_units": "double",
+        "n_buyers": "long",
+        "mean_revenue": "double",
+        "median_revenue": "double",
+        "n_markers": "long",
+    }
+
+    def part(df: DataFrame, **cols) -> DataFrame:
+        return df.select(
+            *KEYS, *[(cols[c] if c in cols else F.lit(None)).cast(t).alias(c) for c, t in none.items()]
+        )
+
+    parts = [
+        part(totals, units=F.col("units"), revenue=F.col("revenue"), n_items=F.col("n_items"), n_buyers=F.col("n_buyers")),
+        part(item_box, mean_units=F.col("mean"), median_units=F.col("median")),
+        part(revenue_box, mean_revenue=F.col("mean"), median_revenue=F.col("median")),
+        part(markers.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n")), n_markers=F.col("n")),
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    first = [F.first(c, ignorenulls=True).alias(c) for c in none]
+    rolled = union.groupBy(*KEYS).agg(*first, F.max(F.col("units").isNotNull().cast("int")).alias("_has_units"))
+    return rolled.where(F.col("_has_units") == 1).select(
+        *KEYS, *[F.coalesce("n_markers", F.lit(0)).alias(c) if c == "n_markers" else c for c in none]
+    )
 
 
 def latest_report(shop: ShopTables, grain: str, as_of: dt.date | None = None, k: int = 20_000, zooms=DEFAULT_ZOOMS):

@@ -16,6 +16,7 @@ mix old and new rows.  Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,9 @@ MANIFEST_SCHEMA = T.StructType(
 
 # Datasets a stored report holds, in write order; the summary goes last before the manifest.
 STORED_DATASETS = (
-    "item_units",
-    "buyer_revenue",
-    "item_box",
-    "revenue_box",
-    "item_points",
-    "buyer_points",
-    "top_buyers",
+    "item_units",  # units per model, with its outlier side
+    "buyer_revenue",  # revenue per buyer, with its outlier side
+    "box_summaries",  # one row per period and measure ('units', 'revenue')
     "markers",
     "clusters",
     "summary",
@@ -74,10 +71,17 @@ def write_report(report: Report, root: str, state: DataFrame | None = None) -> s
     """
     build_id = uuid.uuid4().hex
     stamp = F.lit(build_id).alias("build_id")
-    for name in STORED_DATASETS:
+
+    def store(name: str) -> None:
         df = report[name]
         cols = [c for c in df.columns if c not in KEYS]
         _write_partitions(df.select(*cols, stamp, *KEYS), f"{root}/{name}")
+
+    # The datasets are independent jobs: submitting them together lets the scheduler
+    # overlap their stages.  The manifest waits for all of them.
+    with ThreadPoolExecutor(max_workers=len(STORED_DATASETS)) as pool:
+        for done in [pool.submit(store, name) for name in STORED_DATASETS]:
+            done.result()
     manifest = (state if state is not None else report["period_state"]).select("units", "max_time", stamp, *KEYS)
     _write_partitions(manifest, f"{root}/{MANIFEST}")
     return build_id

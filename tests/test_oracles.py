@@ -14,7 +14,7 @@ HEAVY = {"orders_load", "report_refresh", "report_backfill", "report_summary_all
 def _pairs():
     for mod in MODULES:
         for name in dir(mod):
-            if name.endswith("_SQL") and name.isupper():
+            if name.endswith("_SQL") and name.isupper() and not name.startswith("_"):
                 job = name[: -len("_SQL")].lower()
                 if callable(getattr(mod, job, None)):
                     yield mod, job
