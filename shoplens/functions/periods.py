@@ -71,6 +71,11 @@ def midnight(day: dt.date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """Zone-less timestamp literal of a driver-side datetime, to the microsecond."""
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
 def in_range(time: Column, start: dt.date, end: dt.date) -> Column:
     """``start <= time < end`` with zone-less timestamp literals, pushable into scans."""
     return (time >= midnight(start)) & (time < midnight(end))

@@ -88,21 +88,24 @@ def basket_size_distribution(orders: DataFrame) -> DataFrame:
 
 
 def buyer_first_last_order(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per buyer: first and last order time, distinct orders, units and lifetime revenue."""
+    """Per buyer: first and last order time, distinct orders, units and lifetime revenue.
+
+    One pass: every order row becomes its priced basket elements, or a single row
+    with no element when the basket is NULL or empty (``posexplode_outer`` leaves the
+    position NULL there), so orders without units still count for times and orders.
+    """
     rows = orders.where(F.col("buyers_id").isNotNull() & F.col("time").isNotNull())
-    life = rows.groupBy("buyers_id").agg(
+    elements = rows.select(
+        "buyers_id", "order_id", "time", F.posexplode_outer("item_ids").alias("_pos", "item_id")
+    )
+    priced = attach_price(elements, products)
+    return priced.groupBy("buyers_id").agg(
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
         F.countDistinct("order_id").alias("n_orders"),
-        F.sum(basket_size(F.col("item_ids"))).cast("long").alias("units"),
-    )
-    spend = (
-        attach_price(explode_order_items(rows), products)
-        .groupBy(F.col("buyers_id").alias("_bid"))
-        .agg(F.sum("price").alias("revenue"))
+        F.count("_pos").alias("units"),
+        F.sum("price").alias("revenue"),
     )
-    joined = life.join(spend, life["buyers_id"] == spend["_bid"], "left")
-    return joined.select("buyers_id", "first_time", "last_time", "n_orders", "units", "revenue")
 
 
 def new_vs_returning_buyers(orders: DataFrame) -> DataFrame:

@@ -28,7 +28,20 @@ def anchor_frame(orders: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 
 
 def latest_period(orders: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Three rows ``grain, period, period_start, period_end``; no rows without units."""
+    """Three rows ``grain, period, period_start, period_end``; no rows without units.
+
+    The anchor is resolved first (see :func:`resolve_anchor`), so the rows are
+    derived from one driver-side value and the baskets are read only near it.
+    """
+    anchor = resolve_anchor(orders, as_of)
+    one = orders.sparkSession.range(1).select(
+        (P.ntz_literal(anchor) if anchor is not None else F.lit(None).cast("timestamp_ntz")).alias("anchor")
+    )
+    return period_rows(one)
+
+
+def period_rows(anchors: DataFrame) -> DataFrame:
+    """``grain, period, period_start, period_end`` for the ``anchor`` column of each row."""
     day = F.to_date("anchor")
     rows = [
         F.struct(
@@ -39,12 +52,7 @@ def latest_period(orders: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         )
         for g in P.GRAINS
     ]
-    return (
-        anchor_frame(orders, as_of)
-        .where(F.col("anchor").isNotNull())
-        .select(F.explode(F.array(*rows)).alias("p"))
-        .select("p.*")
-    )
+    return anchors.where(F.col("anchor").isNotNull()).select(F.explode(F.array(*rows)).alias("p")).select("p.*")
 
 
 @dataclass(frozen=True)
@@ -62,9 +70,29 @@ class Period:
         return P.in_range(F.col(time_col), self.start, self.end) & P.not_after(F.col(time_col), self.as_of)
 
 
+# How far before the latest order time the anchor search first looks for a unit.
+ANCHOR_WINDOW = dt.timedelta(days=1)
+
+
 def resolve_anchor(orders: DataFrame, as_of: dt.date | None = None) -> dt.datetime | None:
-    """Collect the single anchor value (one row) to the driver."""
-    return anchor_frame(orders, as_of).first()["anchor"]
+    """The anchor (latest unit time) as a driver-side value.
+
+    The baskets are the widest column of the orders, so the search avoids reading
+    them for the whole table: the latest order time comes from the ``time`` column
+    alone, and only order rows within :data:`ANCHOR_WINDOW` of it are checked for a
+    non-empty basket (a range the scan prunes by row-group statistics).  All times
+    are at most that latest time, so a unit found there is the global latest; only
+    when the window holds no unit does the search fall back to the rows before it.
+    """
+    dated = dated_orders(orders, as_of)
+    latest = dated.agg(F.max("time").alias("t")).first()["t"]
+    if latest is None:
+        return None
+    lower = P.ntz_literal(latest - ANCHOR_WINDOW)
+    near = anchor_frame(orders.where(F.col("time") >= lower), as_of).first()["anchor"]
+    if near is not None:
+        return near
+    return anchor_frame(orders.where(F.col("time") < lower), as_of).first()["anchor"]
 
 
 def resolve_period(orders: DataFrame, grain: str, as_of: dt.date | None = None, anchor=None) -> Period | None:

@@ -21,7 +21,7 @@ from shoplens.operators.geo import greedy_marker_clusters
 from shoplens.operators.ranking import top_buyers as rank_buyers
 from shoplens.plans.refresh import refresh_latest, stored_latest_summary
 from shoplens.plans.reports import backfill_report
-from shoplens.plans.sales_jobs import period_sales
+from shoplens.plans.sales_jobs import period_sales, period_units
 from shoplens.plans.sql import UNITS_CTE, label, period_ctes
 from shoplens.plans.store import read_summary, write_report
 from shoplens.session import run_dir
@@ -46,7 +46,7 @@ def _cents(buyer_revenue: DataFrame) -> DataFrame:
 
 
 def item_units_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return box_summary(A.units_per_item(period_sales(spark, root, GRAIN)), [], "units").select(*BOX_COLUMNS)
+    return box_summary(A.units_per_item(period_units(spark, root, GRAIN)), [], "units").select(*BOX_COLUMNS)
 
 
 def _box_sql(values: str, scale: str) -> str:
@@ -82,7 +82,7 @@ WITH {period_ctes(GRAIN)},
 
 
 def item_units_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return tag_outliers(A.units_per_item(period_sales(spark, root, GRAIN)), [], "units").select(
+    return tag_outliers(A.units_per_item(period_units(spark, root, GRAIN)), [], "units").select(
         "item_id", "units", "side"
     )
 
@@ -114,7 +114,7 @@ SELECT buyers_id, revenue, {_SIDE_SQL} FROM per_buyer, f
 
 
 def approx_item_units_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return approx_quartiles(A.units_per_item(period_sales(spark, root, GRAIN)), "units")
+    return approx_quartiles(A.units_per_item(period_units(spark, root, GRAIN)), "units")
 
 
 def approx_buyer_revenue_distribution(spark: SparkSession, root: str) -> DataFrame:

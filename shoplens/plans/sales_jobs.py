@@ -34,6 +34,19 @@ def period_sales(spark: SparkSession, root: str, grain: str, as_of=None) -> Data
     return attach_price(explode_items(period_orders(shop.orders, period)), shop.products).select(*SALES_COLUMNS)
 
 
+def period_units(spark: SparkSession, root: str, grain: str, as_of=None) -> DataFrame:
+    """Units of the latest ``grain`` period without prices, for jobs that only count units.
+
+    Counting units needs no catalogue, so these jobs read the orders alone and skip
+    the price join (which Catalyst cannot drop, not knowing the catalogue key is unique).
+    """
+    orders = read_table(spark, root, "phone_orders")
+    period = resolve_period(orders, grain, as_of)
+    if period is None:
+        return spark.createDataFrame([], explode_items(orders).schema)
+    return explode_items(period_orders(orders, period))
+
+
 def explode_order_items(spark: SparkSession, root: str) -> DataFrame:
     return explode_items(read_table(spark, root, "phone_orders"))
 
@@ -96,7 +109,7 @@ LAST_YEAR_SALES_SQL = f"WITH {period_ctes('year')} SELECT * FROM sales"
 
 
 def units_per_item(spark: SparkSession, root: str) -> DataFrame:
-    return A.units_per_item(period_sales(spark, root, GRAIN))
+    return A.units_per_item(period_units(spark, root, GRAIN))
 
 
 UNITS_PER_ITEM_SQL = f"""
@@ -107,7 +120,7 @@ SELECT item_id, count(*) AS units FROM sales GROUP BY item_id
 
 def item_units_with_product(spark: SparkSession, root: str) -> DataFrame:
     products = read_table(spark, root, "products")
-    return A.item_units_with_product(A.units_per_item(period_sales(spark, root, GRAIN)), products)
+    return A.item_units_with_product(A.units_per_item(period_units(spark, root, GRAIN)), products)
 
 
 ITEM_UNITS_WITH_PRODUCT_SQL = f"""
@@ -142,7 +155,7 @@ FROM per_buyer r LEFT JOIN buyers b ON b.id = r.buyers_id
 
 
 def items_by_units(spark: SparkSession, root: str) -> DataFrame:
-    return rank_items(A.units_per_item(period_sales(spark, root, GRAIN)), None)
+    return rank_items(A.units_per_item(period_units(spark, root, GRAIN)), None)
 
 
 ITEMS_BY_UNITS_SQL = f"""

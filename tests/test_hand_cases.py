@@ -10,7 +10,7 @@ from shoplens.operators import aggregates as A
 from shoplens.operators.distributions import box_summary, grouped_quantiles, tag_outliers
 from shoplens.operators.geo import buyer_map_markers
 from shoplens.operators.moderation import blocklist_flag, message_moderation, message_tokens
-from shoplens.operators.periods import latest_period, period_orders, resolve_period
+from shoplens.operators.periods import anchor_frame, latest_period, period_orders, resolve_anchor, resolve_period
 from shoplens.operators.ranking import top_buyers
 from shoplens.operators.sales import attach_price, explode_order_items
 from shoplens.plans.reports import latest_report
@@ -98,6 +98,27 @@ def test_anchor_ignores_empty_and_null_baskets(shop):
     assert rows["year"]["period_end"] == dt.date(2024, 1, 1)
 
 
+@pytest.mark.parametrize(
+    "extra,as_of,expected",
+    [
+        # The latest rows hold no unit and lie days after the last unit: the fallback search.
+        ([], None, ts("2023-03-15 23:59:59")),
+        # A unit within a day before a later empty basket: found in the first window.
+        ([(11, 10, [1], ts("2023-12-31 12:00:00"))], None, ts("2023-12-31 12:00:00")),
+        # A unit exactly one day before the latest row sits on the window's lower bound.
+        ([(11, 10, [1], ts("2023-12-31 00:00:00"))], None, ts("2023-12-31 00:00:00")),
+        ([(11, 10, [1], ts("2023-12-31 12:00:00"))], dt.date(2023, 3, 15), ts("2023-03-15 23:59:59")),
+        ([], dt.date(2023, 3, 14), ts("2023-03-01 00:00:00")),
+        ([], dt.date(2016, 1, 1), None),
+    ],
+)
+def test_resolved_anchor_equals_the_full_maximum(spark, shop, extra, as_of, expected):
+    rows = [(o, b, items, t, t, "api") for o, b, items, t in ORDERS + extra]
+    orders = spark.createDataFrame(rows, ORDERS_SCHEMA)
+    assert resolve_anchor(orders, as_of) == expected
+    assert anchor_frame(orders, as_of).first()["anchor"] == expected
+
+
 def test_as_of_moves_the_anchor(shop):
     rows = {r["grain"]: r["period"] for r in latest_period(shop.orders, dt.date(2023, 2, 28)).collect()}
     assert rows == {"day": "2023-02-28", "month": "2023-02", "year": "2023"}
