@@ -6,8 +6,9 @@ grain in the history:
 
 1. ``units`` -- priced units tagged with the period(s) holding them.  For the latest
    periods the time range is a literal, so the Parquet scan skips everything else.
-2. One pass over the units with grouping sets yields both small aggregates, units per
-   model and revenue per buyer, per period.  They are persisted; the units never are.
+2. One pass over the units, each keyed by model and by buyer, yields both small
+   aggregates, units per model and revenue per buyer, per period.  They are
+   persisted; the units never are.
 3. Box summaries, outlier points, top buyers, markers and clusters are computed from
    those aggregates, grouped by period, and a one-row-per-period summary joins them.
 """
@@ -102,19 +103,30 @@ class Report:
             df.unpersist()
 
 
-# ``_set`` values of :func:`aggregate_units`: grouping_id bits follow
-# (grain, period, item_id, buyers_id), so 1 marks per-model rows and 2 per-buyer rows.
+# ``_set`` values of :func:`aggregate_units`: 1 marks per-model rows, 2 per-buyer rows.
 PER_ITEM, PER_BUYER = 1, 2
 
 AGGREGATE_COLUMNS = [*KEYS, "item_id", "buyers_id", "_set", "units", "revenue", "max_time"]
 
 
 def aggregate_units(units: DataFrame) -> DataFrame:
-    """Units per model and revenue per buyer, per period, from one pass with grouping sets."""
-    both = units.groupingSets(
-        [[*KEYS, "item_id"], [*KEYS, "buyers_id"]], *KEYS, "item_id", "buyers_id"
-    ).agg(
-        F.grouping_id().alias("_set"),
+    """Units per model and revenue per buyer, per period, from one pass over the units.
+
+    Each unit is keyed twice, once by model and once by buyer, and one aggregation
+    with map-side combining reduces both.  This is what grouping sets do, written
+    out: a persisted grouping-sets plan is not recognised again where the report
+    joins the aggregates with their own statistics, so every dataset would redo the
+    scan, while this plan is read back from the cache.
+    """
+    no_id = F.lit(None).cast("long")
+    keyed = F.explode(
+        F.array(
+            F.struct(F.lit(PER_ITEM).cast("long").alias("_set"), F.col("item_id").alias("item_id"), no_id.alias("buyers_id")),
+            F.struct(F.lit(PER_BUYER).cast("long").alias("_set"), no_id.alias("item_id"), F.col("buyers_id").alias("buyers_id")),
+        )
+    ).alias("_k")
+    sides = units.select(*KEYS, keyed, "price", "time").select(*KEYS, "_k.*", "price", "time")
+    both = sides.groupBy(*KEYS, "item_id", "buyers_id", "_set").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("price").alias("revenue"),
         F.max("time").alias("max_time"),

@@ -36,3 +36,20 @@ def test_scan_prunes_columns(spark):
 def test_no_python_evaluation_in_sales_paths(spark):
     plan = _plan(A.revenue_per_buyer(period_sales(spark, data_root("sf0.01"), "month")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _leaves(df) -> list[str]:
+    found = df._jdf.queryExecution().withCachedData().collectLeaves()
+    return [found.apply(i).nodeName() for i in range(found.size())]
+
+
+def test_report_datasets_read_the_persisted_aggregates(spark):
+    from shoplens.plans.reports import latest_report
+    from shoplens.sources.tables import load_shop
+
+    _, report = latest_report(load_shop(spark, data_root("sf0.01")), "month")
+    try:
+        for name, df in report.datasets.items():
+            assert set(_leaves(df)) == {"InMemoryRelation"}, name
+    finally:
+        report.release()
