@@ -40,31 +40,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def resolve_orders(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split order rows into ``(clean, quarantine)`` by the rules in the module docstring.
+def resolve_orders(rows: DataFrame) -> DataFrame:
+    """The current version of every order, with ``reason`` NULL when it is clean.
 
-    One shuffle by ``order_id`` serves every step: the windows below share it.
+    Applies the rules in the module docstring: rows of a conflicting order all carry
+    ``conflict`` (one copy of each distinct row); a single current version carries
+    its first failed check or NULL; older versions and copies are dropped.
+
+    The rows are shuffled once, by ``order_id``.  That partitioning already clusters
+    every distinct row, so the copy removal and both per-order windows run inside
+    it with no further exchange, and a conflict is seen by counting the distinct
+    rows that share the latest ``loaded_at`` rather than by joining ids back.
     """
-    rows = rows.select(*ORDER_COLUMNS)
     by_order = Window.partitionBy("order_id")
-    content = F.struct(*ORDER_COLUMNS)
-    latest = rows.withColumn("_last", F.max("loaded_at").over(by_order))
-    current = latest.where(F.col("loaded_at").eqNullSafe(F.col("_last")))
-    current = current.withColumn("_lo", F.min(content).over(by_order)).withColumn("_hi", F.max(content).over(by_order))
-    conflict_ids = current.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(F.col("order_id").alias("_cid")).distinct()
-    single = current.where(F.col("_lo").eqNullSafe(F.col("_hi"))).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS)
+    distinct = rows.select(*ORDER_COLUMNS).repartition("order_id").dropDuplicates()
+    at_last = F.col("loaded_at").eqNullSafe(F.col("_last"))
+    versions = distinct.withColumn("_last", F.max("loaded_at").over(by_order)).withColumn(
+        "_n_last", F.count(F.when(at_last, F.lit(1))).over(by_order)
+    )
     reason = (
-        F.when(F.col("buyers_id").isNull(), "no_buyer")
+        F.when(F.col("_n_last") > 1, "conflict")
+        .when(F.col("buyers_id").isNull(), "no_buyer")
         .when(F.col("time").isNull(), "no_time")
         .when(F.col("item_ids").isNull(), "no_basket")
     )
-    checked = single.withColumn("reason", reason)
-    clean = checked.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
-    bad = checked.where(F.col("reason").isNotNull())
-    conflicts = rows.join(conflict_ids, rows["order_id"].eqNullSafe(conflict_ids["_cid"]), "left_semi").withColumn(
-        "reason", F.lit("conflict")
-    )
-    return clean, bad.unionByName(conflicts.select(*ORDER_COLUMNS, "reason"))
+    kept = versions.where((F.col("_n_last") > 1) | at_last)
+    return kept.select(*ORDER_COLUMNS, reason.alias("reason"))
 
 
 def load_orders(spark: SparkSession, feed: DataFrame, root: str) -> None:
@@ -85,24 +86,35 @@ def load_orders(spark: SparkSession, feed: DataFrame, root: str) -> None:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    # A quarantined conflict keeps its rows, so exact copies must not pile up: they
-    # carry no information beyond one copy.
-    rows = rows.dropDuplicates()
-    clean, quarantine = resolve_orders(rows)
-    # Materialise before overwriting the buckets this plan reads from.
-    clean = cut_lineage(clean.withColumn("_bucket", _bucket("order_id")))
-    quarantine = cut_lineage(quarantine.withColumn("_bucket", _bucket("order_id")))
-    _overwrite_buckets(spark, clean, clean_path, touched)
-    _overwrite_buckets(spark, quarantine, quarantine_path, touched)
-
-
-def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: list[int]) -> None:
+    # One table holds both outcomes, so the resolution runs once; it is materialised
+    # before the buckets it reads from are overwritten.
+    resolved = cut_lineage(resolve_orders(rows).withColumn("_bucket", _bucket("order_id")))
+    present = resolved.groupBy("_bucket").agg(
+        F.count_if(F.col("reason").isNull()).alias("_clean"), F.count_if(F.col("reason").isNotNull()).alias("_bad")
+    ).collect()
+    _overwrite_buckets(
+        spark,
+        resolved.where(F.col("reason").isNull()).drop("reason"),
+        clean_path,
+        touched,
+        {r["_bucket"] for r in present if r["_clean"]},
+    )
+    _overwrite_buckets(
+        spark,
+        resolved.where(F.col("reason").isNotNull()),
+        quarantine_path,
+        touched,
+        {r["_bucket"] for r in present if r["_bad"]},
+    )
+
+
+def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: list[int], present: set[int]) -> None:
     """Replace the ``touched`` buckets of ``path`` with the rows of ``df``.
 
-    A touched bucket that ends up empty still gets a file: an empty partition would
-    otherwise keep its old rows under dynamic overwrite.
+    ``present`` names the buckets ``df`` has rows in.  A touched bucket that ends up
+    empty still gets a file: an empty partition would otherwise keep its old rows
+    under dynamic overwrite.
     """
-    present = {r["_bucket"] for r in df.select("_bucket").distinct().collect()}
     empty = [b for b in touched if b not in present]
     out = df
     if empty:
