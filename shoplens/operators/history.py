@@ -7,12 +7,13 @@ day is split across tasks before its final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.periods import period_label
 from shoplens.operators.ranking import revenue_order, top_k_per_group, units_order
 from shoplens.operators.sales import attach_price, basket_size, explode_order_items, has_units
+from shoplens.session import broadcast_if_small
 
 
 def timed_units(orders: DataFrame) -> DataFrame:
@@ -152,3 +153,73 @@ def heavy_hitter_items(orders: DataFrame, phi: float = 0.001) -> DataFrame:
     per_item = units.groupBy("item_id").agg(F.count(F.lit(1)).alias("units_approx"))
     total = per_item.agg(F.sum("units_approx")).first()[0] or 0
     return per_item.where(F.col("units_approx") > F.lit(phi * total)).select("item_id", "units_approx")
+
+
+def brand_key(brand: Column) -> Column:
+    """A brand as one group: trimmed and upper-cased, so scraped case variants merge."""
+    return F.upper(F.trim(brand))
+
+
+def brand_sales_per_month(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """``period, brand, units, revenue, n_models, n_buyers`` per calendar month and brand.
+
+    Brand and price come from one broadcast lookup of the catalogue.  Units of ids
+    missing from the catalogue (and NULL ids) fall under a NULL brand.
+    """
+    catalogue = broadcast_if_small(
+        products.select(F.col("id").alias("_pid"), brand_key(F.col("brand")).alias("brand"), "price")
+    )
+    units = timed_units(orders)
+    joined = units.join(catalogue, units["item_id"] == catalogue["_pid"], "left")
+    return joined.groupBy(period_label("time", "month").alias("period"), "brand").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.sum("price").alias("revenue"),
+        F.countDistinct("item_id").alias("n_models"),
+        F.countDistinct("buyers_id").alias("n_buyers"),
+    )
+
+
+def _growth(now: Column, before: Column) -> Column:
+    """``now / before - 1`` as a double; NULL when there is no earlier value or it is 0."""
+    return F.when(before.isNotNull() & (before != 0), now.cast("double") / before.cast("double") - F.lit(1.0))
+
+
+def monthly_sales_growth(monthly: DataFrame) -> DataFrame:
+    """Month-over-month change of the monthly totals ``period, units, revenue``.
+
+    Each month is joined to the calendar month before it (not to the previous row),
+    so a month after a gap has no previous values.  The monthly table holds one row
+    per month, so this join is small whatever the order volume.
+    """
+    month_start = F.to_date(F.concat(F.col("period"), F.lit("-01")))
+    prev = monthly.select(
+        F.date_format(F.add_months(month_start, 1), "yyyy-MM").alias("_next"),
+        F.col("units").alias("prev_units"),
+        F.col("revenue").alias("prev_revenue"),
+    )
+    joined = monthly.join(F.broadcast(prev), monthly["period"] == prev["_next"], "left")
+    return joined.select(
+        "period",
+        "units",
+        "revenue",
+        "prev_units",
+        "prev_revenue",
+        _growth(F.col("units"), F.col("prev_units")).alias("units_growth"),
+        _growth(F.col("revenue"), F.col("prev_revenue")).alias("revenue_growth"),
+    )
+
+
+def buyer_category_revenue(orders: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
+    """``period, category, units, revenue, n_buyers`` per calendar year and buyer category.
+
+    As with regions, units are first reduced to one row per year and buyer, so the
+    buyer lookup moves one row per active buyer and year, not one per unit.
+    """
+    per_buyer = buyer_revenue_per_period(orders, products, "year")
+    kinds = buyers.select(F.col("id").alias("_bid"), "category")
+    joined = per_buyer.join(kinds, per_buyer["buyers_id"] == kinds["_bid"], "left")
+    return joined.groupBy("period", "category").agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.count("buyers_id").alias("n_buyers"),
+    )

@@ -270,3 +270,44 @@ JOIN per_load f ON f.order_id = o.order_id AND f.loaded_at = o.first_loaded_at
 JOIN per_load l ON l.order_id = o.order_id AND l.loaded_at = o.last_loaded_at
 WHERE o.n_versions >= 2
 """
+
+
+def brand_sales_per_month(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return H.brand_sales_per_month(shop.orders, shop.products)
+
+
+BRAND_SALES_PER_MONTH_SQL = f"""
+WITH units AS (SELECT order_id, buyers_id, time, unnest(item_ids) AS item_id FROM phone_orders WHERE time IS NOT NULL)
+SELECT {label('month', 'u.time')} AS period, upper(trim(p.brand)) AS brand, count(*) AS units, sum(p.price) AS revenue,
+       count(DISTINCT u.item_id) AS n_models, count(DISTINCT u.buyers_id) AS n_buyers
+FROM units u LEFT JOIN products p ON p.id = u.item_id GROUP BY 1, 2
+"""
+
+
+def monthly_sales_growth(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return H.monthly_sales_growth(H.sales_by_period(shop.orders, shop.products, "month"))
+
+
+MONTHLY_SALES_GROWTH_SQL = f"""
+WITH {UNITS_CTE},
+m AS (SELECT {label('month')} AS period, count(*) AS units, sum(price) AS revenue FROM priced GROUP BY 1)
+SELECT m.period, m.units, m.revenue, p.units AS prev_units, p.revenue AS prev_revenue,
+       CASE WHEN p.units IS NOT NULL AND p.units <> 0 THEN CAST(m.units AS DOUBLE) / CAST(p.units AS DOUBLE) - 1.0 END AS units_growth,
+       CASE WHEN p.revenue IS NOT NULL AND p.revenue <> 0 THEN CAST(m.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) - 1.0 END AS revenue_growth
+FROM m LEFT JOIN m p ON strftime(CAST(p.period || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = m.period
+"""
+
+
+def buyer_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return H.buyer_category_revenue(shop.orders, shop.products, shop.buyers)
+
+
+BUYER_CATEGORY_REVENUE_SQL = f"""
+WITH {UNITS_CTE}
+SELECT {label('year', 'p.time')} AS period, b.category, count(*) AS units, sum(p.price) AS revenue,
+       count(DISTINCT p.buyers_id) AS n_buyers
+FROM priced p LEFT JOIN buyers b ON b.id = p.buyers_id GROUP BY 1, 2
+"""
