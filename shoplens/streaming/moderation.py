@@ -55,10 +55,14 @@ def start_moderation_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("update_id", "chat_id", "message_id", "edited_at", "text").dropDuplicates(["update_id"])
         if _exists(spark, sink):
+            # Only ids inside this batch's id range can repeat one of its updates, and
+            # the sink's files each cover the narrow id range of their own batch, so
+            # this range filter lets the scan skip nearly all of the history.
+            lo, hi = batch.agg(F.min("update_id"), F.max("update_id")).first()
             seen = (
                 spark.read.schema(VERDICTS_SCHEMA)
                 .parquet(sink)
-                .where(F.col("batch_id") < batch_id)
+                .where((F.col("batch_id") < batch_id) & F.col("update_id").between(lo, hi))
                 .select(F.col("update_id").alias("_seen"))
             )
             fresh = fresh.join(seen, fresh["update_id"] == seen["_seen"], "left_anti")

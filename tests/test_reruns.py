@@ -49,3 +49,29 @@ def test_update_store_rerun_adds_nothing(spark):
     n = read_updates(spark, out).count()
     store_updates(spark, messages, out)
     assert read_updates(spark, out).count() == n == messages.select("update_id").distinct().count()
+
+
+def test_moderation_stream_drops_redeliveries_across_batches_and_restarts(spark):
+    from shoplens.operators.moderation import message_moderation
+    from shoplens.sources.tables import MESSAGES_SCHEMA
+    from shoplens.streaming.moderation import read_verdicts, start_moderation_stream
+
+    root = data_root("sf0.001")
+    messages = read_table(spark, root, "messages")
+    blocklist = read_table(spark, root, "blocklist")
+    work = run_dir(spark, "test-moderation-stream")
+    feed, sink, checkpoint = f"{work}/feed", f"{work}/verdicts", f"{work}/checkpoint"
+    messages.write.mode("append").parquet(feed)
+
+    def run():
+        stream = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
+        start_moderation_stream(spark, stream, blocklist, sink, checkpoint).awaitTermination()
+
+    run()
+    # A later delivery repeats a third of the updates already screened.
+    messages.where(F.col("update_id") % 3 == 0).write.mode("append").parquet(feed)
+    run()
+    got = read_verdicts(spark, sink)
+    expected = message_moderation(messages, blocklist)
+    assert got.count() == got.select("update_id").distinct().count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
