@@ -47,9 +47,26 @@ STORED_DATASETS = (
 )
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
+# Row key of each dataset within a period, used to spread a large period over tasks.
+ROW_KEYS = {
+    "item_units": ["item_id"],
+    "buyer_revenue": ["buyers_id"],
+    "markers": ["rank"],
+    "clusters": ["zoom", "cell_x", "cell_y"],
+}
+
+
+def _write_partitions(df: DataFrame, path: str, row_keys: list[str] = ()) -> None:
+    """Write ``df`` under ``path/grain=/period=`` with dynamic partition overwrite.
+
+    The rows are first range-partitioned by period (then row key), so each task holds
+    a contiguous run of periods: a backfill of thousands of periods writes about one
+    file per period plus one per task, not one per period in every task, while a
+    single large period is still split over many tasks by its row key.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(*KEYS, *row_keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*KEYS)
         .parquet(path)
@@ -75,7 +92,7 @@ def write_report(report: Report, root: str, state: DataFrame | None = None) -> s
     def store(name: str) -> None:
         df = report[name]
         cols = [c for c in df.columns if c not in KEYS]
-        _write_partitions(df.select(*cols, stamp, *KEYS), f"{root}/{name}")
+        _write_partitions(df.select(*cols, stamp, *KEYS), f"{root}/{name}", ROW_KEYS.get(name, []))
 
     # The datasets are independent jobs: submitting them together lets the scheduler
     # overlap their stages.  The manifest waits for all of them.

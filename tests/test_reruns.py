@@ -75,3 +75,22 @@ def test_moderation_stream_drops_redeliveries_across_batches_and_restarts(spark)
     expected = message_moderation(messages, blocklist)
     assert got.count() == got.select("update_id").distinct().count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_backfill_writes_about_one_file_per_period(spark):
+    import os
+
+    from shoplens.plans.reports import backfill_report
+    from shoplens.plans.store import read_summary, write_report
+
+    store = run_dir(spark, "test-backfill-files")
+    report = backfill_report(load_shop(spark, data_root("sf0.001")), "day")
+    try:
+        write_report(report, store)
+    finally:
+        report.release()
+    periods = read_summary(spark, store).count()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name in ("item_units", "buyer_revenue", "summary"):
+        files = [f for _, _, fs in os.walk(f"{store}/{name}") for f in fs if f.endswith(".parquet")]
+        assert periods <= len(files) <= periods + tasks, name
