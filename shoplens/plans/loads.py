@@ -8,11 +8,14 @@ later ``loaded_at``).  The current version of an order is its row with the great
 all its rows go to quarantine.  A current version without buyer, time or basket is
 quarantined with that reason.  Everything else lands in the clean table unchanged.
 
-Both tables are partitioned by a hash bucket of ``order_id``.  Loading a new slice
-rewrites only the buckets the slice touches: it reads those buckets of the clean and
-quarantine tables, merges the slice in, and replaces them with dynamic partition
-overwrite.  Because the result depends only on the union of all rows ever loaded,
-loading the same feed twice, or in slices, gives the same tables.
+Both tables are partitioned by a range bucket of ``order_id`` (the id divided by
+:data:`ORDER_BUCKET_WIDTH`).  Order ids are given in landing order, so a new slice
+touches the few most recent buckets, plus the older ones its amended re-sends
+belong to.  Loading a slice rewrites only the buckets it touches: it reads those
+buckets of the clean and quarantine tables, merges the slice in, and replaces them
+with dynamic partition overwrite.  Because the result depends only on the union of
+all rows ever loaded, loading the same feed twice, or in slices, gives the same
+tables.
 """
 
 from __future__ import annotations
@@ -25,13 +28,15 @@ from shoplens.operators.quality import ORDER_COLUMNS
 from shoplens.session import cut_lineage
 from shoplens.sources.tables import BUYERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, missing_columns
 
-ORDER_BUCKETS = 64
+# Order ids per bucket: about a hundred megabytes of orders, one rewrite unit.
+ORDER_BUCKET_WIDTH = 1_000_000
 
 QUARANTINE_SCHEMA = T.StructType([*ORDERS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(ORDER_BUCKETS)).cast("int")
+def _bucket(col: str, width: int = ORDER_BUCKET_WIDTH) -> F.Column:
+    """Range bucket of a serial id: ids landing together share a bucket."""
+    return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,27 +73,31 @@ def resolve_orders(rows: DataFrame) -> DataFrame:
     return kept.select(*ORDER_COLUMNS, reason.alias("reason"))
 
 
-def load_orders(spark: SparkSession, feed: DataFrame, root: str) -> None:
-    """Merge the order rows of ``feed`` into ``<root>/clean`` and ``<root>/quarantine``."""
+def load_orders(spark: SparkSession, feed: DataFrame, root: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> None:
+    """Merge the order rows of ``feed`` into ``<root>/clean`` and ``<root>/quarantine``.
+
+    ``bucket_width`` must stay the same for every load into one ``root``.
+    """
     feed = feed.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS_SCHEMA.fields])
-    incoming = feed.withColumn("_bucket", _bucket("order_id"))
+    incoming = feed.withColumn("_bucket", _bucket("order_id", bucket_width))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
     clean_path, quarantine_path = f"{root}/clean", f"{root}/quarantine"
     parts = [incoming.select(*ORDER_COLUMNS)]
     if _exists(spark, clean_path):
-        old = spark.read.schema(T.StructType([*ORDERS_SCHEMA.fields, T.StructField("_bucket", T.IntegerType())])).parquet(clean_path)
-        parts.append(old.where(F.col("_bucket").isin(touched)).select(*ORDER_COLUMNS))
+        old = spark.read.schema(T.StructType([*ORDERS_SCHEMA.fields, T.StructField("_bucket", T.LongType())])).parquet(clean_path)
+        # Placeholder rows of emptied buckets carry no order id and are not orders.
+        parts.append(old.where(F.col("_bucket").isin(touched) & F.col("order_id").isNotNull()).select(*ORDER_COLUMNS))
     if _exists(spark, quarantine_path):
         oldq = spark.read.schema(
-            T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("_bucket", T.IntegerType())])
+            T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("_bucket", T.LongType())])
         ).parquet(quarantine_path)
-        parts.append(oldq.where(F.col("_bucket").isin(touched)).select(*ORDER_COLUMNS))
+        parts.append(oldq.where(F.col("_bucket").isin(touched) & F.col("reason").isNotNull()).select(*ORDER_COLUMNS))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     # One table holds both outcomes, so the resolution runs once; it is materialised
     # before the buckets it reads from are overwritten.
-    resolved = cut_lineage(resolve_orders(rows).withColumn("_bucket", _bucket("order_id")))
+    resolved = cut_lineage(resolve_orders(rows).withColumn("_bucket", _bucket("order_id", bucket_width)))
     present = resolved.groupBy("_bucket").agg(
         F.count_if(F.col("reason").isNull()).alias("_clean"), F.count_if(F.col("reason").isNotNull()).alias("_bad")
     ).collect()
@@ -119,11 +128,12 @@ def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: l
     out = df
     if empty:
         # One placeholder row per emptied bucket, dropped again by every reader.
-        blanks = spark.createDataFrame([(b,) for b in empty], "_bucket int")
+        blanks = spark.createDataFrame([(b,) for b in empty], "_bucket long")
         filler = blanks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "_bucket"], "_bucket")
         out = df.unionByName(filler)
     (
-        out.repartition("_bucket")
+        # A task holds a run of whole buckets, and a large bucket is split by id range.
+        out.repartitionByRange("_bucket", "order_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
@@ -132,12 +142,12 @@ def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: l
 
 
 def read_clean_orders(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([*ORDERS_SCHEMA.fields, T.StructField("_bucket", T.IntegerType())])
+    schema = T.StructType([*ORDERS_SCHEMA.fields, T.StructField("_bucket", T.LongType())])
     return spark.read.schema(schema).parquet(f"{root}/clean").where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("_bucket", T.IntegerType())])
+    schema = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("_bucket", T.LongType())])
     return spark.read.schema(schema).parquet(f"{root}/quarantine").where(F.col("reason").isNotNull()).drop("_bucket")
 
 
@@ -207,18 +217,18 @@ def load_dimensions(spark: SparkSession, tables: dict[str, DataFrame], root: str
 
 # Messages -----------------------------------------------------------------------------
 
-MESSAGE_BUCKETS = 64
+# Update ids per bucket of the update store.
+MESSAGE_BUCKET_WIDTH = 1_000_000
 
 
 def store_updates(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Add updates not yet stored under ``path``, one row per ``update_id``.
 
-    Existing ids are read per hash bucket of ``update_id`` (only the buckets the new
-    rows touch) and anti-joined, so a rerun adds nothing and nothing is rewritten.
+    Existing ids are read per range bucket of ``update_id`` (only the buckets the new
+    rows touch; update ids rise with arrival, so these are the latest few) and
+    anti-joined, so a rerun adds nothing and nothing is rewritten.
     """
-    new = messages.dropDuplicates(["update_id"]).withColumn(
-        "_bucket", F.pmod(F.xxhash64("update_id"), F.lit(MESSAGE_BUCKETS)).cast("int")
-    )
+    new = messages.dropDuplicates(["update_id"]).withColumn("_bucket", _bucket("update_id", MESSAGE_BUCKET_WIDTH))
     if _exists(spark, path):
         touched = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
         old = spark.read.parquet(path).where(F.col("_bucket").isin(touched)).select(

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from shoplens.plans.loads import load_orders, read_clean_orders, read_updates, store_updates
+from shoplens.plans.loads import load_orders, read_clean_orders, read_quarantine, read_updates, store_updates
 from shoplens.plans.refresh import refresh_latest
 from shoplens.plans.store import read_manifest
 from shoplens.session import run_dir
@@ -29,17 +31,20 @@ def test_refresh_second_run_is_fresh_and_new_orders_make_it_stale(spark):
     assert third == {"day": "stale", "month": "stale", "year": "stale"}
 
 
-def test_order_load_in_slices_equals_one_load(spark):
+@pytest.mark.parametrize("width", [1_000_000, 500])
+def test_order_load_in_slices_equals_one_load(spark, width):
     feed = read_table(spark, data_root("sf0.001"), "phone_orders", declared=True)
     one, two = run_dir(spark, "test-load-one"), run_dir(spark, "test-load-two")
-    load_orders(spark, feed, one)
+    load_orders(spark, feed, one, width)
     cut = F.lit(dt.datetime(2023, 3, 1).isoformat(sep=" ")).cast("timestamp_ntz")
-    load_orders(spark, feed.where(F.col("loaded_at") < cut), two)
-    load_orders(spark, feed.where(F.col("loaded_at") >= cut), two)
-    load_orders(spark, feed, two)
+    load_orders(spark, feed.where(F.col("loaded_at") < cut), two, width)
+    load_orders(spark, feed.where(F.col("loaded_at") >= cut), two, width)
+    load_orders(spark, feed, two, width)
     a, b = read_clean_orders(spark, one), read_clean_orders(spark, two)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    qa, qb = read_quarantine(spark, one), read_quarantine(spark, two)
+    assert qa.exceptAll(qb).count() == 0 and qb.exceptAll(qa).count() == 0
 
 
 def test_update_store_rerun_adds_nothing(spark):
