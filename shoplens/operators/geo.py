@@ -27,19 +27,24 @@ from shoplens.functions.text import html_escape
 from shoplens.session import BROADCAST_ROW_LIMIT
 
 
-def buyer_map_markers(top: DataFrame, buyers: DataFrame, k: int | None = None, keys: list[str] = ()) -> DataFrame:
+def buyer_map_markers(
+    top: DataFrame, buyers: DataFrame, k: int | None = None, keys: list[str] = (), groups: int | None = None
+) -> DataFrame:
     """``keys..., buyers_id, rank, geo_lat, geo_lon, revenue_text, popup`` for top buyers with a position.
 
     ``top`` holds ``keys..., rank, buyers_id, revenue`` (see ``top_buyers``), at most
-    ``k`` rows per key.  Buyers without a buyers row or without both coordinates get
-    no marker.
+    ``k`` rows per key, over ``groups`` keys when there are keys.  Buyers without a
+    buyers row or without both coordinates get no marker.  When ``k`` times the
+    number of groups is within the broadcast limit, the top rows are broadcast and
+    the buyer table is read in place instead of being shuffled to meet them.
     """
     keys = list(keys)
     located = buyers.where(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull()).select(
         F.col("id").alias("buyers_id"), "geo_lat", "geo_lon", "place", "region"
     )
     small = top.select(*keys, "rank", "buyers_id", "revenue")
-    if not keys and k is not None and k <= BROADCAST_ROW_LIMIT:
+    bound = None if k is None else (k if not keys else (k * groups if groups is not None else None))
+    if bound is not None and bound <= BROADCAST_ROW_LIMIT:
         small = F.broadcast(small)
     joined = located.join(small, "buyers_id")
     text = amount_text(F.col("revenue"))

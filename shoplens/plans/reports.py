@@ -197,7 +197,7 @@ def report_from_aggregates(both: DataFrame, buyers: DataFrame, k: int = 20_000,
     top = top_k_per_group(buyer_revenue, KEYS, revenue_order(), k).select(
         *KEYS, F.col("rank").cast("int").alias("rank"), "buyers_id", "revenue"
     )
-    markers = keep(buyer_map_markers(top, buyers, k, keys=KEYS))
+    markers = keep(buyer_map_markers(top, buyers, k, keys=KEYS, groups=groups))
     clusters = buyer_geo_clusters(markers, zooms, keys=KEYS)
 
     boxes = item_box.select(*KEYS, F.lit("units").alias("measure"), *BOX_COLUMNS).unionByName(

@@ -47,26 +47,25 @@ STORED_DATASETS = (
 )
 
 
-# Row key of each dataset within a period, used to spread a large period over tasks.
+# Row key of the datasets that grow with the data (one row per model or buyer), used
+# to spread a large period over tasks.  The others hold at most k rows per period.
 ROW_KEYS = {
     "item_units": ["item_id"],
     "buyer_revenue": ["buyers_id"],
-    "markers": ["rank"],
-    "clusters": ["zoom", "cell_x", "cell_y"],
 }
 
 
 def _write_partitions(df: DataFrame, path: str, row_keys: list[str] = ()) -> None:
     """Write ``df`` under ``path/grain=/period=`` with dynamic partition overwrite.
 
-    The rows are first range-partitioned by period (then row key), so each task holds
-    a contiguous run of periods: a backfill of thousands of periods writes about one
-    file per period plus one per task, not one per period in every task, while a
-    single large period is still split over many tasks by its row key.
+    Rows are first clustered by period, so each task holds whole periods and a
+    backfill of thousands of periods writes about one file per period, not one per
+    period in every task.  A dataset with a row key is range-partitioned by period
+    and that key instead, so a single large period is still split over many tasks.
     """
+    clustered = df.repartitionByRange(*KEYS, *row_keys) if row_keys else df.repartition(*KEYS)
     (
-        df.repartitionByRange(*KEYS, *row_keys)
-        .write.mode("overwrite")
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*KEYS)
         .parquet(path)
