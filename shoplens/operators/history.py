@@ -7,7 +7,7 @@ day is split across tasks before its final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.periods import period_label
@@ -223,3 +223,31 @@ def buyer_category_revenue(orders: DataFrame, products: DataFrame, buyers: DataF
         F.sum("revenue").alias("revenue"),
         F.count("buyers_id").alias("n_buyers"),
     )
+
+
+def buyer_retention_cohorts(orders: DataFrame) -> DataFrame:
+    """``cohort, period, months_since, n_buyers, cohort_size`` per first-order month and later month.
+
+    A buyer's cohort is the calendar month of its first order with at least one unit;
+    it is active in every month holding such an order.  Orders are first reduced to
+    one row per buyer and month (map-side), and a buyer's first month is found with a
+    window over its own few active months, so no step sees more than one buyer's
+    months at a time and the wholesale buyer costs no more than any other.
+    """
+    rows = orders.where(
+        F.col("buyers_id").isNotNull() & F.col("time").isNotNull() & has_units(F.col("item_ids"))
+    )
+    active = rows.groupBy("buyers_id", F.trunc(F.to_date("time"), "month").alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
+    first = active.withColumn("_cohort", F.min("_month").over(Window.partitionBy("buyers_id")))
+    per_cell = first.groupBy("_cohort", "_month").agg(F.count(F.lit(1)).alias("n_buyers"))
+    sizes = per_cell.where(F.col("_cohort") == F.col("_month")).select(
+        F.col("_cohort").alias("_c"), F.col("n_buyers").alias("cohort_size")
+    )
+    joined = per_cell.join(sizes, per_cell["_cohort"] == sizes["_c"])
+    return joined.select(
+        F.date_format("_cohort", "yyyy-MM").alias("cohort"),
+        F.date_format("_month", "yyyy-MM").alias("period"),
+        F.months_between("_month", "_cohort").cast("int").alias("months_since"),
+        "n_buyers",
+        "cohort_size",
+    )

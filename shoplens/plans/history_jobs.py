@@ -311,3 +311,20 @@ SELECT {label('year', 'p.time')} AS period, b.category, count(*) AS units, sum(p
        count(DISTINCT p.buyers_id) AS n_buyers
 FROM priced p LEFT JOIN buyers b ON b.id = p.buyers_id GROUP BY 1, 2
 """
+
+
+def buyer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return H.buyer_retention_cohorts(_orders(spark, root))
+
+
+BUYER_RETENTION_COHORTS_SQL = """
+WITH rows AS (SELECT buyers_id, date_trunc('month', time) AS m FROM phone_orders
+              WHERE buyers_id IS NOT NULL AND time IS NOT NULL AND len(item_ids) > 0),
+active AS (SELECT DISTINCT buyers_id, m FROM rows),
+first AS (SELECT buyers_id, min(m) AS c FROM active GROUP BY buyers_id),
+cells AS (SELECT f.c, a.m, count(*) AS n_buyers FROM active a JOIN first f USING (buyers_id) GROUP BY 1, 2)
+SELECT strftime(c, '%Y-%m') AS cohort, strftime(m, '%Y-%m') AS period,
+       CAST(date_diff('month', c, m) AS INTEGER) AS months_since, n_buyers,
+       (SELECT n_buyers FROM cells s WHERE s.c = cells.c AND s.m = cells.c) AS cohort_size
+FROM cells
+"""
