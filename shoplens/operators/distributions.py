@@ -94,7 +94,12 @@ def grouped_quantiles(
 
 
 def _select_quantiles(v: DataFrame, stats: DataFrame, keys: list[str], probs) -> DataFrame:
-    stats = cut_lineage(stats)
+    # Every pass reads the values again: materialise them once rather than
+    # recomputing whatever plan produced them on each pass.
+    v = cut_lineage(v)
+    stats = cut_lineage(
+        v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    )
     ranks = []
     for p in probs:
         lo, hi, _ = _positions(F.col("n"), p)

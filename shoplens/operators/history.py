@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.periods import period_label
 from shoplens.operators.ranking import revenue_order, top_k_per_group, units_order
 from shoplens.operators.sales import attach_price, basket_size, explode_order_items, has_units
-from shoplens.session import broadcast_if_small
+from shoplens.session import broadcast_if_small, cut_lineage
 
 
 def timed_units(orders: DataFrame) -> DataFrame:
@@ -150,7 +150,9 @@ def heavy_hitter_items(orders: DataFrame, phi: float = 0.001) -> DataFrame:
     per-model table, not from a second pass over the units.
     """
     units = timed_units(orders).where(F.col("item_id").isNotNull())
-    per_item = units.groupBy("item_id").agg(F.count(F.lit(1)).alias("units_approx"))
+    # Materialised once: the total and the filter both read it, and the units behind
+    # it are the whole history.
+    per_item = cut_lineage(units.groupBy("item_id").agg(F.count(F.lit(1)).alias("units_approx")))
     total = per_item.agg(F.sum("units_approx")).first()[0] or 0
     return per_item.where(F.col("units_approx") > F.lit(phi * total)).select("item_id", "units_approx")
 

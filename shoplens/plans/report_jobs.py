@@ -24,7 +24,7 @@ from shoplens.plans.reports import backfill_report
 from shoplens.plans.sales_jobs import period_sales, period_units
 from shoplens.plans.sql import UNITS_CTE, label, period_ctes
 from shoplens.plans.store import read_summary, write_report
-from shoplens.session import run_dir
+from shoplens.session import cut_lineage, run_dir
 from shoplens.sources.tables import load_shop, read_table
 
 GRAIN = "month"
@@ -45,8 +45,23 @@ def _cents(buyer_revenue: DataFrame) -> DataFrame:
     )
 
 
+def _item_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units per model of the latest period, materialised once.
+
+    The box summary reads its values several times (size check, quartiles, fences
+    joined back), so the small aggregate is checkpointed instead of re-scanning the
+    period's orders for each read.
+    """
+    return cut_lineage(A.units_per_item(period_units(spark, root, GRAIN)))
+
+
+def _buyer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per buyer of the latest period, materialised once (see :func:`_item_units`)."""
+    return cut_lineage(A.revenue_per_buyer(period_sales(spark, root, GRAIN)))
+
+
 def item_units_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return box_summary(A.units_per_item(period_units(spark, root, GRAIN)), [], "units").select(*BOX_COLUMNS)
+    return box_summary(_item_units(spark, root), [], "units").select(*BOX_COLUMNS)
 
 
 def _box_sql(values: str, scale: str) -> str:
@@ -69,7 +84,7 @@ WITH {period_ctes(GRAIN)},
 
 
 def buyer_revenue_distribution(spark: SparkSession, root: str) -> DataFrame:
-    cents = _cents(A.revenue_per_buyer(period_sales(spark, root, GRAIN)))
+    cents = _cents(_buyer_revenue(spark, root))
     return box_summary(cents, [], "_cents", scale=100.0).select(*BOX_COLUMNS)
 
 
@@ -82,7 +97,7 @@ WITH {period_ctes(GRAIN)},
 
 
 def item_units_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return tag_outliers(A.units_per_item(period_units(spark, root, GRAIN)), [], "units").select(
+    return tag_outliers(_item_units(spark, root), [], "units").select(
         "item_id", "units", "side"
     )
 
@@ -99,7 +114,7 @@ SELECT item_id, v AS units, {_SIDE_SQL} FROM per_item, f
 
 
 def buyer_revenue_outliers(spark: SparkSession, root: str) -> DataFrame:
-    cents = _cents(A.revenue_per_buyer(period_sales(spark, root, GRAIN)))
+    cents = _cents(_buyer_revenue(spark, root))
     return tag_outliers(cents, [], "_cents").select("buyers_id", "revenue", "side")
 
 
