@@ -53,6 +53,14 @@ def start_moderation_stream(
     words = _word_list(blocklist)  # loaded once per run, not per batch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (its id range, then its verdicts): keep it for this call.
+        batch = batch.persist()
+        try:
+            _screen_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _screen_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("update_id", "chat_id", "message_id", "edited_at", "text").dropDuplicates(["update_id"])
         if _exists(spark, sink):
             # Only ids inside this batch's id range can repeat one of its updates, and

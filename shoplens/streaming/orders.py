@@ -116,6 +116,14 @@ def start_latest_day_stream(
     state_path, summary_path = f"{root}/state", f"{root}/summary"
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (its latest time, then its units): keep it for this call.
+        batch = batch.persist()
+        try:
+            _merge_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("time").isNotNull())
         anchor = rows.where(F.size("item_ids") > 0).agg(F.max("time")).first()[0]
         prev = _read_versioned(spark, state_path, STATE_SCHEMA, batch_id)
