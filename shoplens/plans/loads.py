@@ -133,7 +133,10 @@ def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: l
         out = df.unionByName(filler)
     (
         # A task holds a run of whole buckets, and a large bucket is split by id range.
+        # Sorting by order time inside each task keeps every row group's time range
+        # narrow, so period filters on the clean table skip row groups by statistics.
         out.repartitionByRange("_bucket", "order_id")
+        .sortWithinPartitions("_bucket", "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
