@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.sales import attach_price, basket_size, explode_order_items
@@ -124,17 +124,42 @@ def order_quality_report(orders: DataFrame, products: DataFrame, buyers: DataFra
     return out
 
 
-def late_orders(orders: DataFrame, grace_seconds: int = 3600) -> DataFrame:
-    """Per order date: rows that landed after the day ended plus ``grace_seconds``."""
-    rows = orders.where(F.col("time").isNotNull())
+def is_late(grace_seconds: int) -> Column:
+    """The row landed after its order date had ended plus ``grace_seconds``."""
     day_end = F.to_date("time").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    deadline = day_end + F.make_dt_interval(secs=F.lit(grace_seconds))
-    late = rows.where(F.col("loaded_at") > deadline)
+    return F.col("loaded_at") > day_end + F.make_dt_interval(secs=F.lit(grace_seconds))
+
+
+def delay_seconds() -> Column:
+    """Whole seconds from order time to landing, rounded down."""
     delay_us = F.expr("timestampdiff(MICROSECOND, time, loaded_at)")
+    return F.floor(delay_us / F.lit(1_000_000)).cast("long")
+
+
+def late_orders(orders: DataFrame, grace_seconds: int = 3600) -> DataFrame:
+    """Per order date: rows that landed after the day ended plus ``grace_seconds``."""
+    late = orders.where(F.col("time").isNotNull() & is_late(grace_seconds))
     return late.groupBy(F.date_format("time", "yyyy-MM-dd").alias("period")).agg(
         F.count(F.lit(1)).alias("n_late"),
         F.sum(basket_size(F.col("item_ids"))).cast("long").alias("late_units"),
-        F.max(F.floor(delay_us / F.lit(1_000_000))).cast("long").alias("max_delay_seconds"),
+        F.max(delay_seconds()).alias("max_delay_seconds"),
+    )
+
+
+def late_orders_per_channel(orders: DataFrame, grace_seconds: int = 3600) -> DataFrame:
+    """Per landing channel and order date: rows, late rows, their units and longest delay.
+
+    Shows which feed delivers late.  One aggregation with map-side combining: a
+    channel is a hot key by nature (a handful of feeds), so nothing is grouped by
+    channel alone before the partial aggregates are merged.
+    """
+    rows = orders.where(F.col("time").isNotNull())
+    late = is_late(grace_seconds)
+    return rows.groupBy("channel", F.date_format("time", "yyyy-MM-dd").alias("period")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.sum(F.when(late, basket_size(F.col("item_ids"))).otherwise(0)).cast("long").alias("late_units"),
+        F.max(F.when(late, delay_seconds())).alias("max_delay_seconds"),
     )
 
 

@@ -328,3 +328,21 @@ SELECT strftime(c, '%Y-%m') AS cohort, strftime(m, '%Y-%m') AS period,
        (SELECT n_buyers FROM cells s WHERE s.c = cells.c AND s.m = cells.c) AS cohort_size
 FROM cells
 """
+
+
+def late_orders_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_orders_per_channel(_orders(spark, root), LATE_GRACE_SECONDS)
+
+
+LATE_ORDERS_PER_CHANNEL_SQL = f"""
+WITH r AS (
+  SELECT channel, strftime(time, '%Y-%m-%d') AS period, item_ids,
+         CAST(floor(epoch_us(loaded_at - time) / 1000000.0) AS BIGINT) AS delay,
+         loaded_at > CAST(CAST(time AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL {LATE_GRACE_SECONDS} SECOND AS late
+  FROM phone_orders WHERE time IS NOT NULL
+)
+SELECT channel, period, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
+       CAST(coalesce(sum(coalesce(len(item_ids), 0)) FILTER (WHERE late), 0) AS BIGINT) AS late_units,
+       max(delay) FILTER (WHERE late) AS max_delay_seconds
+FROM r GROUP BY 1, 2
+"""

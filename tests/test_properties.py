@@ -66,3 +66,29 @@ def test_day_within_month_within_year(spark):
     day, month, year = (period_sales(spark, root, g) for g in ("day", "month", "year"))
     assert day.subtract(month).count() == 0
     assert month.subtract(year).count() == 0
+
+
+def test_report_as_of_equals_report_on_orders_up_to_that_date(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans.reports import latest_report
+    from shoplens.sources.tables import load_shop
+
+    shop = load_shop(spark, data_root("sf0.01"))
+    as_of = dt.date(2021, 7, 20)
+    cut = shop.__class__(
+        shop.orders.where(F.col("time") < F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz")),
+        shop.products,
+        shop.buyers,
+    )
+    for grain in ("day", "month", "year"):
+        period_a, report_a = latest_report(shop, grain, as_of)
+        period_b, report_b = latest_report(cut, grain)
+        try:
+            assert period_a.label == period_b.label
+            assert report_a["summary"].collect() == report_b["summary"].collect()
+        finally:
+            report_a.release()
+            report_b.release()
