@@ -58,12 +58,13 @@ def python_bounds(anchor_day: dt.date, grain: str) -> tuple[dt.date, dt.date]:
 
 
 def python_label(start: dt.date, grain: str) -> str:
+    """The label :func:`period_label` gives, for a driver-side date (years zero-padded)."""
     check_grain(grain)
     if grain == "day":
-        return start.strftime("%Y-%m-%d")
+        return f"{start.year:04d}-{start.month:02d}-{start.day:02d}"
     if grain == "month":
-        return start.strftime("%Y-%m")
-    return start.strftime("%Y")
+        return f"{start.year:04d}-{start.month:02d}"
+    return f"{start.year:04d}"
 
 
 def midnight(day: dt.date) -> Column:

@@ -63,7 +63,7 @@ class Period:
     label: str
     start: dt.date
     end: dt.date
-    anchor: dt.datetime
+    anchor: dt.datetime | None = None
     as_of: dt.date | None = None
 
     def contains(self, time_col: str = "time"):
@@ -109,3 +109,20 @@ def resolve_period(orders: DataFrame, grain: str, as_of: dt.date | None = None,
 def period_orders(orders: DataFrame, period: Period) -> DataFrame:
     """Order rows of the period; the time range reaches the Parquet scan as pushed filters."""
     return orders.where(F.col("time").isNotNull() & period.contains("time"))
+
+
+def period_of_label(grain: str, label: str) -> Period:
+    """The calendar period a label names (``yyyy-MM-dd``, ``yyyy-MM`` or ``yyyy``)."""
+    P.check_grain(grain)
+    parts = [int(x) for x in label.split("-")]
+    first = dt.date(parts[0], parts[1] if len(parts) > 1 else 1, parts[2] if len(parts) > 2 else 1)
+    start, end = P.python_bounds(first, grain)
+    if P.python_label(start, grain) != label:
+        raise ValueError(f"{label!r} is not a {grain} label")
+    return Period(grain, label, start, end)
+
+
+def previous_period(period: Period) -> Period:
+    """The calendar period of the same grain just before ``period``."""
+    start, end = P.python_bounds(period.start - dt.timedelta(days=1), period.grain)
+    return Period(period.grain, P.python_label(start, period.grain), start, end)

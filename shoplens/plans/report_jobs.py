@@ -20,9 +20,9 @@ from shoplens.operators.geo import buyer_map_markers as map_markers
 from shoplens.operators.geo import greedy_marker_clusters
 from shoplens.operators.ranking import top_buyers as rank_buyers
 from shoplens.plans.refresh import refresh_latest, stored_latest_summary
-from shoplens.plans.reports import backfill_report
+from shoplens.plans.reports import backfill_report, previous_periods_report
 from shoplens.plans.sales_jobs import period_sales, period_units
-from shoplens.plans.sql import UNITS_CTE, label, period_ctes
+from shoplens.plans.sql import UNITS_CTE, label, period_ctes, previous_period_ctes
 from shoplens.plans.store import read_summary, write_report
 from shoplens.session import cut_lineage, run_dir
 from shoplens.sources.tables import load_shop, read_table
@@ -213,10 +213,10 @@ def report_summary_all_grains(spark: SparkSession, root: str) -> DataFrame:
     return _stored_summary(spark, root, list(GRAINS), "report_summary_all_grains")
 
 
-def summary_sql(grain: str, k: int = REPORT_K) -> str:
-    """The one-row summary of the latest ``grain`` report."""
+def summary_sql(grain: str, k: int = REPORT_K, ctes: str | None = None) -> str:
+    """The one-row summary of the latest ``grain`` report (or of the period ``ctes`` select)."""
     return f"""
-WITH {period_ctes(grain)},
+WITH {ctes if ctes is not None else period_ctes(grain)},
 per_item AS (SELECT item_id, count(*) AS units FROM sales GROUP BY item_id),
 per_buyer AS (SELECT buyers_id, sum(price) AS revenue FROM sales GROUP BY buyers_id),
 rev AS (SELECT CAST(revenue * 100 AS BIGINT) AS c FROM per_buyer WHERE revenue IS NOT NULL),
@@ -314,3 +314,22 @@ SELECT '{BACKFILL_GRAIN}' AS grain, i.period, i.units, m.revenue, i.n_items, i.m
 FROM items i JOIN money m USING (period) LEFT JOIN mk USING (period)
 """
 
+
+
+def previous_period_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return the summaries of the day, month and year before the latest ones."""
+    shop = load_shop(spark, root)
+    store = run_dir(spark, "previous_period_summaries")
+    periods, report = previous_periods_report(shop, None, REPORT_K, ZOOMS)
+    if report is None:
+        return read_summary(spark, store)
+    try:
+        write_report(report, store)
+    finally:
+        report.release()
+    return read_summary(spark, store)
+
+
+PREVIOUS_PERIOD_SUMMARIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({summary_sql(g, REPORT_K, previous_period_ctes(g))})" for g in GRAINS
+)

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from shoplens.functions import periods as P
 from shoplens.operators.distributions import ONE_TASK_VALUE_LIMIT, box_stats, box_summary, tag_outliers
 from shoplens.operators.geo import buyer_geo_clusters, buyer_map_markers
-from shoplens.operators.periods import Period, period_orders, resolve_anchor, resolve_period
+from shoplens.operators.periods import (
+    Period,
+    period_of_label,
+    period_orders,
+    previous_period,
+    resolve_anchor,
+    resolve_period,
+)
 from shoplens.operators.ranking import revenue_order, top_k_per_group
 from shoplens.operators.sales import attach_price, explode_order_items
 from shoplens.sources.tables import ShopTables
@@ -275,3 +282,41 @@ def backfill_report(shop: ShopTables, grain: str, k: int = 20_000, zooms=DEFAULT
     """Reports of every period of ``grain`` that holds units."""
     P.check_grain(grain)
     return build_report(history_units(shop, grain), shop.buyers, k, zooms)
+
+
+def periods_units(shop: ShopTables, periods: list[Period]) -> DataFrame:
+    """Units of several periods from one scan of the range covering them all.
+
+    Each unit is tagged with every period that holds it, as for the latest periods,
+    so any set of periods (of any grains) becomes one report.
+    """
+    lo, hi = min(p.start for p in periods), max(p.end for p in periods)
+    span = Period("year", "", lo, hi)
+    units = attach_price(explode_order_items(period_orders(shop.orders, span)), shop.products)
+    tags = F.filter(
+        F.array(
+            *[
+                F.when(p.contains("time"), F.struct(F.lit(p.grain).alias("grain"), F.lit(p.label).alias("period")))
+                for p in periods
+            ]
+        ),
+        lambda t: t.isNotNull(),
+    )
+    return units.select(F.explode(tags).alias("_t"), *_UNIT_COLS).select("_t.grain", "_t.period", *_UNIT_COLS)
+
+
+def period_report(shop: ShopTables, grain: str, label: str, k: int = 20_000, zooms=DEFAULT_ZOOMS) -> Report:
+    """The report of the calendar period ``label`` of ``grain`` (empty when it has no units)."""
+    return build_report(periods_units(shop, [period_of_label(grain, label)]), shop.buyers, k, zooms)
+
+
+def previous_periods_report(shop: ShopTables, as_of: dt.date | None = None, k: int = 20_000, zooms=DEFAULT_ZOOMS):
+    """Reports of the day, month and year just before the latest ones, for comparison.
+
+    Returns ``(periods, report)``, or ``(None, None)`` when there are no units.
+    """
+    anchor = resolve_anchor(shop.orders, as_of)
+    if anchor is None:
+        return None, None
+    periods = [previous_period(resolve_period(shop.orders, g, as_of, anchor)) for g in P.GRAINS]
+    return periods, build_report(periods_units(shop, periods), shop.buyers, k, zooms)

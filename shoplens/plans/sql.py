@@ -48,3 +48,16 @@ sales AS (
 
 def label(grain: str, col: str = "time") -> str:
     return f"strftime({col}, '{_LABEL[grain]}')"
+
+
+def previous_period_ctes(grain: str) -> str:
+    """As :func:`period_ctes`, for the calendar period just before the latest one."""
+    return f"""{UNITS_CTE},
+anchor AS (SELECT max(time) AS t FROM units),
+bounds AS (
+  SELECT CAST(date_trunc('{grain}', t) AS TIMESTAMP) - {_INTERVAL[grain]} AS s,
+         CAST(date_trunc('{grain}', t) AS TIMESTAMP) AS e,
+         strftime(CAST(date_trunc('{grain}', t) AS TIMESTAMP) - {_INTERVAL[grain]}, '{_LABEL[grain]}') AS label
+  FROM anchor WHERE t IS NOT NULL
+),
+sales AS (SELECT priced.* FROM priced, bounds WHERE time >= s AND time < e)"""

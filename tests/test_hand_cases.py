@@ -227,3 +227,32 @@ def test_verdicts(chat):
         assert verdicts[i]["reply"] == {"reject": "no", "echo": text}.get(action)
     flags = {r["update_id"]: r["n_matches"] for r in blocklist_flag(messages, blocklist).collect()}
     assert flags[1] == 1 and flags[10] == 0
+
+
+def test_period_labels_and_previous_periods():
+    from shoplens.operators.periods import period_of_label, previous_period
+
+    march = period_of_label("month", "2023-03")
+    assert (march.start, march.end) == (dt.date(2023, 3, 1), dt.date(2023, 4, 1))
+    assert previous_period(march).label == "2023-02"
+    assert previous_period(period_of_label("day", "2024-03-01")).label == "2024-02-29"
+    assert previous_period(period_of_label("year", "2023")).label == "2022"
+    for grain, bad in (("month", "2023-3"), ("day", "2023-02-30"), ("year", "23")):
+        with pytest.raises(ValueError):
+            period_of_label(grain, bad)
+
+
+def test_report_of_a_named_period_equals_the_latest_report(shop):
+    from shoplens.plans.reports import period_report
+
+    _, latest = latest_report(shop, "month")
+    named = period_report(shop, "month", "2023-03")
+    try:
+        assert named["summary"].collect() == latest["summary"].collect()
+        earlier = period_report(shop, "month", "2023-02")
+        row = earlier["summary"].first()
+        assert (row["period"], row["units"]) == ("2023-02", 2)
+        earlier.release()
+    finally:
+        latest.release()
+        named.release()
