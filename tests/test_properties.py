@@ -92,3 +92,39 @@ def test_report_as_of_equals_report_on_orders_up_to_that_date(spark):
         finally:
             report_a.release()
             report_b.release()
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.history import sales_by_period
+    from shoplens.plans.reports import latest_reports_all_grains
+    from shoplens.sources.tables import load_shop
+
+    shop = load_shop(spark, data_root("sf0.01"))
+    results = []
+    for parts in (1, 17):
+        shuffled = shop.__class__(
+            shop.orders.repartition(parts, F.rand(parts)), shop.products.repartition(parts), shop.buyers.repartition(parts)
+        )
+        _, report = latest_reports_all_grains(shuffled)
+        try:
+            summary = sorted(tuple(r) for r in report["summary"].collect())
+            markers = sorted(tuple(r) for r in report["markers"].collect())
+        finally:
+            report.release()
+        daily = sorted(tuple(r) for r in sales_by_period(shuffled.orders, shuffled.products, "day").collect())
+        results.append((summary, markers, daily))
+    assert results[0] == results[1]
+
+
+def test_grid_cluster_sizes_add_up_to_the_markers(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import report_jobs
+
+    root = data_root("sf0.01")
+    markers = report_jobs.buyer_map_markers(spark, root).count()
+    clusters = report_jobs.buyer_geo_clusters(spark, root)
+    sizes = {r["zoom"]: r["n"] for r in clusters.groupBy("zoom").agg(F.sum("n_buyers").alias("n")).collect()}
+    assert sizes == {z: markers for z in report_jobs.ZOOMS}
