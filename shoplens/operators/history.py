@@ -16,18 +16,27 @@ from shoplens.operators.sales import attach_price, basket_size, explode_order_it
 from shoplens.session import broadcast_if_small, cut_lineage
 
 
-def timed_units(orders: DataFrame) -> DataFrame:
-    """Units of every order row with a known time (no date limit)."""
-    return explode_order_items(orders.where(F.col("time").isNotNull()))
+def timed_units(orders: DataFrame, grain: str | None = None) -> DataFrame:
+    """Units of every order row with a known time (no date limit).
+
+    With ``grain`` each unit also carries its ``period`` label.  The label is formatted
+    once per order row, before the basket is exploded, not once per unit.
+    """
+    rows = orders.where(F.col("time").isNotNull())
+    cols = ["order_id", "buyers_id", "time"]
+    if grain is not None:
+        rows = rows.withColumn("period", period_label("time", grain))
+        cols.append("period")
+    return rows.select(*cols, F.explode("item_ids").alias("item_id"))
 
 
-def priced_timed_units(orders: DataFrame, products: DataFrame) -> DataFrame:
-    return attach_price(timed_units(orders), products)
+def priced_timed_units(orders: DataFrame, products: DataFrame, grain: str | None = None) -> DataFrame:
+    return attach_price(timed_units(orders, grain), products)
 
 
 def sales_by_period(orders: DataFrame, products: DataFrame, grain: str) -> DataFrame:
     """``period, units, revenue, n_orders, n_buyers, unpriced_units`` for every period with units."""
-    units = priced_timed_units(orders, products).withColumn("period", period_label("time", grain))
+    units = priced_timed_units(orders, products, grain)
     return units.groupBy("period").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("price").alias("revenue"),
@@ -39,13 +48,13 @@ def sales_by_period(orders: DataFrame, products: DataFrame, grain: str) -> DataF
 
 def item_units_per_month(orders: DataFrame) -> DataFrame:
     """``period, item_id, units`` per calendar month and model."""
-    units = timed_units(orders).withColumn("period", period_label("time", "month"))
+    units = timed_units(orders, "month")
     return units.groupBy("period", "item_id").agg(F.count(F.lit(1)).alias("units"))
 
 
 def buyer_revenue_per_period(orders: DataFrame, products: DataFrame, grain: str) -> DataFrame:
     """``period, buyers_id, units, revenue`` per period and buyer."""
-    units = priced_timed_units(orders, products).withColumn("period", period_label("time", grain))
+    units = priced_timed_units(orders, products, grain)
     return units.groupBy("period", "buyers_id").agg(
         F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
     )
@@ -171,9 +180,9 @@ def brand_sales_per_month(orders: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = broadcast_if_small(
         products.select(F.col("id").alias("_pid"), brand_key(F.col("brand")).alias("brand"), "price")
     )
-    units = timed_units(orders)
+    units = timed_units(orders, "month")
     joined = units.join(catalogue, units["item_id"] == catalogue["_pid"], "left")
-    return joined.groupBy(period_label("time", "month").alias("period"), "brand").agg(
+    return joined.groupBy("period", "brand").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("price").alias("revenue"),
         F.countDistinct("item_id").alias("n_models"),

@@ -89,10 +89,14 @@ def all_grain_units(shop: ShopTables, anchor: dt.datetime, as_of: dt.date | None
 
 
 def history_units(shop: ShopTables, grain: str) -> DataFrame:
-    """Priced units of every period of ``grain`` in the history, tagged ``grain, period``."""
-    rows = shop.orders.where(F.col("time").isNotNull())
-    units = attach_price(explode_order_items(rows), shop.products)
-    return units.select(F.lit(grain).alias("grain"), P.period_label("time", grain).alias("period"), *_UNIT_COLS)
+    """Priced units of every period of ``grain`` in the history, tagged ``grain, period``.
+
+    The label is formatted once per order row, before the basket is exploded.
+    """
+    rows = shop.orders.where(F.col("time").isNotNull()).withColumn("period", P.period_label("time", grain))
+    units = rows.select("period", "order_id", "buyers_id", "time", F.explode("item_ids").alias("item_id"))
+    priced = attach_price(units, shop.products)
+    return priced.select(F.lit(grain).alias("grain"), "period", *_UNIT_COLS)
 
 
 @dataclass
