@@ -66,26 +66,36 @@ def period_units(shop: ShopTables, period: Period) -> DataFrame:
 _UNIT_COLS = ["order_id", "buyers_id", "time", "item_id", "price"]
 
 
-def all_grain_units(shop: ShopTables, anchor: dt.datetime, as_of: dt.date | None = None) -> DataFrame:
-    """Units of the latest day, month and year from one scan of the year's rows.
+def _tagged_units(shop: ShopTables, rows: DataFrame, periods: list[Period]) -> DataFrame:
+    """Priced units of ``rows`` tagged with every one of ``periods`` that holds them.
 
-    Each unit of the year is tagged with every period that holds it (one to three),
-    so the three reports come out of a single read and a single aggregation.
+    The tags are found per order row (a unit has its order's time), then the row is
+    repeated per tag and its basket exploded, so each unit appears once per period.
     """
-    year = resolve_period(shop.orders, "year", as_of, anchor)
-    month = resolve_period(shop.orders, "month", as_of, anchor)
-    day = resolve_period(shop.orders, "day", as_of, anchor)
-    rows = period_orders(shop.orders, year)
-    units = attach_price(explode_order_items(rows), shop.products)
     tags = F.filter(
         F.array(
-            F.when(day.contains("time"), F.struct(F.lit("day").alias("grain"), F.lit(day.label).alias("period"))),
-            F.when(month.contains("time"), F.struct(F.lit("month").alias("grain"), F.lit(month.label).alias("period"))),
-            F.struct(F.lit("year").alias("grain"), F.lit(year.label).alias("period")),
+            *[
+                F.when(p.contains("time"), F.struct(F.lit(p.grain).alias("grain"), F.lit(p.label).alias("period")))
+                for p in periods
+            ]
         ),
         lambda t: t.isNotNull(),
     )
-    return units.select(F.explode(tags).alias("_t"), *_UNIT_COLS).select("_t.grain", "_t.period", *_UNIT_COLS)
+    tagged = rows.select(F.explode(tags).alias("_t"), "order_id", "buyers_id", "time", "item_ids")
+    units = tagged.select(
+        "_t.grain", "_t.period", "order_id", "buyers_id", "time", F.explode("item_ids").alias("item_id")
+    )
+    return attach_price(units, shop.products).select(*KEYS, *_UNIT_COLS)
+
+
+def all_grain_units(shop: ShopTables, anchor: dt.datetime, as_of: dt.date | None = None) -> DataFrame:
+    """Units of the latest day, month and year from one scan of the year's rows.
+
+    Each unit of the year is tagged with every period that holds it (one to three),
+    so the three reports come out of a single read and a single aggregation.
+    """
+    periods = [resolve_period(shop.orders, g, as_of, anchor) for g in ("day", "month", "year")]
+    return _tagged_units(shop, period_orders(shop.orders, periods[-1]), periods)
 
 
 def history_units(shop: ShopTables, grain: str) -> DataFrame:
@@ -295,18 +305,7 @@ def periods_units(shop: ShopTables, periods: list[Period]) -> DataFrame:
     so any set of periods (of any grains) becomes one report.
     """
     lo, hi = min(p.start for p in periods), max(p.end for p in periods)
-    span = Period("year", "", lo, hi)
-    units = attach_price(explode_order_items(period_orders(shop.orders, span)), shop.products)
-    tags = F.filter(
-        F.array(
-            *[
-                F.when(p.contains("time"), F.struct(F.lit(p.grain).alias("grain"), F.lit(p.label).alias("period")))
-                for p in periods
-            ]
-        ),
-        lambda t: t.isNotNull(),
-    )
-    return units.select(F.explode(tags).alias("_t"), *_UNIT_COLS).select("_t.grain", "_t.period", *_UNIT_COLS)
+    return _tagged_units(shop, period_orders(shop.orders, Period("year", "", lo, hi)), periods)
 
 
 def period_report(shop: ShopTables, grain: str, label: str, k: int = 20_000, zooms=DEFAULT_ZOOMS) -> Report:
