@@ -19,10 +19,15 @@ COMMANDS = ("/start", "/start_menu")
 
 
 def token_set(text: Column) -> Column:
-    """Distinct normalised tokens of ``text`` as an array (NULL for a NULL text)."""
-    pieces = F.split(text, " ", -1)
-    normal = F.transform(pieces, lambda p: F.regexp_replace(F.lower(p), ASCII_PUNCTUATION_CLASS, ""))
-    return F.array_distinct(normal)
+    """Distinct normalised tokens of ``text`` as an array (NULL for a NULL text).
+
+    The whole text is lower-cased and cleaned before it is split: the space is not
+    punctuation, and it is neither a cased nor a case-ignorable character, so every
+    piece comes out exactly as if it had been normalised alone, with one regular
+    expression pass per message instead of one per token.
+    """
+    normal = F.regexp_replace(F.lower(text), ASCII_PUNCTUATION_CLASS, "")
+    return F.array_distinct(F.split(normal, " ", -1))
 
 
 def first_word(text: Column) -> Column:

@@ -128,3 +128,23 @@ def test_grid_cluster_sizes_add_up_to_the_markers(spark):
     clusters = report_jobs.buyer_geo_clusters(spark, root)
     sizes = {r["zoom"]: r["n"] for r in clusters.groupBy("zoom").agg(F.sum("n_buyers").alias("n")).collect()}
     assert sizes == {z: markers for z in report_jobs.ZOOMS}
+
+
+# Made-up text pieces that stress lower-casing: Greek sigma, Turkish dotted I, German
+# sharp s, punctuation next to letters, tabs, newlines and repeated spaces.
+TEXT_PIECES = ["Σ", "ΑΣ", "σ", "İ", "I", "ß", "Straße", "мат", "МАТ", ".", ",", "!", "«", "»", "-", "a", "B", " ", "  ", "\t", "\n", "/start", "@bot", ""]
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(TEXT_PIECES), max_size=8).map("".join), min_size=1, max_size=40))
+def test_whole_text_normalisation_equals_per_piece(spark, texts):
+    from pyspark.sql import functions as F
+
+    from shoplens.functions.text import ASCII_PUNCTUATION_CLASS, token_set
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    per_piece = F.array_distinct(
+        F.transform(F.split("text", " ", -1), lambda p: F.regexp_replace(F.lower(p), ASCII_PUNCTUATION_CLASS, ""))
+    )
+    rows = df.select(token_set(F.col("text")).alias("a"), per_piece.alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
