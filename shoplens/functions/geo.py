@@ -29,7 +29,7 @@ def grid_cell(pixel: Column, cell_px: int) -> Column:
 
 
 def project(lat: float, lon: float, zoom: int) -> tuple[float, float]:
-    """Pixel position of one point; the driver-free Python twin of the expressions above."""
+    """Pixel position of one point; the plain Python twin of the column expressions above."""
     world = 256.0 * 2.0**zoom
     phi = math.radians(max(-MAX_LATITUDE, min(MAX_LATITUDE, lat)))
     x = (lon + 180.0) / 360.0 * world

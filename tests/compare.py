@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result, as multisets of rows."""
+"""Compare a Spark result with the DuckDB result of the same query in SQL, as multisets of rows."""
 
 from __future__ import annotations
 
