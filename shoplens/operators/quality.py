@@ -68,21 +68,29 @@ def items_never_sold(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def order_quality_report(orders: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
-    """``check_name, n_rows``: order rows flagged by each feed check (a row may have several)."""
+    """``check_name, n_rows``: order rows flagged by each feed check (a row may have several).
+
+    Every check depends on a row's content only, so all of them are counted from one
+    table of distinct row contents with their copy counts: the feed is read and
+    shuffled once, by ``order_id``, which also clusters every content and every
+    order's versions, so neither the copy count nor the version count shuffles again.
+    """
     o = orders.select(*ORDER_COLUMNS)
-    simple = o.agg(
-        F.count_if(F.col("time").isNull()).alias("null_time"),
-        F.count_if(F.col("buyers_id").isNull()).alias("null_buyer"),
-        F.count_if(F.col("item_ids").isNull()).alias("null_basket"),
-        F.count_if(F.col("item_ids").isNotNull() & (F.size("item_ids") == 0)).alias("empty_basket"),
-        F.count_if(F.coalesce(F.exists("item_ids", lambda x: x.isNull()), F.lit(False))).alias("null_item"),
-        F.count_if(F.col("time") < F.lit(dt.date(2017, 1, 1)).cast("timestamp_ntz")).alias("time_before_2017"),
-    )
-    # Distinct row contents with their copy counts: repeats and amendments come from
-    # this, and each distinct row gets an id so baskets can be checked once per content.
-    distinct_rows = o.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = o.repartition("order_id").groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_rows = cut_lineage(distinct_rows.withColumn("_rid", F.monotonically_increasing_id()))
-    repeats = distinct_rows.agg(F.sum(F.col("_copies") - 1).alias("exact_repeat"))
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
+
+    simple = distinct_rows.agg(
+        rows_where(F.col("time").isNull()).alias("null_time"),
+        rows_where(F.col("buyers_id").isNull()).alias("null_buyer"),
+        rows_where(F.col("item_ids").isNull()).alias("null_basket"),
+        rows_where(F.col("item_ids").isNotNull() & (F.size("item_ids") == 0)).alias("empty_basket"),
+        rows_where(F.coalesce(F.exists("item_ids", lambda x: x.isNull()), F.lit(False))).alias("null_item"),
+        rows_where(F.col("time") < F.lit(dt.date(2017, 1, 1)).cast("timestamp_ntz")).alias("time_before_2017"),
+        F.sum(F.col("_copies") - 1).alias("exact_repeat"),
+    )
     versions = distinct_rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
     )
@@ -95,28 +103,23 @@ def order_quality_report(orders: DataFrame, products: DataFrame, buyers: DataFra
         elements.join(ids, elements["_item"] == ids["_pid"], "left_anti").select("_rid", "_copies").distinct()
     )
     unknown_item = unknown_rows.agg(F.sum("_copies").alias("unknown_item"))
-    per_buyer = o.where(F.col("buyers_id").isNotNull()).groupBy("buyers_id").agg(F.count(F.lit(1)).alias("_rows"))
+    per_buyer = (
+        distinct_rows.where(F.col("buyers_id").isNotNull())
+        .groupBy("buyers_id")
+        .agg(F.sum("_copies").alias("_rows"))
+    )
     bids = buyers.select(F.col("id").alias("_bid")).where(F.col("_bid").isNotNull())
     unknown_buyer = per_buyer.join(bids, per_buyer["buyers_id"] == bids["_bid"], "left_anti").agg(
         F.sum("_rows").alias("unknown_buyer")
     )
+    simple_names = ("null_time", "null_buyer", "null_basket", "empty_basket", "null_item", "time_before_2017", "exact_repeat")
     simple_rows = simple.select(
         F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("n_rows"))
-                    for c in ("null_time", "null_buyer", "null_basket", "empty_basket", "null_item", "time_before_2017")
-                ]
-            )
+            F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("n_rows")) for c in simple_names])
         ).alias("c")
-    ).select("c.*")
+    ).select("c.check_name", F.coalesce("c.n_rows", F.lit(0)).cast("long").alias("n_rows"))
     parts = [simple_rows]
-    for name, part in (
-        ("unknown_buyer", unknown_buyer),
-        ("unknown_item", unknown_item),
-        ("exact_repeat", repeats),
-        ("amended", amended),
-    ):
+    for name, part in (("unknown_buyer", unknown_buyer), ("unknown_item", unknown_item), ("amended", amended)):
         parts.append(part.select(F.lit(name).alias("check_name"), F.coalesce(F.col(name), F.lit(0)).cast("long").alias("n_rows")))
     out = parts[0]
     for part in parts[1:]:
@@ -164,8 +167,12 @@ def late_orders_per_channel(orders: DataFrame, grace_seconds: int = 3600) -> Dat
 
 
 def amended_orders(orders: DataFrame) -> DataFrame:
-    """Orders landed in several distinct versions, with basket sizes of the first and last."""
-    distinct_rows = orders.select(*ORDER_COLUMNS).distinct()
+    """Orders landed in several distinct versions, with basket sizes of the first and last.
+
+    The rows are shuffled once, by ``order_id``; removing copies and both groupings
+    are keyed by ``order_id`` first, so they all run inside that partitioning.
+    """
+    distinct_rows = orders.select(*ORDER_COLUMNS).repartition("order_id").distinct()
     per_load = distinct_rows.groupBy("order_id", "loaded_at").agg(
         F.count(F.lit(1)).alias("_n"), F.first(basket_size(F.col("item_ids"))).alias("_u")
     )
