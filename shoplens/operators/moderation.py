@@ -176,3 +176,22 @@ def edit_evasion(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
         F.col("_o.update_id").alias("original_update_id"),
         "edit_update_id",
     )
+
+
+def moderation_daily_by_chat(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per chat and calendar day of sending: updates, and how many got each verdict.
+
+    The batch counterpart of the hourly stream, over every distinct update.  Updates
+    are screened in place (the word list is an inline literal when small), and the
+    counts use map-side combining, so the busy group chat is reduced per map task.
+    """
+    updates = dedupe_updates(messages.select("update_id", "chat_id", "sent_at", "edited_at", "text"))
+    verdicts = route(with_matches(updates, blocklist))
+    per_day = verdicts.groupBy("chat_id", F.date_format("sent_at", "yyyy-MM-dd").alias("period")).agg(
+        F.count(F.lit(1)).alias("n_updates"),
+        F.count_if(F.col("action") == "echo").alias("n_echo"),
+        F.count_if(F.col("action") == "reject").alias("n_reject"),
+        F.count_if(F.col("action") == "skip").alias("n_skip"),
+        F.count_if(F.col("action") == "command").alias("n_command"),
+    )
+    return per_day

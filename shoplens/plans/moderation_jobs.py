@@ -105,6 +105,19 @@ SELECT *, CASE WHEN n_echo + n_reject > 0 THEN n_reject / (n_echo + n_reject) EN
 """
 
 
+def moderation_daily_by_chat(spark: SparkSession, root: str) -> DataFrame:
+    return M.moderation_daily_by_chat(*_tables(spark, root))
+
+
+MODERATION_DAILY_BY_CHAT_SQL = f"""
+WITH {VERDICTS_CTE}
+SELECT chat_id, strftime(sent_at, '%Y-%m-%d') AS period, count(*) AS n_updates,
+       count(*) FILTER (WHERE action = 'echo') AS n_echo, count(*) FILTER (WHERE action = 'reject') AS n_reject,
+       count(*) FILTER (WHERE action = 'skip') AS n_skip, count(*) FILTER (WHERE action = 'command') AS n_command
+FROM verdicts GROUP BY 1, 2
+"""
+
+
 def blocked_word_hits(spark: SparkSession, root: str) -> DataFrame:
     messages, blocklist = _tables(spark, root)
     return M.blocked_word_hits(M.message_moderation(messages, blocklist), messages, blocklist)
