@@ -7,9 +7,6 @@ from tests.compare import assert_same, data_root, duck
 
 MODULES = (sales_jobs, report_jobs, history_jobs, moderation_jobs, load_jobs)
 
-# Jobs whose whole-store runs are slow; checked on the small scale only.
-HEAVY = {"orders_load", "report_refresh", "report_backfill", "report_summary_all_grains"}
-
 
 def _pairs():
     for mod in MODULES:
@@ -26,8 +23,6 @@ PAIRS = sorted(_pairs(), key=lambda p: p[1])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("mod,job", PAIRS, ids=[p[1] for p in PAIRS])
 def test_job_matches_sql(spark, mod, job, scale):
-    if scale == "odd" and job in HEAVY:
-        pytest.skip("checked at sf0.001")
     root = data_root(scale)
     df = getattr(mod, job)(spark, root)
     assert_same(df, duck(root), getattr(mod, f"{job.upper()}_SQL"))
