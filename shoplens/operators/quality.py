@@ -71,12 +71,12 @@ def order_quality_report(orders: DataFrame, products: DataFrame, buyers: DataFra
     """``check_name, n_rows``: order rows flagged by each feed check (a row may have several).
 
     Every check depends on a row's content only, so all of them are counted from one
-    table of distinct row contents with their copy counts: the feed is read and
-    shuffled once, by ``order_id``, which also clusters every content and every
-    order's versions, so neither the copy count nor the version count shuffles again.
+    table of distinct row contents with their copy counts: the feed is read once.
+    The copy count combines map-side, so a storm of copies of one row is reduced in
+    each map task before the shuffle.
     """
     o = orders.select(*ORDER_COLUMNS)
-    distinct_rows = o.repartition("order_id").groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = o.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_rows = cut_lineage(distinct_rows.withColumn("_rid", F.monotonically_increasing_id()))
 
     def rows_where(cond):
@@ -169,10 +169,10 @@ def late_orders_per_channel(orders: DataFrame, grace_seconds: int = 3600) -> Dat
 def amended_orders(orders: DataFrame) -> DataFrame:
     """Orders landed in several distinct versions, with basket sizes of the first and last.
 
-    The rows are shuffled once, by ``order_id``; removing copies and both groupings
-    are keyed by ``order_id`` first, so they all run inside that partitioning.
+    Removing copies and both groupings combine map-side before each shuffle, so
+    neither copies of one row nor the versions of one order gather in one task.
     """
-    distinct_rows = orders.select(*ORDER_COLUMNS).repartition("order_id").distinct()
+    distinct_rows = orders.select(*ORDER_COLUMNS).distinct()
     per_load = distinct_rows.groupBy("order_id", "loaded_at").agg(
         F.count(F.lit(1)).alias("_n"), F.first(basket_size(F.col("item_ids"))).alias("_u")
     )

@@ -20,6 +20,7 @@ tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,25 +53,40 @@ def resolve_orders(rows: DataFrame) -> DataFrame:
     ``conflict`` (one copy of each distinct row); a single current version carries
     its first failed check or NULL; older versions and copies are dropped.
 
-    The rows are shuffled once, by ``order_id``.  That partitioning already clusters
-    every distinct row, so the copy removal and both per-order windows run inside
-    it with no further exchange, and a conflict is seen by counting the distinct
-    rows that share the latest ``loaded_at`` rather than by joining ids back.
+    Every step is an aggregation that combines map-side before its shuffle, so
+    neither a storm of copies of one row nor an order with very many versions ever
+    lands whole in one task:
+
+    1. distinct rows (copies collapse inside each map task);
+    2. per order and ``loaded_at``: the number of distinct rows and the least one;
+    3. per order: that pair at the greatest ``loaded_at`` (``max_by``).
+
+    An order whose latest ``loaded_at`` holds one row is resolved by that row;
+    the few with more are conflicts, whose rows are fetched back by order id.
     """
-    by_order = Window.partitionBy("order_id")
-    distinct = rows.select(*ORDER_COLUMNS).repartition("order_id").dropDuplicates()
-    at_last = F.col("loaded_at").eqNullSafe(F.col("_last"))
-    versions = distinct.withColumn("_last", F.max("loaded_at").over(by_order)).withColumn(
-        "_n_last", F.count(F.when(at_last, F.lit(1))).over(by_order)
+    return resolve_distinct_orders(rows.select(*ORDER_COLUMNS).dropDuplicates())
+
+
+def resolve_distinct_orders(distinct: DataFrame) -> DataFrame:
+    """:func:`resolve_orders` for rows already free of copies."""
+    content = F.struct(*ORDER_COLUMNS)
+    per_load = distinct.groupBy("order_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(content).alias("_row")
     )
+    per_order = per_load.groupBy("order_id").agg(F.max_by(F.struct("_n", "_row"), "loaded_at").alias("_last"))
     reason = (
-        F.when(F.col("_n_last") > 1, "conflict")
-        .when(F.col("buyers_id").isNull(), "no_buyer")
+        F.when(F.col("buyers_id").isNull(), "no_buyer")
         .when(F.col("time").isNull(), "no_time")
         .when(F.col("item_ids").isNull(), "no_basket")
     )
-    kept = versions.where((F.col("_n_last") > 1) | at_last)
-    return kept.select(*ORDER_COLUMNS, reason.alias("reason"))
+    single = (
+        per_order.where(F.col("_last._n") == 1)
+        .select("_last._row.*")
+        .select(*ORDER_COLUMNS, reason.alias("reason"))
+    )
+    conflict_ids = per_order.where(F.col("_last._n") > 1).select(F.col("order_id").alias("_cid"))
+    conflicts = distinct.join(conflict_ids, distinct["order_id"].eqNullSafe(conflict_ids["_cid"]), "left_semi")
+    return single.unionByName(conflicts.select(*ORDER_COLUMNS, F.lit("conflict").alias("reason")))
 
 
 def load_orders(spark: SparkSession, feed: DataFrame, root: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> None:
@@ -95,9 +111,18 @@ def load_orders(spark: SparkSession, feed: DataFrame, root: str, bucket_width: i
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    # One table holds both outcomes, so the resolution runs once; it is materialised
-    # before the buckets it reads from are overwritten.
-    resolved = cut_lineage(resolve_orders(rows).withColumn("_bucket", _bucket("order_id", bucket_width)))
+    # The distinct rows are materialised before the buckets they come from are
+    # overwritten; one table then holds both outcomes, kept for its three reads.
+    distinct = cut_lineage(rows.select(*ORDER_COLUMNS).dropDuplicates())
+    resolved = resolve_distinct_orders(distinct).withColumn("_bucket", _bucket("order_id", bucket_width))
+    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_resolved(spark, resolved, clean_path, quarantine_path, touched)
+    finally:
+        resolved.unpersist()
+
+
+def _write_resolved(spark: SparkSession, resolved: DataFrame, clean_path: str, quarantine_path: str, touched) -> None:
     present = resolved.groupBy("_bucket").agg(
         F.count_if(F.col("reason").isNull()).alias("_clean"), F.count_if(F.col("reason").isNotNull()).alias("_bad")
     ).collect()

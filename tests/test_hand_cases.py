@@ -256,3 +256,39 @@ def test_report_of_a_named_period_equals_the_latest_report(shop):
     finally:
         latest.release()
         named.release()
+
+
+def test_order_resolution_with_copy_storms_and_many_versions(spark):
+    from shoplens.plans.loads import resolve_orders
+
+    def row(order_id, buyer, items, minute, loaded_minute):
+        base = dt.datetime(2023, 5, 1, 12, 0)
+        return (
+            order_id,
+            buyer,
+            items,
+            base + dt.timedelta(minutes=minute),
+            base + dt.timedelta(minutes=loaded_minute),
+            "api",
+        )
+
+    # Made-up feed rows for the rules of the order load.
+    rows = [row(1, 10, [1, 2], 0, 1)] * 500  # a storm of copies of one row
+    rows += [row(2, 11, [1], 0, 1), row(2, 11, [1, 1], 0, 5)]  # amended: the later version wins
+    rows += [row(3, 12, [3], 0, 1), row(3, 12, [3, 4], 0, 7), row(3, 12, [4], 0, 7)]  # two rows at the latest
+    rows += [row(4, 13, [5], 0, 1), row(4, None, [5], 0, 9)]  # the latest version has no buyer
+    rows += [row(5, 14, [1] * (v % 7), 0, v) for v in range(1, 201)]  # many versions
+    got = resolve_orders(spark.createDataFrame(rows, ORDERS_SCHEMA)).collect()
+    by_order = {}
+    for r in got:
+        by_order.setdefault(r["order_id"], []).append(r)
+    assert [(r["item_ids"], r["reason"]) for r in by_order[1]] == [([1, 2], None)]
+    assert [(r["item_ids"], r["reason"]) for r in by_order[2]] == [([1, 1], None)]
+    assert sorted((tuple(r["item_ids"]), r["reason"]) for r in by_order[3]) == [
+        ((3,), "conflict"),
+        ((3, 4), "conflict"),
+        ((4,), "conflict"),
+    ]
+    assert [(r["buyers_id"], r["reason"]) for r in by_order[4]] == [(None, "no_buyer")]
+    latest = dt.datetime(2023, 5, 1, 12, 0) + dt.timedelta(minutes=200)
+    assert [(r["item_ids"], r["loaded_at"], r["reason"]) for r in by_order[5]] == [([1] * (200 % 7), latest, None)]
