@@ -21,7 +21,7 @@ tables.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,8 +205,13 @@ def check_declared(df: DataFrame, schema: T.StructType, name: str) -> None:
 
 
 def split_dimension(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, rejected)``: a row is rejected when its id is NULL or on more than one row."""
-    counted = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    """``(clean, rejected)``: a row is rejected when its id is NULL or on more than one row.
+
+    Rows per id are counted with map-side combining and joined back, rather than with
+    a window, so an id repeated on a large share of the rows never gathers in one task.
+    """
+    per_id = df.groupBy(F.col("id").alias("_nid")).agg(F.count(F.lit(1)).alias("_n"))
+    counted = df.join(per_id, df["id"].eqNullSafe(per_id["_nid"]), "left").drop("_nid")
     bad = F.col("id").isNull() | (F.col("_n") > 1)
     rejected = counted.where(bad).withColumn(
         "reason", F.when(F.col("id").isNull(), "no_id").otherwise("repeated_id")
