@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.periods import period_label
 from shoplens.operators.ranking import revenue_order, top_k_per_group, units_order
-from shoplens.operators.sales import attach_price, basket_size, explode_order_items, has_units
+from shoplens.operators.sales import attach_price, basket_size, has_units
 from shoplens.session import broadcast_if_small, cut_lineage
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.sales import attach_price, basket_size, explode_order_items
+from shoplens.operators.sales import basket_size, explode_order_items
 from shoplens.session import broadcast_if_small, cut_lineage
 
 ORDER_COLUMNS = ["order_id", "buyers_id", "item_ids", "time", "loaded_at", "channel"]

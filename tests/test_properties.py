@@ -1,14 +1,22 @@
 """Properties checked against brute-force versions on generated inputs."""
 
+import datetime as dt
+from fractions import Fraction
+
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shoplens.functions.text import ASCII_PUNCTUATION_CLASS, token_set
+from shoplens.operators import aggregates as A
 from shoplens.operators.distributions import grouped_quantiles
-from shoplens.operators.ranking import rank_rows, revenue_order
-from shoplens.operators.ranking import _distributed_rank
+from shoplens.operators.history import sales_by_period
+from shoplens.operators.ranking import _distributed_rank, rank_rows, revenue_order
+from shoplens.plans import report_jobs
+from shoplens.plans.reports import latest_report, latest_reports_all_grains
 from shoplens.plans.sales_jobs import period_sales
-from shoplens.operators import aggregates as A
+from shoplens.sources.tables import load_shop
 from tests.compare import data_root
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -26,8 +34,6 @@ def test_selection_quantiles_equal_numpy(spark, values):
 
 
 def _exact_quantile(sorted_values, p):
-    from fractions import Fraction
-
     pos = Fraction(str(p)) * (len(sorted_values) - 1)
     lo = int(pos)
     hi = min(lo + 1, len(sorted_values) - 1)
@@ -69,13 +75,6 @@ def test_day_within_month_within_year(spark):
 
 
 def test_report_as_of_equals_report_on_orders_up_to_that_date(spark):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from shoplens.plans.reports import latest_report
-    from shoplens.sources.tables import load_shop
-
     shop = load_shop(spark, data_root("sf0.01"))
     as_of = dt.date(2021, 7, 20)
     cut = shop.__class__(
@@ -95,12 +94,6 @@ def test_report_as_of_equals_report_on_orders_up_to_that_date(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark):
-    from pyspark.sql import functions as F
-
-    from shoplens.operators.history import sales_by_period
-    from shoplens.plans.reports import latest_reports_all_grains
-    from shoplens.sources.tables import load_shop
-
     shop = load_shop(spark, data_root("sf0.01"))
     results = []
     for parts in (1, 17):
@@ -119,10 +112,6 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_grid_cluster_sizes_add_up_to_the_markers(spark):
-    from pyspark.sql import functions as F
-
-    from shoplens.plans import report_jobs
-
     root = data_root("sf0.01")
     markers = report_jobs.buyer_map_markers(spark, root).count()
     clusters = report_jobs.buyer_geo_clusters(spark, root)
@@ -138,10 +127,6 @@ TEXT_PIECES = ["Σ", "ΑΣ", "σ", "İ", "I", "ß", "Straße", "мат", "МАТ
 @settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(st.sampled_from(TEXT_PIECES), max_size=8).map("".join), min_size=1, max_size=40))
 def test_whole_text_normalisation_equals_per_piece(spark, texts):
-    from pyspark.sql import functions as F
-
-    from shoplens.functions.text import ASCII_PUNCTUATION_CLASS, token_set
-
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     per_piece = F.array_distinct(
         F.transform(F.split("text", " ", -1), lambda p: F.regexp_replace(F.lower(p), ASCII_PUNCTUATION_CLASS, ""))
