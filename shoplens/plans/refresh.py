@@ -68,11 +68,17 @@ def refresh_latest(
     if anchor is None:
         return spark.createDataFrame([], STATUS_SCHEMA)
     periods = [resolve_period(shop.orders, g, as_of, anchor) for g in grains]
-    state = current_state(shop, periods)
     stored = {
         (r["grain"], r["period"]): (r["units"], r["max_time"])
         for r in read_manifest(spark, root).where(_one_of([(p.grain, p.label) for p in periods])).collect()
     }
+    if not stored:
+        # Nothing of these periods is stored: all are missing, and the state the
+        # manifest records comes out of the build itself, so the orders are read once.
+        state = _build_and_store(shop, root, anchor, as_of, [p.grain for p in periods], k, zooms)
+        rows = [(p.grain, p.label, *state[p.grain], "missing") for p in periods]
+        return spark.createDataFrame(rows, STATUS_SCHEMA)
+    state = current_state(shop, periods)
     rows, rebuild = [], []
     for p in periods:
         now = state[p.grain]
@@ -82,15 +88,22 @@ def refresh_latest(
         if status != "fresh" or force:
             rebuild.append(p.grain)
     if rebuild:
-        units = all_grain_units(shop, anchor, as_of).where(F.col("grain").isin(*rebuild))
-        report = build_report(units, shop.buyers, k, zooms)
-        try:
-            write_report(report, root)
-        finally:
-            report.release()
+        _build_and_store(shop, root, anchor, as_of, rebuild, k, zooms)
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+def _build_and_store(shop: ShopTables, root: str, anchor, as_of, grains: list[str], k: int, zooms):
+    """Build and store the latest reports of ``grains``; returns ``grain -> (units, max_time)``."""
+    units = all_grain_units(shop, anchor, as_of).where(F.col("grain").isin(*grains))
+    report = build_report(units, shop.buyers, k, zooms)
+    try:
+        write_report(report, root)
+        state = {r["grain"]: (r["units"], r["max_time"]) for r in report["period_state"].collect()}
+    finally:
+        report.release()
+    return {g: state.get(g, (0, None)) for g in grains}
+
+
 def stored_latest_summary(
     spark: SparkSession,
     shop: ShopTables,

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans.loads import load_orders, read_clean_orders, read_quarantine, read_updates, store_updates
-from shoplens.plans.refresh import refresh_latest
+from shoplens.operators.periods import resolve_anchor, resolve_period
+from shoplens.plans.refresh import current_state, refresh_latest
 from shoplens.plans.store import read_manifest
 from shoplens.session import run_dir
 from shoplens.sources.tables import load_shop, read_table
@@ -18,8 +19,13 @@ def test_refresh_second_run_is_fresh_and_new_orders_make_it_stale(spark):
     root = data_root("sf0.001")
     shop = load_shop(spark, root)
     store = run_dir(spark, "test-refresh")
-    first = {r["grain"]: r["status"] for r in refresh_latest(spark, shop, store).collect()}
+    first_rows = refresh_latest(spark, shop, store).collect()
+    first = {r["grain"]: r["status"] for r in first_rows}
     assert first == {"day": "missing", "month": "missing", "year": "missing"}
+    # A first build takes the state from the report itself; it must equal the scan's.
+    anchor = resolve_anchor(shop.orders)
+    state = current_state(shop, [resolve_period(shop.orders, g, None, anchor) for g in ("day", "month", "year")])
+    assert {r["grain"]: (r["units"], r["max_time"]) for r in first_rows} == state
     builds = {r["grain"]: r["build_id"] for r in read_manifest(spark, store).collect()}
     second = {r["grain"]: r["status"] for r in refresh_latest(spark, shop, store).collect()}
     assert second == {"day": "fresh", "month": "fresh", "year": "fresh"}
