@@ -5,9 +5,10 @@
 * An unbounded ranking of a whole table range-partitions the rows, numbers them
   inside each partition, and adds the row counts of the partitions before it, so
   no single task ever sees the whole table.
-* Per-group top-k uses ``row_number`` with a filter; Spark inserts a partial
-  ``WindowGroupLimit`` before the shuffle, so a hot group sends at most ``k`` rows
-  per input partition.
+* Per-group top-k uses ``row_number`` with a filter, which Spark limits per input
+  partition before the shuffle, and ranks twice (per partition salt, then per
+  group) so no task sees more than about ``k`` times the square root of the
+  partition count of one group.
 """
 
 from __future__ import annotations
@@ -53,8 +54,32 @@ def _distributed_rank(df: DataFrame, order: list[Column], k: int | None, rank_co
     return ranked.drop("_part", "_local", "_off")
 
 
-def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """Rows ranked ``1..k`` inside each group of ``keys`` under ``order``."""
+def top_k_per_group(
+    df: DataFrame, keys: list[str], order: list[Column], k: int, rank_col: str = "rank", salts: int | None = None
+) -> DataFrame:
+    """Rows ranked ``1..k`` inside each group of ``keys`` under ``order``.
+
+    Spark limits a ranked window to ``k`` rows per group in every input partition
+    before its shuffle, but the final task of a group still receives up to ``k`` rows
+    from each of the ``P`` input partitions.  So the ranking runs twice: first per
+    group and input-partition salt (the partition id modulo ``salts``), where a task
+    receives ``k`` rows from each of ``P / salts`` partitions, then per group over
+    those survivors, at most ``k`` per salt.  With ``salts`` near the square root of
+    ``P`` no task sees more than about ``k * sqrt(P)`` rows of a group.  The global
+    top ``k`` of a group is among the top ``k`` of each salt's share, so the result
+    is exact.
+    """
+    if salts is None:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = max(1, round(parts**0.5))
+    if salts > 1:
+        by_salt = Window.partitionBy(*keys, "_salt").orderBy(*order)
+        df = (
+            df.withColumn("_salt", F.spark_partition_id() % F.lit(salts))
+            .withColumn("_r", F.row_number().over(by_salt))
+            .where(F.col("_r") <= k)
+            .drop("_r", "_salt")
+        )
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 

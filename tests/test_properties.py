@@ -12,7 +12,7 @@ from shoplens.functions.text import ASCII_PUNCTUATION_CLASS, token_set
 from shoplens.operators import aggregates as A
 from shoplens.operators.distributions import grouped_quantiles
 from shoplens.operators.history import sales_by_period
-from shoplens.operators.ranking import _distributed_rank, rank_rows, revenue_order
+from shoplens.operators.ranking import _distributed_rank, rank_rows, revenue_order, top_k_per_group
 from shoplens.plans import report_jobs
 from shoplens.plans.reports import latest_report, latest_reports_all_grains
 from shoplens.plans.sales_jobs import period_sales
@@ -133,3 +133,22 @@ def test_whole_text_normalisation_equals_per_piece(spark, texts):
     )
     rows = df.select(token_set(F.col("text")).alias("a"), per_piece.alias("b")).collect()
     assert all(r["a"] == r["b"] for r in rows)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 20))), min_size=0, max_size=120),
+    st.integers(1, 6),
+    st.sampled_from([1, 3, 7]),
+)
+def test_top_k_per_group_equals_sorting(spark, rows, k, salts):
+    data = [(g, i, r) for i, (g, r) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g long, buyers_id long, revenue long").repartition(9)
+    got = sorted(
+        (r["g"], r["rank"], r["buyers_id"]) for r in top_k_per_group(df, ["g"], revenue_order(), k, salts=salts).collect()
+    )
+    expected = []
+    for g in sorted({d[0] for d in data}):
+        ordered = sorted((d for d in data if d[0] == g), key=lambda d: _revenue_key((d[1], d[2])))
+        expected += [(g, i + 1, d[1]) for i, d in enumerate(ordered[:k])]
+    assert got == sorted(expected)
