@@ -55,7 +55,13 @@ def _distributed_rank(df: DataFrame, order: list[Column], k: int | None, rank_co
 
 
 def top_k_per_group(
-    df: DataFrame, keys: list[str], order: list[Column], k: int, rank_col: str = "rank", salts: int | None = None
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    k: int,
+    rank_col: str = "rank",
+    salts: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Rows ranked ``1..k`` inside each group of ``keys`` under ``order``.
 
@@ -68,7 +74,13 @@ def top_k_per_group(
     ``P`` no task sees more than about ``k * sqrt(P)`` rows of a group.  The global
     top ``k`` of a group is among the top ``k`` of each salt's share, so the result
     is exact.
+
+    ``largest``, the row count of the largest group when the caller knows it, skips
+    the first ranking when that group is within :data:`BROADCAST_ROW_LIMIT` rows:
+    no task can then see more than that many rows of a group anyway.
     """
+    if salts is None and largest is not None and largest <= BROADCAST_ROW_LIMIT:
+        salts = 1
     if salts is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = max(1, round(parts**0.5))

@@ -215,7 +215,7 @@ def report_from_aggregates(both: DataFrame, buyers: DataFrame, k: int = 20_000,
     buyer_points = tag_outliers(cents, KEYS, "_cents", stats=revenue_stats, groups=groups).select(
         *KEYS, "buyers_id", "revenue", "side"
     )
-    top = top_k_per_group(buyer_revenue, KEYS, revenue_order(), k).select(
+    top = top_k_per_group(buyer_revenue, KEYS, revenue_order(), k, largest=size["most"]).select(
         *KEYS, F.col("rank").cast("int").alias("rank"), "buyers_id", "revenue"
     )
     markers = keep(buyer_map_markers(top, buyers, k, keys=KEYS, groups=groups))
