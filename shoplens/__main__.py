@@ -1,6 +1,6 @@
 """Run one job over the shop tables and write its result as Parquet.
 
-    spark-submit --py-files shoplens.zip -m shoplens JOB ROOT OUT
+    spark-submit --py-files shoplens.zip shoplens/__main__.py JOB ROOT OUT
     python -m shoplens JOB ROOT OUT        (local session)
     python -m shoplens --list
 
