@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.periods import GRAINS
 from shoplens.operators import aggregates as A
-from shoplens.operators.distributions import approx_quartiles, box_summary, tag_outliers
+from shoplens.operators.distributions import approx_quartiles, box_stats, box_summary, tag_outliers
 from shoplens.operators.geo import buyer_geo_clusters as grid_clusters
 from shoplens.operators.geo import buyer_map_markers as map_markers
 from shoplens.operators.geo import greedy_marker_clusters
+from shoplens.operators.history import priced_timed_units
 from shoplens.operators.ranking import top_buyers as rank_buyers
 from shoplens.plans.refresh import refresh_latest, stored_latest_summary
 from shoplens.plans.reports import backfill_report, previous_periods_report
@@ -333,3 +334,46 @@ def previous_period_summaries(spark: SparkSession, root: str) -> DataFrame:
 PREVIOUS_PERIOD_SUMMARIES_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({summary_sql(g, REPORT_K, previous_period_ctes(g))})" for g in GRAINS
 )
+
+
+def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot summary of basket value per calendar month over the whole history.
+
+    A basket's value is the sum of its units' catalogue prices (per order id and
+    month, repeats included); baskets with no priced unit are left out.  One value
+    per order, so the per-month groups grow with the data: the exact quantiles switch
+    from ``percentile`` to the distributed selection when a month is too large for
+    one task, and the box summary is one grouped pass with the fences broadcast.
+    """
+    shop = load_shop(spark, root)
+    per_order = priced_timed_units(shop.orders, shop.products, "month").groupBy("period", "order_id").agg(
+        F.sum("price").alias("value")
+    )
+    cents = cut_lineage(
+        per_order.where(F.col("value").isNotNull()).select(
+            "period", (F.col("value") * F.lit(100)).cast("long").alias("_cents")
+        )
+    )
+    # One row of quartiles and fences per month, computed once; its row count bounds
+    # the broadcast of the fences back to the values.
+    stats = cut_lineage(box_stats(cents, ["period"], "_cents"))
+    months = stats.count()
+    return box_summary(cents, ["period"], "_cents", scale=100.0, stats=stats, groups=months).select(
+        "period", *BOX_COLUMNS
+    )
+
+
+ORDER_VALUE_DISTRIBUTION_SQL = f"""
+WITH {UNITS_CTE},
+per_order AS (SELECT {label('month')} AS period, order_id, sum(price) AS value FROM priced GROUP BY 1, 2),
+vals AS (SELECT period, CAST(value * 100 AS BIGINT) AS v FROM per_order WHERE value IS NOT NULL),
+q AS (SELECT period, count(*) AS n, avg(v) AS mean, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM vals GROUP BY period),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q),
+w AS (SELECT f.period, min(v) FILTER (WHERE v >= lf) AS lo, max(v) FILTER (WHERE v <= hf) AS hi,
+             count(*) FILTER (WHERE v < lf OR v > hf) AS n_out
+      FROM vals JOIN f USING (period) GROUP BY f.period)
+SELECT f.period, f.n, f.mean / 100.0 AS mean, f.q1 / 100.0 AS q1, f.median / 100.0 AS median, f.q3 / 100.0 AS q3,
+       least(f.q1, w.lo) / 100.0 AS whisker_low, greatest(f.q3, w.hi) / 100.0 AS whisker_high, w.n_out AS n_outliers
+FROM f JOIN w USING (period)
+"""
