@@ -262,3 +262,18 @@ def buyer_retention_cohorts(orders: DataFrame) -> DataFrame:
         "n_buyers",
         "cohort_size",
     )
+
+
+def top_buyers_per_region(orders: DataFrame, products: DataFrame, buyers: DataFrame, k: int = 10) -> DataFrame:
+    """``period, region, rank, buyers_id, revenue``: the ``k`` top buyers of each region and year.
+
+    Revenue is reduced to one row per year and buyer before the buyer lookup, and the
+    ranking is the bounded per-group top-k, so a region holding most buyers is ranked
+    without gathering them in one task.  Buyers missing from the buyer table, or
+    without a region, rank under a NULL region.
+    """
+    per_buyer = buyer_revenue_per_period(orders, products, "year")
+    regions = buyers.select(F.col("id").alias("_bid"), "region")
+    joined = per_buyer.join(regions, per_buyer["buyers_id"] == regions["_bid"], "left")
+    ranked = top_k_per_group(joined, ["period", "region"], revenue_order(), k)
+    return ranked.select("period", "region", F.col("rank").cast("int"), "buyers_id", "revenue")

@@ -346,3 +346,23 @@ SELECT channel, period, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_la
        max(delay) FILTER (WHERE late) AS max_delay_seconds
 FROM r GROUP BY 1, 2
 """
+
+
+TOP_REGION_BUYERS_K = 10
+
+
+def top_buyers_per_region(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return H.top_buyers_per_region(shop.orders, shop.products, shop.buyers, TOP_REGION_BUYERS_K)
+
+
+TOP_BUYERS_PER_REGION_SQL = f"""
+WITH {UNITS_CTE},
+per AS (SELECT {label('year')} AS period, buyers_id, sum(price) AS revenue FROM priced GROUP BY 1, 2),
+located AS (SELECT per.*, b.region FROM per LEFT JOIN buyers b ON b.id = per.buyers_id),
+ranked AS (SELECT period, region,
+                  CAST(row_number() OVER (PARTITION BY period, region
+                                          ORDER BY revenue DESC NULLS LAST, buyers_id ASC NULLS LAST) AS INTEGER) AS rank,
+                  buyers_id, revenue FROM located)
+SELECT * FROM ranked WHERE rank <= {TOP_REGION_BUYERS_K}
+"""
