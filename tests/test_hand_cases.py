@@ -292,3 +292,21 @@ def test_order_resolution_with_copy_storms_and_many_versions(spark):
     assert [(r["buyers_id"], r["reason"]) for r in by_order[4]] == [(None, "no_buyer")]
     latest = dt.datetime(2023, 5, 1, 12, 0) + dt.timedelta(minutes=200)
     assert [(r["item_ids"], r["loaded_at"], r["reason"]) for r in by_order[5]] == [([1] * (200 % 7), latest, None)]
+
+
+def test_word_list_json_round_trip(spark):
+    import json
+    import os
+
+    from shoplens.sources.blocklist import blocklist_from_json
+    from shoplens.session import run_dir
+
+    # Made-up list entries: case, spaces, punctuation, the empty word, quotes and escapes.
+    words = ["мат", "Мат", "bad word", "x!", "", "«слово»", 'say "hi"', "back\\slash", "tab\there", "мат"]
+    folder = run_dir(spark, "test-word-list")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, "words.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(words, f, ensure_ascii=False, indent=1)
+    got = [r["word"] for r in blocklist_from_json(spark, path).collect()]
+    assert sorted(got) == sorted(words)
