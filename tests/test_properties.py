@@ -152,3 +152,24 @@ def test_top_k_per_group_equals_sorting(spark, rows, k, salts):
         ordered = sorted((d for d in data if d[0] == g), key=lambda d: _revenue_key((d[1], d[2])))
         expected += [(g, i + 1, d[1]) for i, d in enumerate(ordered[:k])]
     assert got == sorted(expected)
+
+
+def test_report_with_distributed_quantiles_equals_the_one_task_path(spark, monkeypatch):
+    from shoplens.plans import reports
+
+    shop = load_shop(spark, data_root("sf0.01"))
+
+    def datasets():
+        _, report = latest_reports_all_grains(shop)
+        try:
+            return {
+                name: sorted((tuple(r) for r in report[name].collect()), key=repr)
+                for name in ("summary", "box_summaries", "item_units", "buyer_revenue")
+            }
+        finally:
+            report.release()
+
+    one_task = datasets()
+    # Treat every period as too large for one task, so quartiles use the selection passes.
+    monkeypatch.setattr(reports, "ONE_TASK_VALUE_LIMIT", 0)
+    assert datasets() == one_task
