@@ -41,6 +41,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shoplens/{name}/{uuid.uuid4().hex}"
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`run_dir` named in this run, once nothing reads it any more."""
+    if not path.startswith(f"{shared_dir(spark)}/shoplens/"):
+        raise ValueError(f"{path} is not a folder of a job's own run")
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a plan that reads it back.
 
