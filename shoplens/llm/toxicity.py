@@ -170,7 +170,7 @@ def fit_toxicity(
         places=summed(shorter),
         place_context=summed(short_context),
     )
-    slope, middle = _fit_curve(texts, labels, model, curve_rows)
+    slope, offset = _fit_curve(texts, labels, model, curve_rows)
     return ToxicityModel(model.seen, model.context, model.kinds, model.places, model.place_context, slope, offset)
 
 
