@@ -84,16 +84,19 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     The rules are those of :func:`find_exact_duplicates` with the smallest id kept.
     """
     found = find_exact_duplicates(docs, id_col, text_col)
-    kept = found.where("kept").select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
+
+    def key(sha256: Column) -> Column:
+        return F.concat_ws(" ", sha256, F.col(id_col).cast("string"))
+
+    # One key for the join and for repeated rows, so that the texts are shuffled once.
+    kept = found.where("kept").select(key(F.col("text_sha256")).alias("key"))
     row = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.col(id_col).alias("id"),
-        F.sha2(fold_ascii_case(F.col(text_col)), 256).alias("sha256"),
+        key(F.sha2(fold_ascii_case(F.col(text_col)), 256)).alias("key"),
     )
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha256") == F.col("kept_sha256"))
-    once = Window.partitionBy("id", "sha256").orderBy("id")
+    once = Window.partitionBy("key").orderBy("key")
     return (
-        row.join(kept, same, "left_semi")
+        row.join(kept, "key", "left_semi")
         .withColumn("copy", F.row_number().over(once))
         .where("copy = 1")
         .select("row.*")
