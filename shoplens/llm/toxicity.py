@@ -88,6 +88,23 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
+    def __getstate__(self) -> dict:
+        """Only buckets in use are sent to tasks: few of the many."""
+        sent = dict(self.__dict__)
+        for name, counts in self.__dict__.items():
+            if isinstance(counts, np.ndarray):
+                used = np.flatnonzero(counts)
+                sent[name] = (counts.shape, used.astype(np.int32), counts.ravel()[used])
+        return sent
+
+    def __setstate__(self, sent: dict) -> None:
+        for name, value in sent.items():
+            if isinstance(value, tuple):
+                shape, used, counts = value
+                value = np.zeros(shape, np.float32)
+                value.ravel()[used] = counts
+            self.__dict__[name] = value
+
     def word_ratios(self, words: list[str], own_class: int | None = None) -> np.ndarray:
         """log P(word | toxic) - log P(word | ordinary) of each word.
 
@@ -149,7 +166,8 @@ def fit_toxicity(
         labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    grams = texts.join(labels, "id", "left").select("text", "toxic").mapInArrow(
+    # The same join at every size: few labels would be broadcast, many can't be.
+    grams = texts.join(labels.hint("merge"), "id", "left").select("text", "toxic").mapInArrow(
         _count_expressions, "whole int, context int, shorter int, short_context int, n0 long, n1 long"
     )
     totals = grams.groupBy("whole").agg(
@@ -222,6 +240,7 @@ def _fit_curve(texts: DataFrame, labels: DataFrame, model: ToxicityModel, rows:
 
     sample = F.broadcast(samples[0].union(samples[1]))
     found = texts.join(sample, "id").select(ratio("text", "toxic").alias("x"), "toxic").toPandas()
+    shared.destroy()
     x, y = found["x"].to_numpy(), found["toxic"].to_numpy(np.float64)
     if len(np.unique(y)) < 2:
         return 0.0, -np.inf
