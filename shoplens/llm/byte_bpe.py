@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.word_chunks import ChunkCache
+from shoplens.llm.word_chunks import ChunkCache, Encoded, take
 
 # Where a text is split before merging: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -107,43 +108,48 @@ def _hashed(tokens: list[bytes], keys: np.ndarray, merged: np.ndarray) -> Vocabu
     return Vocabulary(tokens, slots, values, probes)
 
 
-def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
+def encode_words(words: list[bytes], vocabulary: Vocabulary) -> Encoded:
     """The ids of each byte string, merged on its own; one that is a token stays whole."""
-    out: list[np.ndarray | None] = [None] * len(words)
-    todo = []
-    for i, word in enumerate(words):
-        if (whole := vocabulary.ids.get(word)) is not None or not word:
-            out[i] = np.array([whole] if word else [], np.int32)
-        elif len(word) > _MATRIX_BYTES:
-            out[i] = _merge_long(word, vocabulary)
-        else:
-            todo.append(i)
-    todo.sort(key=lambda i: len(words[i]))
-    while todo:
-        # Rows from one half of the longest length to the longest, as many as fit.
-        longest = len(words[todo[-1]])
-        n = min(len(todo), max(1, _MATRIX_CELLS // longest))
-        bucket = [i for i in todo[-n:] if 2 * len(words[i]) > longest]
-        del todo[-len(bucket) :]
-        _merge_matrix(bucket, words, vocabulary, out)
-    return out
-
-
-def _merge_matrix(rows: list[int], words: list[bytes], vocabulary: Vocabulary, out: list) -> None:
-    lengths = np.array([len(words[i]) for i in rows])
+    whole = np.fromiter((vocabulary.ids.get(word, -1) for word in words), np.int32, len(words))
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    rows, found = [np.flatnonzero(whole >= 0)], [(whole[whole >= 0], np.ones((whole >= 0).sum(), np.int64))]
+    for i in np.flatnonzero((whole < 0) & (lengths > _MATRIX_BYTES)):
+        ids = _merge_long(words[i], vocabulary)
+        rows.append(np.array([i]))
+        found.append((ids, np.array([len(ids)])))
+    todo = np.flatnonzero((whole < 0) & (lengths > 0) & (lengths <= _MATRIX_BYTES))
+    todo = todo[np.argsort(lengths[todo], kind="stable")]
+    while len(todo):
+        # Rows from over half of the longest length to the longest, as many as fit.
+        longest = lengths[todo[-1]]
+        start = max(np.searchsorted(lengths[todo], longest // 2, "right"), len(todo) - _MATRIX_CELLS // longest, 0)
+        for done, encoded in _merge_matrix(todo[start:], words, lengths[todo[start:]], vocabulary):
+            rows.append(done)
+            found.append(encoded)
+        todo = todo[:start]
+    empty = np.flatnonzero(lengths == 0)
+    rows.append(empty)
+    found.append((np.empty(0, np.int32), np.zeros(len(empty), np.int64)))
+    ids, sizes = (np.concatenate(x) for x in zip(*found))
+    return take((ids, sizes), np.argsort(np.concatenate(rows)))
+
+
+def _merge_matrix(
+    rows: np.ndarray, words: list[bytes], lengths: np.ndarray, vocabulary: Vocabulary
+) -> Iterator[tuple[np.ndarray, Encoded]]:
+    """Merge one bucket of words; yields the rows that are done after each round."""
     ids = np.full((len(rows), lengths.max()), -1, np.int32)
     ids[np.arange(ids.shape[1]) < lengths[:, None]] = vocabulary.byte_ids[
-        np.frombuffer(b"".join(words[i] for i in rows), np.uint8)
+        np.frombuffer(b"".join([words[i] for i in rows]), np.uint8)
     ]
-    rows = np.array(rows)
     ranks = vocabulary.merge(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), -1)
     while len(ids):
         at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(ids), np.int64)
         best = ranks[np.arange(len(ids)), at] if ranks.shape[1] else np.full(len(ids), _NONE)
         done = best == _NONE
         if done.any():
-            for i, row in zip(rows[done], ids[done]):
-                out[i] = row[row >= 0]
+            used = ids[done] >= 0
+            yield rows[done], (ids[done][used], used.sum(axis=1))
             rows, ids, ranks, at, best = (x[~done] for x in (rows, ids, ranks, at, best))
             if not len(ids):
                 return
@@ -192,17 +198,20 @@ def _merge_long(word: bytes, vocabulary: Vocabulary) -> np.ndarray:
     return np.array([x for x in ids if x >= 0], np.int32)
 
 
-def encode_chunks(chunks: list[str], vocabulary: Vocabulary, pattern: regex.Pattern) -> list[np.ndarray]:
+def encode_chunks(chunks: list[str], vocabulary: Vocabulary, pattern: regex.Pattern) -> Encoded:
     """The ids of each string: split by the pattern, every distinct match encoded once."""
-    split = [pattern.findall(chunk) for chunk in chunks]
-    distinct = {match: i for i, match in enumerate(dict.fromkeys(m for found in split for m in found))}
-    words = encode_words([match.encode() for match in distinct], vocabulary)
-    return [
-        words[distinct[found[0]]]
-        if len(found) == 1
-        else np.concatenate([np.empty(0, np.int32), *(words[distinct[match]] for match in found)])
-        for found in split
-    ]
+    distinct: dict[str, int] = {}
+    order, n_words = [], np.ones(len(chunks), np.int64)
+    for i, chunk in enumerate(chunks):
+        if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+            order.append(distinct.setdefault(chunk, len(distinct)))  # one match, the usual case
+        else:
+            words = pattern.findall(chunk)
+            order += [distinct.setdefault(word, len(distinct)) for word in words]
+            n_words[i] = len(words)
+    ids, lengths = take(encode_words([word.encode() for word in distinct], vocabulary), np.array(order, np.int64))
+    sums = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(n_words)])]
+    return ids, np.diff(sums)
 
 
 def text_to_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
@@ -218,8 +227,11 @@ def text_to_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Co
         if not caches:
             pattern = regex.compile(SPLIT_PATTERN)
             caches.append(ChunkCache(lambda chunks: encode_chunks(chunks, shared.value, pattern)))
-        ids, offsets = caches[0].encode_texts(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        for ids, lengths in caches[0].encode_texts(texts.to_pylist()):
+            offsets = np.concatenate([[0], np.cumsum(lengths)])
+            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
+        return pa.concat_arrays(lists)
 
     return encode(text)
 

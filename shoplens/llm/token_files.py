@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm import huffman
-from shoplens.llm.word_chunks import ChunkCache
+from shoplens.llm.word_chunks import ChunkCache, Encoded, take
 from shoplens.session import remove_run_dir, run_dir
 
 # A block is closed after the document that brings it to so many token ids.
@@ -48,9 +48,11 @@ def tokenizer_ids(spark: SparkSession, text: Column, tokenizer_json: str) -> Col
     def encode(texts: pa.Array) -> pa.Array:
         if not caches:
             caches.append(ChunkCache(_chunk_encoder(shared.value)))
-        ids, offsets = caches[0].encode_texts(texts.to_pylist())
-        packed = ids.astype("<u2").tobytes()
-        return pa.array([packed[2 * a : 2 * b] for a, b in zip(offsets, offsets[1:])], pa.binary())
+        out = []
+        for ids, lengths in caches[0].encode_texts(texts.to_pylist()):
+            packed, ends = ids.astype("<u2").tobytes(), 2 * np.cumsum(lengths)
+            out += [packed[end - 2 * n : end] for end, n in zip(ends, lengths)]
+        return pa.array(out, pa.binary())
 
     return encode(text)
 
@@ -64,23 +66,26 @@ def _chunk_encoder(tokenizer_json: str):
     tokenizer.encode_special_tokens = True
     (line_end,) = tokenizer.encode("\n", add_special_tokens=False).ids
 
-    def ids(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(chunks: list[str]) -> list[np.ndarray]:
+    def encode(chunks: list[str]) -> Encoded:
         # Single words are encoded many at a time, one per line: a call for each costs more.
-        out: list[np.ndarray] = [np.empty(0, np.int32)] * len(chunks)
-        single = [i for i, chunk in enumerate(chunks) if _ONE_WORD.fullmatch(chunk)]
+        alone = np.fromiter((_ONE_WORD.fullmatch(chunk) is None for chunk in chunks), bool, len(chunks))
+        single = np.flatnonzero(~alone)
+        found, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for at in range(0, len(single), _JOINED):
-            some = single[at : at + _JOINED]
-            (joined,) = ids(["\n".join(chunks[i] for i in some)])
+            (joined,) = ids(["\n".join([chunks[i] for i in single[at : at + _JOINED]]) + "\n"])
+            joined = np.array(joined)
             ends = np.flatnonzero(joined == line_end)
-            for i, a, b in zip(some, [0, *(ends + 1)], [*ends, len(joined)]):
-                out[i] = joined[a:b]
-        other = sorted(set(range(len(chunks))) - set(single))
-        for i, found in zip(other, ids([chunks[i] for i in other])):
-            out[i] = found
-        return out
+            found.append(joined[joined != line_end])
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        rest = np.flatnonzero(alone)
+        for own in ids([chunks[i] for i in rest]):
+            found.append(np.array(own, np.int64))
+            lengths.append(np.array([len(own)]))
+        encoded = np.concatenate(found), np.concatenate(lengths)
+        return take(encoded, np.argsort(np.concatenate([single, rest])))
 
     return encode
 

@@ -8,31 +8,47 @@ characters, and each distinct chunk needs to be encoded only once per batch of t
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-_SPACE_IN_RUN = re.compile(r" \s|\s ")
 _LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
-# Chunks remembered by one Python worker before it starts afresh; bounds its memory.
-REMEMBERED = 1_000_000
+# Chunks remembered by one Python worker before it starts afresh, and characters encoded in one
+# go; both bound its memory.
+REMEMBERED = 500_000
+SLICE_CHARS = 1 << 22
+
+# Token ids of many strings: all ids in order, and how many belong to each string.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def chunks_of(text: str) -> list[str]:
     """The chunks of a text, in order; joined by one space they give the text."""
-    if _SPACE_IN_RUN.search(text):
-        return _LONE_SPACE.split(text)
-    return text.split(" ")
+    if len(text.split()) == text.count(" ") + text.count("\n") + 1:
+        return text.split(" ")  # no two white-space characters in a row
+    return _LONE_SPACE.split(text)
+
+
+def take(encoded: Encoded, which: np.ndarray) -> Encoded:
+    """The ids of the chosen strings, in the order chosen."""
+    ids, lengths = encoded
+    ends = np.cumsum(lengths)
+    return _gather(ids, (ends - lengths)[which], lengths[which])
+
+
+def _gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Encoded:
+    ends = np.cumsum(lengths)
+    source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+    return ids[source], lengths
 
 
 class ChunkCache:
-    """Token ids of whole texts, from an encoder of single chunks.
+    """Token ids of whole texts, from an encoder of distinct chunks.
 
-    ``encode`` takes distinct strings and returns one array of ids for each.  The first
-    chunk of a text has no space before it, all others do.
+    The first chunk of a text has no space before it, all others do.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], Encoded]):
         self.encode = encode
         self._forget()
 
@@ -41,30 +57,33 @@ class ChunkCache:
         self.ids = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
-    def encode_texts(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, offsets)``: the ids of text ``i`` are ``ids[offsets[i]:offsets[i + 1]]``."""
+    def encode_texts(self, texts: Sequence[str | None]) -> Iterator[Encoded]:
+        """The ids of all texts, a slice of the texts at a time."""
+        first, chars = 0, 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text or "")
+            if chars >= SLICE_CHARS or end == len(texts):
+                yield self._encode_slice(texts[first:end])
+                first, chars = end, 0
+
+    def _encode_slice(self, texts: Sequence[str | None]) -> Encoded:
         if len(self.place) > REMEMBERED:
             self._forget()
         place, new = self.place, []
-        order, ends = [], np.zeros(len(texts) + 1, np.int64)
+        order, n_chunks = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts):
             if text:
                 first, *rest = chunks_of(text)
-                order.append(_look_up(place, new, [first]))
-                order.append(_look_up(place, new, [" " + chunk for chunk in rest]))
-                ends[row + 1] = 1 + len(rest)
+                order.append(_look_up(place, new, [first, *[" " + chunk for chunk in rest]]))
+                n_chunks[row] = len(order[-1])
         if new:
-            self._add(self.encode(new))
-        which = np.concatenate(order) if order else np.empty(0, np.int64)
-        lengths = self.starts[which + 1] - self.starts[which]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.arange(total[-1]) + np.repeat(self.starts[which] - total[:-1], lengths)
-        return self.ids[source], total[np.cumsum(ends)]
-
-    def _add(self, encoded: Sequence[np.ndarray]) -> None:
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.concatenate([self.ids, *encoded]).astype(np.int32, copy=False)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            ids, lengths = self.encode(new)
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32, copy=False)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        which = np.concatenate(order)
+        ids, lengths = _gather(self.ids, self.starts[which], self.starts[which + 1] - self.starts[which])
+        sums = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(n_chunks)])]
+        return ids, np.diff(sums)
 
 
 def _look_up(place: dict[str, int], new: list[str], chunks: list[str]) -> np.ndarray:
