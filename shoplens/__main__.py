@@ -7,7 +7,7 @@
 ``JOB`` is the name of a job function in one of the job modules (for example
 ``last_month_report``, ``monthly_sales`` or ``message_moderation``), ``ROOT`` the folder
 that holds the tables as ``<name>.parquet``, and ``OUT`` the folder the result is
-written to (replaced if it exists).  The session comes from the environment, so
+written to, which must not exist yet.  The session comes from the environment, so
 master, ``spark.checkpoint.dir`` and other settings are the cluster's own.
 """
 
@@ -42,7 +42,7 @@ def run(spark: SparkSession, job: str, root: str, out: str) -> None:
     table = jobs()
     if job not in table:
         raise SystemExit(f"unknown job {job!r}; run with --list to see the jobs")
-    table[job](spark, root).write.mode("overwrite").parquet(out)
+    table[job](spark, root).write.parquet(out)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -1,23 +1,12 @@
 """Map data for the top buyers: labelled markers and marker clusters.
 
 Markers come from the top-k buyers, a set bounded by ``k``, so it is safe to
-broadcast it against the (large) buyer table.  Clusters come in two forms:
-
-* :func:`buyer_geo_clusters` -- a deterministic Web Mercator grid per zoom level,
-  one distributed aggregation;
-* :func:`greedy_marker_clusters` -- the greedy, insertion-ordered clustering a map
-  widget performs in the browser (80-pixel radius, hierarchical over zoom levels).
-  It is sequential by nature, so it runs as one pandas task over the at most ``k``
-  markers.
+broadcast it against the (large) buyer table.  Clusters are
+the cells of a Web Mercator grid per zoom level, from one distributed aggregation.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,145 +75,3 @@ def buyer_geo_clusters(markers: DataFrame, zooms=(2, 4, 6), cell_px: int = 80, k
         F.avg("geo_lat").alias("center_lat"),
         F.avg("geo_lon").alias("center_lon"),
     )
-
-
-GREEDY_SCHEMA = "zoom int, cluster int, n_buyers long, center_lat double, center_lon double, first_rank int"
-
-
-class _Cluster:
-    __slots__ = ("zoom", "members", "parent")
-
-    def __init__(self, zoom: int, members: list[int]):
-        self.zoom = zoom
-        self.members = members
-        self.parent = None
-
-
-class _Grid:
-    """Objects bucketed by pixel cell; finds the nearest object within one cell size."""
-
-    def __init__(self, cell: float):
-        self.cell = cell
-        self.cells: dict[tuple[int, int], list] = {}
-
-    def key(self, x: float, y: float) -> tuple[int, int]:
-        return int(np.floor(x / self.cell)), int(np.floor(y / self.cell))
-
-    def add(self, obj, x: float, y: float) -> None:
-        self.cells.setdefault(self.key(x, y), []).append((obj, x, y))
-
-    def remove(self, obj, x: float, y: float) -> bool:
-        bucket = self.cells.get(self.key(x, y), [])
-        for i, entry in enumerate(bucket):
-            if entry[0] is obj:
-                del bucket[i]
-                return True
-        return False
-
-    def nearest(self, x: float, y: float):
-        kx, ky = self.key(x, y)
-        best, best_d = None, self.cell * self.cell
-        for j in (ky - 1, ky, ky + 1):
-            for i in (kx - 1, kx, kx + 1):
-                for obj, ox, oy in self.cells.get((i, j), ()):
-                    d = (ox - x) ** 2 + (oy - y) ** 2
-                    if d <= best_d:
-                        best, best_d = obj, d
-        return best
-
-
-def _greedy(pdf: pd.DataFrame, zooms: tuple[int, ...], radius: float) -> pd.DataFrame:
-    """Insertion-ordered clustering over zoom levels, from the deepest zoom up.
-
-    Each marker, in rank order, walks from the deepest zoom to the shallowest.  At a
-    zoom it joins the nearest cluster whose anchor lies within ``radius`` pixels, and
-    so also that cluster's parents at all shallower zooms.  Failing that, a lone
-    marker within the radius pairs with it into a new cluster, with one new parent
-    per zoom down to the cluster the lone marker already belonged to.  Otherwise the
-    marker stays alone at that zoom and the walk goes on.  A cluster is anchored at
-    its first marker; its shown centre is the mean position of its members.
-    """
-    pdf = pdf.sort_values("rank", kind="stable").reset_index(drop=True)
-    lat = pdf["geo_lat"].to_numpy(float)
-    lon = pdf["geo_lon"].to_numpy(float)
-    ranks = pdf["rank"].to_numpy(np.int64)
-    top, bottom = max(zooms), min(zooms)
-    levels = list(range(top, bottom - 1, -1))
-    px = {z: [G.project(a, b, z) for a, b in zip(lat, lon)] for z in levels}
-    clusters = {z: _Grid(radius) for z in levels}
-    lone = {z: _Grid(radius) for z in levels}
-    made: dict[int, list[_Cluster]] = {z: [] for z in levels}
-    owner: dict[int, _Cluster | None] = {}
-    boxed = [int(i) for i in range(len(lat))]
-
-    def grow(c: _Cluster | None, m: int) -> None:
-        while c is not None:
-            c.members.append(m)
-            c = c.parent
-
-    for m in range(len(lat)):
-        mark = boxed[m]
-        owner[m] = None
-        for z in levels:
-            x, y = px[z][m]
-            near_c = clusters[z].nearest(x, y)
-            if near_c is not None:
-                grow(near_c, m)
-                owner[m] = near_c
-                break
-            near_m = lone[z].nearest(x, y)
-            if near_m is not None:
-                o = near_m
-                old = owner[o]
-                floor_zoom = old.zoom if old is not None else bottom - 1
-                new = _Cluster(z, [o, m])
-                made[z].append(new)
-                clusters[z].add(new, *px[z][o])
-                last = new
-                for z2 in range(z - 1, floor_zoom, -1):
-                    up = _Cluster(z2, [o, m])
-                    made[z2].append(up)
-                    clusters[z2].add(up, *px[z2][o])
-                    last.parent = up
-                    last = up
-                last.parent = old
-                grow(old, m)
-                owner[o] = new
-                owner[m] = new
-                for z2 in range(z, bottom - 1, -1):
-                    if not lone[z2].remove(o, *px[z2][o]):
-                        break
-                break
-            lone[z].add(mark, x, y)
-
-    rows = []
-    for z in sorted(set(zooms)):
-        cid = 0
-        for c in made[z]:
-            idx = np.array(c.members)
-            rows.append((z, cid, len(idx), float(lat[idx].mean()), float(lon[idx].mean()), int(ranks[idx].min())))
-            cid += 1
-        for bucket in lone[z].cells.values():
-            for i, _, _ in bucket:
-                rows.append((z, cid, 1, float(lat[i]), float(lon[i]), int(ranks[i])))
-                cid += 1
-    out = pd.DataFrame(rows, columns=["zoom", "cluster", "n_buyers", "center_lat", "center_lon", "first_rank"])
-    return out.astype({"zoom": "int32", "cluster": "int32", "n_buyers": "int64", "first_rank": "int32"})
-
-
-def greedy_marker_clusters(markers: DataFrame, zooms=(2, 4, 6), radius_px: float = 80.0) -> DataFrame:
-    """``zoom, cluster, n_buyers, center_lat, center_lon, first_rank`` as a map widget clusters them.
-
-    ``markers`` holds ``rank, geo_lat, geo_lon`` of the top buyers (at most ``k`` rows).
-    Clustering is order-dependent and sequential, so all markers go to one pandas
-    task; the marker set is bounded by the top-k cut, never by the data size.
-    """
-    zs = tuple(int(z) for z in zooms)
-    # Ship this module's code with the task, so workers need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cloudpickle.register_pickle_by_value(G)
-    one = markers.select(F.lit(0).alias("_all"), "rank", "geo_lat", "geo_lon")
-    out = one.groupBy("_all").applyInPandas(
-        lambda pdf: _greedy(pdf, zs, radius_px), GREEDY_SCHEMA
-    )
-    return out

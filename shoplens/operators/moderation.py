@@ -1,9 +1,7 @@
 """Chat moderation: token sets, blocklist matches and verdicts, and reports on them.
 
-A message is rejected when its token set meets the blocklist.  The list is a small,
-fixed set of words: when its size is checked to be small it becomes an array literal
-and each message is tested with ``array_intersect`` inside whole-stage codegen, with
-no join or shuffle.  A long list is matched with an explode and an equi-join instead.
+A message is rejected when its token set meets the blocklist.  The list becomes a hashed set
+that each token is looked up in, with no join or shuffle, in batches and streams alike.
 """
 
 from __future__ import annotations
@@ -17,9 +15,6 @@ from shoplens.sources.blocklist import distinct_words
 # Default reply to a rejected message ("swearing is forbidden").
 DEFAULT_WARNING = "Маты запрещены"
 
-# A list up to this many distinct words is matched as an in-expression literal.
-LITERAL_WORDS_LIMIT = 10_000
-
 VERDICT_COLUMNS = ["update_id", "chat_id", "message_id", "n_matches", "action", "reply"]
 
 
@@ -34,32 +29,17 @@ def message_tokens(messages: DataFrame) -> DataFrame:
     return texts.select("update_id", F.explode(token_set(F.col("text"))).alias("token"))
 
 
-def _word_list(blocklist: DataFrame) -> list[str] | None:
-    """The distinct words when the list is small enough to inline, else None."""
-    words = distinct_words(blocklist)
-    head = words.limit(LITERAL_WORDS_LIMIT + 1).collect()
-    if len(head) > LITERAL_WORDS_LIMIT:
-        return None
-    return sorted(r["word"] for r in head)
+def word_list(blocklist: DataFrame) -> list[str]:
+    """The distinct words of the list, which is written by hand and so fits in the driver."""
+    return sorted(r["word"] for r in distinct_words(blocklist).collect())
 
 
 def with_matches(messages: DataFrame, blocklist: DataFrame, words: list[str] | None = None) -> DataFrame:
     """Add ``n_matches``: distinct tokens of ``text`` found in the blocklist (0 for NULL text)."""
     if words is None:
-        words = _word_list(blocklist)
-    if words is not None:
-        listed = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        n = F.size(F.array_intersect(token_set(F.col("text")), listed))
-        return messages.withColumn("n_matches", F.coalesce(n, F.lit(0)).cast("int"))
-    # Long list: explode tokens and join the words; one regroup per message.
-    toks = messages.where(F.col("text").isNotNull()).select(
-        "update_id", F.explode(token_set(F.col("text"))).alias("_tok")
-    )
-    hits = toks.join(distinct_words(blocklist), toks["_tok"] == F.col("word")).groupBy(
-        F.col("update_id").alias("_uid")
-    ).agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    joined = messages.join(hits, messages["update_id"] == hits["_uid"], "left")
-    return joined.withColumn("n_matches", F.coalesce(F.col("_n"), F.lit(0))).drop("_uid", "_n")
+        words = word_list(blocklist)
+    n = F.size(F.filter(token_set(F.col("text")), lambda token: token.isin(words)))
+    return messages.withColumn("n_matches", F.when(F.col("text").isNull(), 0).otherwise(n).cast("int"))
 
 
 def blocklist_flag(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
@@ -127,8 +107,7 @@ def blocked_word_hits(verdicts: DataFrame, messages: DataFrame, blocklist: DataF
         "update_id", "chat_id", F.explode(token_set(F.col("text"))).alias("_tok")
     )
     words = distinct_words(blocklist)
-    small_words = F.broadcast(words) if _word_list(blocklist) is not None else words
-    hits = toks.join(small_words, toks["_tok"] == small_words["word"]).groupBy("word").agg(
+    hits = toks.join(words, toks["_tok"] == words["word"]).groupBy("word").agg(
         F.countDistinct("update_id").alias("n_messages"), F.countDistinct("chat_id").alias("n_chats")
     )
     all_words = words.join(hits, "word", "left")

@@ -126,19 +126,20 @@ def _write_resolved(spark: SparkSession, resolved: DataFrame, clean_path: str, q
     present = resolved.groupBy("_bucket").agg(
         F.count_if(F.col("reason").isNull()).alias("_clean"), F.count_if(F.col("reason").isNotNull()).alias("_bad")
     ).collect()
+    # Quarantine first: after a stop in between, a rerun still finds every conflicting row.
     _overwrite_buckets(
         spark,
-        resolved.where(F.col("reason").isNull()).drop("reason"),
-        clean_path,
+        resolved.where(F.col("reason").isNotNull()),
+        quarantine_path,
         touched,
-        {r["_bucket"] for r in present if r["_clean"]},
+        {r["_bucket"] for r in present if r["_bad"]},
     )
     _overwrite_buckets(
         spark,
-        resolved.where(F.col("reason").isNotNull()),
-        quarantine_path,
+        resolved.where(F.col("reason").isNull()).drop("reason"),
+        clean_path,
         touched,
-        {r["_bucket"] for r in present if r["_bad"]},
+        {r["_bucket"] for r in present if r["_clean"]},
     )
 
 
@@ -225,11 +226,12 @@ def load_dimensions(spark: SparkSession, tables: dict[str, DataFrame], root: str
     for name, df in tables.items():
         check_declared(df, DIMENSION_SCHEMAS[name], name)
         clean, rejected = split_dimension(df.select(*[f.name for f in DIMENSION_SCHEMAS[name].fields]))
+        read = df.count()
         clean.write.mode("overwrite").parquet(f"{root}/{name}/clean")
         rejected.write.mode("overwrite").parquet(f"{root}/{name}/rejected")
         rows.append(
             spark.read.parquet(f"{root}/{name}/clean").agg(F.count(F.lit(1)).alias("w")).select(
-                F.lit(name).alias("table_name"), "w"
+                F.lit(name).alias("table_name"), F.lit(read).cast("long").alias("rows_read"), "w"
             ).join(
                 spark.read.parquet(f"{root}/{name}/rejected").agg(F.count(F.lit(1)).alias("r")).select(
                     F.lit(name).alias("table_name"), "r"
@@ -242,7 +244,7 @@ def load_dimensions(spark: SparkSession, tables: dict[str, DataFrame], root: str
         out = out.unionByName(r)
     return out.select(
         "table_name",
-        (F.col("w") + F.col("r")).alias("rows_read"),
+        "rows_read",
         F.col("w").alias("rows_written"),
         F.col("r").alias("rows_rejected"),
     )

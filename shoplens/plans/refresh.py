@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from shoplens.functions import periods as P
 from shoplens.operators.periods import Period, period_orders, resolve_anchor, resolve_period
 from shoplens.operators.sales import basket_size, has_units
-from shoplens.plans.reports import DEFAULT_ZOOMS, all_grain_units, build_report
-from shoplens.plans.store import read_manifest, read_summary, write_report
+from shoplens.plans.reports import DEFAULT_ZOOMS, build_report, periods_units
+from shoplens.plans.store import read_manifest, read_summary, report_settings, write_report
 from shoplens.sources.tables import ShopTables
 
 STATUS_SCHEMA = T.StructType(
@@ -61,7 +61,7 @@ def refresh_latest(
 
     Returns ``grain, period, units, max_time, status`` per grain, where status tells
     what the store held before this run: ``missing`` (no report of that period),
-    ``stale`` (same period, other units or latest time) or ``fresh``.  ``force``
+    ``stale`` (same period, other units, latest time, ``k`` or ``zooms``) or ``fresh``.  ``force``
     rebuilds fresh grains too (for edits the state cannot see, such as new prices).
     """
     anchor = resolve_anchor(shop.orders, as_of)
@@ -69,39 +69,42 @@ def refresh_latest(
         return spark.createDataFrame([], STATUS_SCHEMA)
     periods = [resolve_period(shop.orders, g, as_of, anchor) for g in grains]
     stored = {
-        (r["grain"], r["period"]): (r["units"], r["max_time"])
+        (r["grain"], r["period"]): (r["units"], r["max_time"], r["settings"])
         for r in read_manifest(spark, root).where(_one_of([(p.grain, p.label) for p in periods])).collect()
     }
     if not stored:
         # Nothing of these periods is stored: all are missing, and the state the
         # manifest records comes out of the build itself, so the orders are read once.
-        state = _build_and_store(shop, root, anchor, as_of, [p.grain for p in periods], k, zooms)
+        state = _build_and_store(shop, root, periods, k, zooms)
         rows = [(p.grain, p.label, *state[p.grain], "missing") for p in periods]
         return spark.createDataFrame(rows, STATUS_SCHEMA)
     state = current_state(shop, periods)
+    settings = report_settings(k, zooms)
     rows, rebuild = [], []
     for p in periods:
         now = state[p.grain]
         before = stored.get((p.grain, p.label))
-        status = "missing" if before is None else ("fresh" if tuple(before) == now else "stale")
+        status = "missing" if before is None else ("fresh" if before == (*now, settings) else "stale")
         rows.append((p.grain, p.label, now[0], now[1], status))
         if status != "fresh" or force:
-            rebuild.append(p.grain)
+            rebuild.append(p)
     if rebuild:
-        _build_and_store(shop, root, anchor, as_of, rebuild, k, zooms)
+        _build_and_store(shop, root, rebuild, k, zooms)
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def _build_and_store(shop: ShopTables, root: str, anchor, as_of, grains: list[str], k: int, zooms):
-    """Build and store the latest reports of ``grains``; returns ``grain -> (units, max_time)``."""
-    units = all_grain_units(shop, anchor, as_of).where(F.col("grain").isin(*grains))
-    report = build_report(units, shop.buyers, k, zooms)
+def _build_and_store(shop: ShopTables, root: str, periods: list[Period], k: int, zooms):
+    """Build and store the reports of ``periods``; returns ``grain -> (units, max_time)``.
+
+    Only orders from the first to the last moment of these periods are read.
+    """
+    report = build_report(periods_units(shop, periods), shop.buyers, k, zooms)
     try:
-        write_report(report, root)
+        write_report(report, root, settings=report_settings(k, zooms))
         state = {r["grain"]: (r["units"], r["max_time"]) for r in report["period_state"].collect()}
     finally:
         report.release()
-    return {g: state.get(g, (0, None)) for g in grains}
+    return {p.grain: state.get(p.grain, (0, None)) for p in periods}
 
 
 def stored_latest_summary(

@@ -1,13 +1,15 @@
 """Runnable report jobs: spreads, outliers, map data and full stored reports.
 
-Jobs take ``(spark, root)``; reports are stored under a fresh folder below the
-session's ``spark.checkpoint.dir`` and returned as read back from the store.  The
+Jobs take ``(spark, root)``; reports are stored below the session's
+``spark.checkpoint.dir`` and returned as read back from the store.  The latest reports are
+kept there and rebuilt only when their orders have changed.  The
 ``*_SQL`` constants state the same results in SQL for the tests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,6 @@ from shoplens.operators import aggregates as A
 from shoplens.operators.distributions import approx_quartiles, box_stats, box_summary, tag_outliers
 from shoplens.operators.geo import buyer_geo_clusters as grid_clusters
 from shoplens.operators.geo import buyer_map_markers as map_markers
-from shoplens.operators.geo import greedy_marker_clusters
 from shoplens.operators.history import priced_timed_units
 from shoplens.operators.ranking import top_buyers as rank_buyers
 from shoplens.plans.refresh import refresh_latest, stored_latest_summary
@@ -25,12 +26,12 @@ from shoplens.plans.reports import backfill_report, previous_periods_report
 from shoplens.plans.sales_jobs import period_sales, period_units
 from shoplens.plans.sql import UNITS_CTE, label, period_ctes, previous_period_ctes
 from shoplens.plans.store import read_summary, write_report
-from shoplens.session import cut_lineage, run_dir
+from shoplens.session import cut_lineage, run_dir, shared_dir
 from shoplens.sources.tables import load_shop, read_table
 
 GRAIN = "month"
 MAP_GRAIN = "year"
-MAP_K = 100
+MAP_K = 20_000
 ZOOMS = (2, 4, 6)
 REPORT_K = 20_000
 BACKFILL_GRAIN = "month"
@@ -186,32 +187,33 @@ FROM cells GROUP BY zoom, cell_x, cell_y
 """
 
 
-def marker_cluster_greedy(spark: SparkSession, root: str) -> DataFrame:
-    return greedy_marker_clusters(_markers(spark, root), ZOOMS)
+# Full stored reports -------------------------------------------------------------------
 
 
-# Full stored reports -------------------------------------------------------------------
+def report_store(spark: SparkSession, root: str) -> str:
+    """Where the latest reports of the tables under ``root`` are kept between runs."""
+    return f"{shared_dir(spark)}/shoplens/reports/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
-def _stored_summary(spark: SparkSession, root: str, grains, name: str) -> DataFrame:
+def _stored_summary(spark: SparkSession, root: str, grains) -> DataFrame:
     shop = load_shop(spark, root)
-    return stored_latest_summary(spark, shop, run_dir(spark, name), grains, None, REPORT_K, ZOOMS)
+    return stored_latest_summary(spark, shop, report_store(spark, root), grains, None, REPORT_K, ZOOMS)
 
 
 def last_day_report(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_summary(spark, root, ["day"], "last_day_report")
+    return _stored_summary(spark, root, ["day"])
 
 
 def last_month_report(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_summary(spark, root, ["month"], "last_month_report")
+    return _stored_summary(spark, root, ["month"])
 
 
 def last_year_report(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_summary(spark, root, ["year"], "last_year_report")
+    return _stored_summary(spark, root, ["year"])
 
 
 def report_summary_all_grains(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_summary(spark, root, list(GRAINS), "report_summary_all_grains")
+    return _stored_summary(spark, root, list(GRAINS))
 
 
 def summary_sql(grain: str, k: int = REPORT_K, ctes: str | None = None) -> str:
@@ -339,14 +341,16 @@ PREVIOUS_PERIOD_SUMMARIES_SQL = "\nUNION ALL\n".join(
 def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot summary of basket value per calendar month over the whole history.
 
-    A basket's value is the sum of its units' catalogue prices (per order id and
-    month, repeats included); baskets with no priced unit are left out.  One value
+    A basket's value is the sum of its units' catalogue prices, in the version of the
+    order that landed last; baskets with no priced unit are left out.  One value
     per order, so the per-month groups grow with the data: the exact quantiles switch
     from ``percentile`` to the distributed selection when a month is too large for
     one task, and the box summary is one grouped pass with the fences broadcast.
     """
     shop = load_shop(spark, root)
-    per_order = priced_timed_units(shop.orders, shop.products, "month").groupBy("period", "order_id").agg(
+    latest = F.max(F.struct("loaded_at", "time", "item_ids", "buyers_id")).alias("latest")
+    current = shop.orders.groupBy("order_id").agg(latest).select("order_id", "latest.*")
+    per_order = priced_timed_units(current, shop.products, "month").groupBy("period", "order_id").agg(
         F.sum("price").alias("value")
     )
     cents = cut_lineage(
@@ -364,7 +368,12 @@ def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORDER_VALUE_DISTRIBUTION_SQL = f"""
-WITH {UNITS_CTE},
+WITH current_orders AS (
+  SELECT * FROM phone_orders
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY loaded_at DESC, time DESC NULLS LAST, item_ids DESC NULLS LAST) = 1
+),
+{UNITS_CTE.replace("phone_orders", "current_orders")},
 per_order AS (SELECT {label('month')} AS period, order_id, sum(price) AS value FROM priced GROUP BY 1, 2),
 vals AS (SELECT period, CAST(value * 100 AS BIGINT) AS v FROM per_order WHERE value IS NOT NULL),
 q AS (SELECT period, count(*) AS n, avg(v) AS mean, quantile_cont(v, 0.25) AS q1,

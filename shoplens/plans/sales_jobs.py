@@ -20,7 +20,7 @@ from shoplens.plans.sql import UNITS_CTE, period_ctes
 from shoplens.sources.tables import load_shop, read_table
 
 GRAIN = "month"
-TOP_K = 100
+TOP_K = 20_000
 
 SALES_COLUMNS = ["order_id", "buyers_id", "time", "item_id", "price"]
 

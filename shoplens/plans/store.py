@@ -31,11 +31,16 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("units", T.LongType()),
         T.StructField("max_time", T.TimestampNTZType()),
         T.StructField("build_id", T.StringType()),
+        T.StructField("settings", T.StringType()),
         T.StructField("grain", T.StringType()),
         T.StructField("period", T.StringType()),
     ]
 )
 
+# Every build has partitions of its own, so the build that the manifest names stays whole while
+# the next one is written.
+DATASET_KEYS = ["build_id", *KEYS]
+
 # Datasets a stored report holds, in write order; the summary goes last before the manifest.
 STORED_DATASETS = (
     "item_units",  # units per model, with its outlier side
@@ -55,19 +60,24 @@ ROW_KEYS = {
 }
 
 
-def _write_partitions(df: DataFrame, path: str, row_keys: list[str] = ()) -> None:
-    """Write ``df`` under ``path/grain=/period=`` with dynamic partition overwrite.
+def report_settings(k: int, zooms) -> str:
+    """What a report depends on besides the orders, as recorded in the manifest."""
+    return f"k={k} zooms={','.join(map(str, zooms))}"
+
+
+def _write_partitions(df: DataFrame, path: str, keys: list[str], row_keys: list[str] = ()) -> None:
+    """Write ``df`` under one folder per value of ``keys`` with dynamic partition overwrite.
 
     Rows are first clustered by period, so each task holds whole periods and a
     backfill of thousands of periods writes about one file per period, not one per
     period in every task.  A dataset with a row key is range-partitioned by period
     and that key instead, so a single large period is still split over many tasks.
     """
-    clustered = df.repartitionByRange(*KEYS, *row_keys) if row_keys else df.repartition(*KEYS)
+    clustered = df.repartitionByRange(*keys, *row_keys) if row_keys else df.repartition(*keys)
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*KEYS)
+        .partitionBy(*keys)
         .parquet(path)
     )
 
@@ -79,27 +89,30 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def write_report(report: Report, root: str, state: DataFrame | None = None) -> str:
+def write_report(report: Report, root: str, state: DataFrame | None = None, settings: str = "") -> str:
     """Store every dataset of ``report``, then its manifest rows; returns the build id.
 
     ``state`` (``grain, period, units, max_time``) defaults to the report's own
-    period state; the manifest records it so a later run can tell if the period changed.
+    period state; the manifest records it, and ``settings``, so a later run can tell if the
+    report is out of date.  Readers see the old build until the manifest names the new one.
     """
-    build_id = uuid.uuid4().hex
+    build_id = f"b{uuid.uuid4().hex}"
     stamp = F.lit(build_id).alias("build_id")
 
     def store(name: str) -> None:
         df = report[name]
         cols = [c for c in df.columns if c not in KEYS]
-        _write_partitions(df.select(*cols, stamp, *KEYS), f"{root}/{name}", ROW_KEYS.get(name, []))
+        _write_partitions(df.select(*cols, stamp, *KEYS), f"{root}/{name}", DATASET_KEYS, ROW_KEYS.get(name, []))
 
     # The datasets are independent jobs: submitting them together lets the scheduler
     # overlap their stages.  The manifest waits for all of them.
     with ThreadPoolExecutor(max_workers=len(STORED_DATASETS)) as pool:
         for done in [pool.submit(store, name) for name in STORED_DATASETS]:
             done.result()
-    manifest = (state if state is not None else report["period_state"]).select("units", "max_time", stamp, *KEYS)
-    _write_partitions(manifest, f"{root}/{MANIFEST}")
+    manifest = (state if state is not None else report["period_state"]).select(
+        "units", "max_time", stamp, F.lit(settings).alias("settings"), *KEYS
+    )
+    _write_partitions(manifest, f"{root}/{MANIFEST}", KEYS)
     return build_id
 
 

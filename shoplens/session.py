@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must write intermediate or result tables put them below this folder,
     which on a cluster is shared storage every executor can reach.  It is read from
-    the session; callers that run without one (tests) set it themselves first.
+    the session.  A local session without one gets a temporary folder, which all of its
+    executor threads share.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="shoplens-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that write"

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.periods import as_instant, as_wall_clock
-from shoplens.operators.moderation import DEFAULT_WARNING, VERDICT_COLUMNS, _word_list, route, with_matches
+from shoplens.operators.moderation import DEFAULT_WARNING, VERDICT_COLUMNS, route, with_matches, word_list
 
 VERDICTS_SCHEMA = T.StructType(
     [
@@ -50,7 +50,7 @@ def start_moderation_stream(
     **trigger,
 ) -> StreamingQuery:
     """Start screening the streaming DataFrame ``updates`` into the table at ``sink``."""
-    words = _word_list(blocklist)  # loaded once per run, not per batch
+    words = word_list(blocklist)  # loaded once per run, not per batch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice (its id range, then its verdicts): keep it for this call.
@@ -106,7 +106,7 @@ def hourly_counts(updates: DataFrame, blocklist: DataFrame, lateness: str = "1 h
         .withWatermark("_event", lateness)
         .dropDuplicatesWithinWatermark(["update_id"])
     )
-    verdicts = route(with_matches(timed, blocklist, words if words is not None else _word_list(blocklist)))
+    verdicts = route(with_matches(timed, blocklist, words if words is not None else word_list(blocklist)))
     screened = verdicts.where(F.col("action").isin("echo", "reject"))
     counts = screened.groupBy("chat_id", F.window("_event", "1 hour").alias("w")).agg(
         F.count_if(F.col("action") == "echo").alias("n_echo"),

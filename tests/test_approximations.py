@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.geo import project
 from shoplens.operators import aggregates as A
-from shoplens.operators.geo import greedy_marker_clusters
 from shoplens.operators.history import distinct_buyers_per_day_approx
 from shoplens.plans import report_jobs
 from shoplens.plans.sales_jobs import period_sales, period_units
@@ -72,97 +71,3 @@ def test_distinct_buyers_per_day_within_error(spark, scale):
             assert abs(approx[day] - n) <= 1, day
         else:
             assert abs(approx[day] - n) <= 0.05 * n, day
-
-
-def _greedy_by_scan(markers, zooms, radius):
-    """The widget's clustering with plain linear scans instead of a spatial index."""
-    markers = sorted(markers, key=lambda m: m[0])
-    levels = list(range(max(zooms), min(zooms) - 1, -1))
-    bottom = min(zooms)
-    px = {z: [project(lat, lon, z) for _, lat, lon in markers] for z in levels}
-    clusters = {z: [] for z in levels}  # [members, anchor index, parent]
-    lone = {z: [] for z in levels}
-    owner = {}
-
-    def nearest(items, z, m, pos):
-        best, best_d = None, radius * radius
-        x, y = px[z][m]
-        for item in items:
-            ox, oy = px[z][pos(item)]
-            d = (ox - x) ** 2 + (oy - y) ** 2
-            if d <= best_d:
-                best, best_d = item, d
-        return best
-
-    def grow(c, m):
-        while c is not None:
-            c["members"].append(m)
-            c = c["parent"]
-
-    for m in range(len(markers)):
-        owner[m] = None
-        for z in levels:
-            c = nearest(clusters[z], z, m, lambda c: c["anchor"])
-            if c is not None:
-                grow(c, m)
-                owner[m] = c
-                break
-            o = nearest(lone[z], z, m, lambda i: i)
-            if o is not None:
-                old = owner[o]
-                floor_zoom = old["zoom"] if old is not None else bottom - 1
-                new = {"zoom": z, "members": [o, m], "anchor": o, "parent": None}
-                clusters[z].append(new)
-                last = new
-                for z2 in range(z - 1, floor_zoom, -1):
-                    up = {"zoom": z2, "members": [o, m], "anchor": o, "parent": None}
-                    clusters[z2].append(up)
-                    last["parent"] = up
-                    last = up
-                last["parent"] = old
-                grow(old, m)
-                owner[o] = owner[m] = new
-                for z2 in range(z, bottom - 1, -1):
-                    if o in lone[z2]:
-                        lone[z2].remove(o)
-                    else:
-                        break
-                break
-            lone[z].append(m)
-    out = set()
-    for z in zooms:
-        for c in clusters[z]:
-            mem = c["members"]
-            lat = sum(markers[i][1] for i in mem) / len(mem)
-            lon = sum(markers[i][2] for i in mem) / len(mem)
-            out.add((z, len(mem), round(lat, 9), round(lon, 9), min(markers[i][0] for i in mem)))
-        for i in lone[z]:
-            out.add((z, 1, round(markers[i][1], 9), round(markers[i][2], 9), markers[i][0]))
-    return out
-
-
-def test_greedy_clusters_equal_a_linear_scan(spark):
-    rng = random.Random(7)
-    # Made-up marker positions around a few invented town centres.
-    towns = [(55.7, 37.6), (59.9, 30.3), (43.1, 131.9), (56.8, 60.6)]
-    markers = []
-    for rank in range(1, 301):
-        lat0, lon0 = towns[rng.randrange(len(towns))]
-        markers.append((rank, lat0 + rng.gauss(0, 0.8), lon0 + rng.gauss(0, 1.5)))
-    df = spark.createDataFrame(markers, "rank int, geo_lat double, geo_lon double")
-    zooms = (2, 4, 6)
-    got = greedy_marker_clusters(df, zooms).collect()
-    got_set = {
-        (r["zoom"], r["n_buyers"], round(r["center_lat"], 9), round(r["center_lon"], 9), r["first_rank"]) for r in got
-    }
-    assert got_set == _greedy_by_scan(markers, zooms, 80.0)
-    for z in zooms:
-        assert sum(r["n_buyers"] for r in got if r["zoom"] == z) == len(markers)
-
-
-def test_registered_greedy_clusters_cover_every_marker(spark):
-    root = data_root("sf0.01")
-    markers = report_jobs.buyer_map_markers(spark, root).count()
-    clusters = report_jobs.marker_cluster_greedy(spark, root)
-    sizes = {r["zoom"]: r["n"] for r in clusters.groupBy("zoom").agg(F.sum("n_buyers").alias("n")).collect()}
-    assert sizes == {z: markers for z in report_jobs.ZOOMS}

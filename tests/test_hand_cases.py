@@ -312,18 +312,15 @@ def test_word_list_json_round_trip(spark):
     assert sorted(got) == sorted(words)
 
 
-def test_long_word_list_join_path_equals_literal_path(spark, monkeypatch):
+def test_long_word_lists_match_like_short_ones(spark):
     from shoplens.operators import moderation as M
     from shoplens.sources.tables import read_table
     from tests.compare import data_root
 
     root = data_root("sf0.01")
     messages, blocklist = read_table(spark, root, "messages"), read_table(spark, root, "blocklist")
-    literal = sorted(tuple(r) for r in M.blocklist_flag(messages, blocklist).collect())
-    verdicts_literal = sorted(tuple(r) for r in M.message_moderation(messages, blocklist).collect())
-    # A limit of zero words treats any list as long, so matching goes through the join.
-    monkeypatch.setattr(M, "LITERAL_WORDS_LIMIT", 0)
-    joined = sorted(tuple(r) for r in M.blocklist_flag(messages, blocklist).collect())
-    verdicts_joined = sorted(tuple(r) for r in M.message_moderation(messages, blocklist).collect())
-    assert joined == literal and verdicts_joined == verdicts_literal
-    assert any(r[2] for r in literal)
+    # Made-up words that no message holds.
+    longer = blocklist.union(spark.range(10_001).selectExpr("concat('unusedword', id)"))
+    short = sorted(tuple(r) for r in M.message_moderation(messages, blocklist).collect())
+    assert sorted(tuple(r) for r in M.message_moderation(messages, longer).collect()) == short
+    assert any(r[3] for r in short)

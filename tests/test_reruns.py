@@ -105,3 +105,44 @@ def test_backfill_writes_about_one_file_per_period(spark):
     for name in ("item_units", "buyer_revenue", "summary"):
         files = [f for _, _, fs in os.walk(f"{store}/{name}") for f in fs if f.endswith(".parquet")]
         assert periods <= len(files) <= periods + tasks, name
+
+
+def test_latest_reports_are_kept_until_orders_or_settings_change(spark):
+    from shoplens.plans import report_jobs
+    from shoplens.plans.refresh import refresh_latest
+    from shoplens.sources.tables import load_shop
+    from tests.compare import data_root
+
+    root = data_root("sf0.001")
+    first = report_jobs.last_day_report(spark, root).collect()
+    store = report_jobs.report_store(spark, root)
+    builds = [r["build_id"] for r in read_manifest(spark, store).where("grain = 'day'").collect()]
+    assert report_jobs.last_day_report(spark, root).collect() == first
+    assert [r["build_id"] for r in read_manifest(spark, store).where("grain = 'day'").collect()] == builds
+    other_k = refresh_latest(spark, load_shop(spark, root), store, ["day"], k=5).collect()
+    assert [r["status"] for r in other_k] == ["stale"]
+
+
+def test_a_stopped_rebuild_leaves_the_old_report(spark, monkeypatch):
+    from shoplens.plans import store as S
+    from shoplens.plans.refresh import refresh_latest
+    from shoplens.session import run_dir
+    from shoplens.sources.tables import load_shop
+    from tests.compare import data_root
+
+    shop, root = load_shop(spark, data_root("sf0.001")), run_dir(spark, "test-stopped")
+    refresh_latest(spark, shop, root, ["day"])
+    before = S.read_summary(spark, root).collect()
+    write = S._write_partitions
+
+    def stop_before_manifest(df, path, *rest):
+        if path.endswith(S.MANIFEST):
+            raise KeyboardInterrupt
+        write(df, path, *rest)
+
+    monkeypatch.setattr(S, "_write_partitions", stop_before_manifest)
+    try:
+        refresh_latest(spark, shop, root, ["day"], force=True)
+    except KeyboardInterrupt:
+        pass
+    assert before and S.read_summary(spark, root).collect() == before
