@@ -1,8 +1,7 @@
 """Sales over the whole order history: per period, per model, per buyer and per region.
 
-All of these read every order once and aggregate with map-side partial aggregation;
-distinct counts use Spark's two-level distinct aggregation, so a hot buyer or a busy
-day is split across tasks before its final merge.
+All of these aggregate inside the map tasks before any shuffle, so a hot buyer or a busy day
+is split across tasks before its final merge.
 """
 
 from __future__ import annotations
@@ -35,14 +34,21 @@ def priced_timed_units(orders: DataFrame, products: DataFrame, grain: str | None
 
 
 def sales_by_period(orders: DataFrame, products: DataFrame, grain: str) -> DataFrame:
-    """``period, units, revenue, n_orders, n_buyers, unpriced_units`` for every period with units."""
-    units = priced_timed_units(orders, products, grain)
-    return units.groupBy("period").agg(
+    """``period, units, revenue, n_orders, n_buyers, unpriced_units`` for every period with units.
+
+    Units are first reduced to one row per order, so the distinct counts never see a unit.
+    """
+    per_order = priced_timed_units(orders, products, grain).groupBy("period", "order_id", "buyers_id").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("price").alias("revenue"),
+        F.count_if(F.col("price").isNull()).alias("unpriced_units"),
+    )
+    return per_order.groupBy("period").agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.countDistinct("order_id").alias("n_orders"),
         F.countDistinct("buyers_id").alias("n_buyers"),
-        F.count_if(F.col("price").isNull()).alias("unpriced_units"),
+        F.sum("unpriced_units").alias("unpriced_units"),
     )
 
 
@@ -119,17 +125,17 @@ def buyer_first_last_order(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_buyers(orders: DataFrame) -> DataFrame:
-    """Per month: active buyers, first-time buyers and returning buyers."""
+    """Per month: active buyers, first-time buyers and returning buyers.
+
+    Orders are reduced to one row per buyer and month; a buyer's first month is then found
+    among its own few rows.
+    """
     rows = orders.where(
         F.col("buyers_id").isNotNull() & F.col("time").isNotNull() & has_units(F.col("item_ids"))
-    ).select("buyers_id", "time")
-    active = rows.groupBy("buyers_id", period_label("time", "month").alias("period")).agg(
-        F.min("time").alias("_first_here")
     )
-    first = rows.groupBy(F.col("buyers_id").alias("_bid")).agg(F.min("time").alias("_first"))
-    joined = active.join(first, active["buyers_id"] == first["_bid"])
-    is_new = F.col("_first_here") == F.col("_first")
-    return joined.groupBy("period").agg(
+    active = rows.select("buyers_id", period_label("time", "month").alias("period")).distinct()
+    is_new = F.col("period") == F.col("_first")
+    return active.withColumn("_first", F.min("period").over(Window.partitionBy("buyers_id"))).groupBy("period").agg(
         F.count(F.lit(1)).alias("n_active"),
         F.count_if(is_new).alias("n_new"),
         F.count_if(~is_new).alias("n_returning"),
@@ -166,28 +172,36 @@ def heavy_hitter_items(orders: DataFrame, phi: float = 0.001) -> DataFrame:
     return per_item.where(F.col("units_approx") > F.lit(phi * total)).select("item_id", "units_approx")
 
 
-def brand_key(brand: Column) -> Column:
-    """A brand as one group: trimmed and upper-cased, so scraped case variants merge."""
-    return F.upper(F.trim(brand))
+def spelling_key(name: Column) -> Column:
+    """A brand or region as one group: trimmed and upper-cased, so spelling variants merge."""
+    return F.upper(F.trim(name))
 
 
 def brand_sales_per_month(orders: DataFrame, products: DataFrame) -> DataFrame:
     """``period, brand, units, revenue, n_models, n_buyers`` per calendar month and brand.
 
-    Brand and price come from one broadcast lookup of the catalogue.  Units of ids
-    missing from the catalogue (and NULL ids) fall under a NULL brand.
+    Units of ids missing from the catalogue (and NULL ids) fall under a NULL brand.  Models
+    and buyers are counted from two small tables, one row per month and model and one per
+    month, brand and buyer, each reduced inside the map tasks.
     """
     catalogue = broadcast_if_small(
-        products.select(F.col("id").alias("_pid"), brand_key(F.col("brand")).alias("brand"), "price")
+        products.select(F.col("id").alias("_pid"), spelling_key(F.col("brand")).alias("brand"), "price")
     )
     units = timed_units(orders, "month")
-    joined = units.join(catalogue, units["item_id"] == catalogue["_pid"], "left")
-    return joined.groupBy("period", "brand").agg(
-        F.count(F.lit(1)).alias("units"),
-        F.sum("price").alias("revenue"),
+
+    def branded(rows: DataFrame) -> DataFrame:
+        return rows.join(catalogue, rows["item_id"] == catalogue["_pid"], "left")
+
+    per_model = branded(units.groupBy("period", "item_id").agg(F.count(F.lit(1)).alias("units")))
+    sales = per_model.groupBy("period", "brand").agg(
+        F.sum("units").alias("units"),
+        F.sum(F.col("price") * F.col("units")).cast("decimal(28,2)").alias("revenue"),
         F.countDistinct("item_id").alias("n_models"),
-        F.countDistinct("buyers_id").alias("n_buyers"),
     )
+    per_buyer = branded(units).select(F.col("period").alias("_period"), F.col("brand").alias("_brand"), "buyers_id")
+    buyers = per_buyer.distinct().groupBy("_period", "_brand").agg(F.count("buyers_id").alias("n_buyers"))
+    same = (F.col("period") == F.col("_period")) & F.col("brand").eqNullSafe(F.col("_brand"))
+    return sales.join(buyers, same).select("period", "brand", "units", "revenue", "n_models", "n_buyers")
 
 
 def _growth(now: Column, before: Column) -> Column:
@@ -198,25 +212,26 @@ def _growth(now: Column, before: Column) -> Column:
 def monthly_sales_growth(monthly: DataFrame) -> DataFrame:
     """Month-over-month change of the monthly totals ``period, units, revenue``.
 
-    Each month is joined to the calendar month before it (not to the previous row),
-    so a month after a gap has no previous values.  The monthly table holds one row
-    per month, so this join is small whatever the order volume.
+    Each month is compared with the calendar month before it (not with the previous row),
+    so a month after a gap has no previous values.
     """
-    month_start = F.to_date(F.concat(F.col("period"), F.lit("-01")))
-    prev = monthly.select(
-        F.date_format(F.add_months(month_start, 1), "yyyy-MM").alias("_next"),
-        F.col("units").alias("prev_units"),
-        F.col("revenue").alias("prev_revenue"),
-    )
-    joined = monthly.join(F.broadcast(prev), monthly["period"] == prev["_next"], "left")
-    return joined.select(
-        "period",
-        "units",
-        "revenue",
-        "prev_units",
-        "prev_revenue",
-        _growth(F.col("units"), F.col("prev_units")).alias("units_growth"),
-        _growth(F.col("revenue"), F.col("prev_revenue")).alias("revenue_growth"),
+    # One row per month, so one task can order them all.
+    before = F.lag(F.struct("period", "units", "revenue")).over(Window.orderBy("period"))
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("period", F.lit("-01"))), -1), "yyyy-MM")
+    follows = F.col("_before.period") == month_before
+    return (
+        monthly.withColumn("_before", before)
+        .withColumn("prev_units", F.when(follows, F.col("_before.units")))
+        .withColumn("prev_revenue", F.when(follows, F.col("_before.revenue")))
+        .select(
+            "period",
+            "units",
+            "revenue",
+            "prev_units",
+            "prev_revenue",
+            _growth(F.col("units"), F.col("prev_units")).alias("units_growth"),
+            _growth(F.col("revenue"), F.col("prev_revenue")).alias("revenue_growth"),
+        )
     )
 
 
@@ -270,10 +285,10 @@ def top_buyers_per_region(orders: DataFrame, products: DataFrame, buyers: DataFr
     Revenue is reduced to one row per year and buyer before the buyer lookup, and the
     ranking is the bounded per-group top-k, so a region holding most buyers is ranked
     without gathering them in one task.  Buyers missing from the buyer table, or
-    without a region, rank under a NULL region.
+    without a region, rank under a NULL region.  Spelling variants of a region are one.
     """
     per_buyer = buyer_revenue_per_period(orders, products, "year")
-    regions = buyers.select(F.col("id").alias("_bid"), "region")
+    regions = buyers.select(F.col("id").alias("_bid"), spelling_key(F.col("region")).alias("region"))
     joined = per_buyer.join(regions, per_buyer["buyers_id"] == regions["_bid"], "left")
     ranked = top_k_per_group(joined, ["period", "region"], revenue_order(), k)
     return ranked.select("period", "region", F.col("rank").cast("int"), "buyers_id", "revenue")

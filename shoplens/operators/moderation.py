@@ -99,31 +99,31 @@ def moderation_by_chat(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def blocked_word_hits(verdicts: DataFrame, messages: DataFrame, blocklist: DataFrame) -> DataFrame:
+def _rejected(messages: DataFrame, blocklist: DataFrame, words: list[str] | None, *columns: str) -> DataFrame:
+    """The chosen columns of every distinct update that screening rejects."""
+    updates = dedupe_updates(messages.select("update_id", "edited_at", "text", *columns))
+    return route(with_matches(updates, blocklist, words)).where(F.col("action") == "reject")
+
+
+def blocked_word_hits(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per distinct list word: rejected updates whose tokens hold it, and their chats."""
-    rejected = verdicts.where(F.col("action") == "reject").select("update_id", "chat_id")
-    texts = dedupe_updates(messages.select("update_id", "text")).withColumnRenamed("update_id", "_uid")
-    toks = rejected.join(texts, rejected["update_id"] == texts["_uid"]).select(
-        "update_id", "chat_id", F.explode(token_set(F.col("text"))).alias("_tok")
-    )
-    words = distinct_words(blocklist)
-    hits = toks.join(words, toks["_tok"] == words["word"]).groupBy("word").agg(
-        F.countDistinct("update_id").alias("n_messages"), F.countDistinct("chat_id").alias("n_chats")
-    )
-    all_words = words.join(hits, "word", "left")
-    return all_words.select(
+    words = word_list(blocklist)
+    listed = F.filter(token_set(F.col("text")), lambda token: token.isin(words))
+    hits = _rejected(messages, blocklist, words, "chat_id").select("chat_id", F.explode(listed).alias("word"))
+    # Few words, each in many messages: reduced per word and chat before the chats are counted.
+    per_chat = hits.groupBy("word", "chat_id").agg(F.count(F.lit(1)).alias("n"))
+    per_word = per_chat.groupBy("word").agg(F.sum("n").alias("n_messages"), F.count("chat_id").alias("n_chats"))
+    return distinct_words(blocklist).join(per_word, "word", "left").select(
         "word",
         F.coalesce("n_messages", F.lit(0)).cast("long").alias("n_messages"),
         F.coalesce("n_chats", F.lit(0)).cast("long").alias("n_chats"),
     )
 
 
-def repeat_offenders(verdicts: DataFrame, messages: DataFrame, min_rejects: int = 3) -> DataFrame:
+def repeat_offenders(messages: DataFrame, blocklist: DataFrame, min_rejects: int = 3) -> DataFrame:
     """Users with at least ``min_rejects`` rejected updates, with first and last time."""
-    rejected = verdicts.where(F.col("action") == "reject").select("update_id", "chat_id")
-    who = dedupe_updates(messages.select("update_id", "user_id", "sent_at")).withColumnRenamed("update_id", "_uid")
-    joined = rejected.join(who, rejected["update_id"] == who["_uid"])
-    per_user = joined.groupBy("user_id").agg(
+    rejected = _rejected(messages, blocklist, None, "chat_id", "user_id", "sent_at")
+    per_user = rejected.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rejected"),
         F.countDistinct("chat_id").alias("n_chats"),
         F.min("sent_at").alias("first_at"),

@@ -8,24 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.sales import basket_size, explode_order_items
-from shoplens.session import broadcast_if_small, cut_lineage
+from shoplens.session import broadcast_if_small
 
 ORDER_COLUMNS = ["order_id", "buyers_id", "item_ids", "time", "loaded_at", "channel"]
 
-# Names of the feed checks, in report order.
-ORDER_CHECKS = (
-    "null_time",
-    "null_buyer",
-    "unknown_buyer",
-    "null_basket",
-    "empty_basket",
-    "null_item",
-    "unknown_item",
-    "exact_repeat",
-    "amended",
-    "time_before_2017",
-)
-
 
 def unpriced_units(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sold item ids without a price: ``item_id, reason, units, n_orders, last_time``."""
@@ -70,61 +56,48 @@ def items_never_sold(orders: DataFrame, products: DataFrame) -> DataFrame:
 def order_quality_report(orders: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
     """``check_name, n_rows``: order rows flagged by each feed check (a row may have several).
 
-    Every check depends on a row's content only, so all of them are counted from one
-    table of distinct row contents with their copy counts: the feed is read once.
-    The copy count combines map-side, so a storm of copies of one row is reduced in
-    each map task before the shuffle.
+    Checks of a single row are counted straight from the scan, per buyer id, so that unknown
+    buyers are found among these few rows.  Only repeats and amendments regroup whole rows.
+    Every grouping reduces its rows inside the map tasks first.
     """
-    o = orders.select(*ORDER_COLUMNS)
-    distinct_rows = o.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    distinct_rows = cut_lineage(distinct_rows.withColumn("_rid", F.monotonically_increasing_id()))
-
-    def rows_where(cond):
-        return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
-
-    simple = distinct_rows.agg(
-        rows_where(F.col("time").isNull()).alias("null_time"),
-        rows_where(F.col("buyers_id").isNull()).alias("null_buyer"),
-        rows_where(F.col("item_ids").isNull()).alias("null_basket"),
-        rows_where(F.col("item_ids").isNotNull() & (F.size("item_ids") == 0)).alias("empty_basket"),
-        rows_where(F.coalesce(F.exists("item_ids", lambda x: x.isNull()), F.lit(False))).alias("null_item"),
-        rows_where(F.col("time") < F.lit(dt.date(2017, 1, 1)).cast("timestamp_ntz")).alias("time_before_2017"),
-        F.sum(F.col("_copies") - 1).alias("exact_repeat"),
-    )
-    versions = distinct_rows.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
+    basket = F.col("item_ids")
+    row_checks = {
+        "null_time": F.col("time").isNull(),
+        "null_buyer": F.col("buyers_id").isNull(),
+        "null_basket": basket.isNull(),
+        "empty_basket": F.size(basket) == 0,
+        "null_item": F.exists(basket, lambda x: x.isNull()),
+        "time_before_2017": F.col("time") < F.lit(dt.date(2017, 1, 1)).cast("timestamp_ntz"),
+    }
+    per_buyer = orders.groupBy("buyers_id").agg(
+        *[F.count_if(flagged).alias(name) for name, flagged in row_checks.items()], F.count("buyers_id").alias("_rows")
     )
-    amended = versions.agg(F.sum(F.when(F.col("_versions") > 1, F.col("_rows")).otherwise(0)).alias("amended"))
-    elements = distinct_rows.select("_rid", "_copies", F.explode("item_ids").alias("_item")).where(
-        F.col("_item").isNotNull()
+    known = buyers.select(F.col("id").alias("_bid")).where(F.col("_bid").isNotNull()).distinct()
+    by_row = per_buyer.join(known, per_buyer["buyers_id"] == known["_bid"], "left").agg(
+        *[F.sum(name).alias(name) for name in row_checks],
+        F.sum(F.when(F.col("_bid").isNull(), F.col("_rows"))).alias("unknown_buyer"),
     )
+
+    # All elements of a row stay in its task; only row numbers with unknown ids are shuffled.
+    elements = orders.select("item_ids").withColumn("_row", F.monotonically_increasing_id())
+    elements = elements.select("_row", F.explode("item_ids").alias("_item")).where(F.col("_item").isNotNull())
     ids = broadcast_if_small(products.select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull()))
-    unknown_rows = (
-        elements.join(ids, elements["_item"] == ids["_pid"], "left_anti").select("_rid", "_copies").distinct()
-    )
-    unknown_item = unknown_rows.agg(F.sum("_copies").alias("unknown_item"))
-    per_buyer = (
-        distinct_rows.where(F.col("buyers_id").isNotNull())
-        .groupBy("buyers_id")
-        .agg(F.sum("_copies").alias("_rows"))
+    unknown = elements.join(ids, elements["_item"] == ids["_pid"], "left_anti")
+    by_item = unknown.agg(F.countDistinct("_row").alias("unknown_item"))
+
+    versions = orders.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
     )
-    bids = buyers.select(F.col("id").alias("_bid")).where(F.col("_bid").isNotNull())
-    unknown_buyer = per_buyer.join(bids, per_buyer["buyers_id"] == bids["_bid"], "left_anti").agg(
-        F.sum("_rows").alias("unknown_buyer")
+    by_order = versions.agg(
+        F.sum(F.col("_rows") - F.col("_versions")).alias("exact_repeat"),
+        F.sum(F.when(F.col("_versions") > 1, F.col("_rows"))).alias("amended"),
     )
-    simple_names = ("null_time", "null_buyer", "null_basket", "empty_basket", "null_item", "time_before_2017", "exact_repeat")
-    simple_rows = simple.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("n_rows")) for c in simple_names])
-        ).alias("c")
-    ).select("c.check_name", F.coalesce("c.n_rows", F.lit(0)).cast("long").alias("n_rows"))
-    parts = [simple_rows]
-    for name, part in (("unknown_buyer", unknown_buyer), ("unknown_item", unknown_item), ("amended", amended)):
-        parts.append(part.select(F.lit(name).alias("check_name"), F.coalesce(F.col(name), F.lit(0)).cast("long").alias("n_rows")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+
+    def as_rows(counts: DataFrame) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).cast("long").alias("n_rows")) for c in counts.columns]
+        return counts.select(F.inline(F.array(*pairs)))
+
+    return as_rows(by_row).unionByName(as_rows(by_item)).unionByName(as_rows(by_order))
 
 
 def is_late(grace_seconds: int) -> Column:

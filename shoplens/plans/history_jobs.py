@@ -359,7 +359,7 @@ def top_buyers_per_region(spark: SparkSession, root: str) -> DataFrame:
 TOP_BUYERS_PER_REGION_SQL = f"""
 WITH {UNITS_CTE},
 per AS (SELECT {label('year')} AS period, buyers_id, sum(price) AS revenue FROM priced GROUP BY 1, 2),
-located AS (SELECT per.*, b.region FROM per LEFT JOIN buyers b ON b.id = per.buyers_id),
+located AS (SELECT per.*, upper(trim(b.region)) AS region FROM per LEFT JOIN buyers b ON b.id = per.buyers_id),
 ranked AS (SELECT period, region,
                   CAST(row_number() OVER (PARTITION BY period, region
                                           ORDER BY revenue DESC NULLS LAST, buyers_id ASC NULLS LAST) AS INTEGER) AS rank,

@@ -8,31 +8,40 @@ later ``loaded_at``).  The current version of an order is its row with the great
 all its rows go to quarantine.  A current version without buyer, time or basket is
 quarantined with that reason.  Everything else lands in the clean table unchanged.
 
-Both tables are partitioned by a range bucket of ``order_id`` (the id divided by
+A third table, ``superseded``, keeps every row that a later version of its order has
+replaced: a conflict quarantines all rows of an order, the replaced ones included.
+
+The tables are partitioned by a range bucket of ``order_id`` (the id divided by
 :data:`ORDER_BUCKET_WIDTH`).  Order ids are given in landing order, so a new slice
 touches the few most recent buckets, plus the older ones its amended re-sends
-belong to.  Loading a slice rewrites only the buckets it touches: it reads those
-buckets of the clean and quarantine tables, merges the slice in, and replaces them
-with dynamic partition overwrite.  Because the result depends only on the union of
-all rows ever loaded, loading the same feed twice, or in slices, gives the same
-tables.
+belong to.  Loading a slice reads the buckets it touches, merges the slice in, and replaces
+them with dynamic partition overwrite.  The result depends only on the union of
+all rows ever loaded, so loading the same feed twice, or in slices, gives the same
+tables.  Rows only ever move from the clean table to the quarantine and from both to the
+superseded rows.  These are written first and the clean table last, so a load that is
+stopped between two writes loses no row and can be repeated.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.quality import ORDER_COLUMNS
-from shoplens.session import cut_lineage
+from shoplens.session import remove_run_dir, run_dir
 from shoplens.sources.tables import BUYERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, missing_columns
 
 # Order ids per bucket: about a hundred megabytes of orders, one rewrite unit.
 ORDER_BUCKET_WIDTH = 1_000_000
 
-QUARANTINE_SCHEMA = T.StructType([*ORDERS_SCHEMA.fields, T.StructField("reason", T.StringType())])
+CONFLICT, SUPERSEDED = "conflict", "superseded"
+
+_STORED_SCHEMA = T.StructType(
+    [*ORDERS_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("_bucket", T.LongType())]
+)
 
 
 def _bucket(col: str, width: int = ORDER_BUCKET_WIDTH) -> F.Column:
@@ -52,6 +61,12 @@ def resolve_orders(rows: DataFrame) -> DataFrame:
     Applies the rules in the module docstring: rows of a conflicting order all carry
     ``conflict`` (one copy of each distinct row); a single current version carries
     its first failed check or NULL; older versions and copies are dropped.
+    """
+    return _resolve_versions(rows).where(~F.col("reason").eqNullSafe(SUPERSEDED))
+
+
+def _resolve_versions(rows: DataFrame) -> DataFrame:
+    """:func:`resolve_orders`, and every replaced row once more with reason ``superseded``.
 
     Every step is an aggregation that combines map-side before its shuffle, so
     neither a storm of copies of one row nor an order with very many versions ever
@@ -61,89 +76,68 @@ def resolve_orders(rows: DataFrame) -> DataFrame:
     2. per order and ``loaded_at``: the number of distinct rows and the least one;
     3. per order: that pair at the greatest ``loaded_at`` (``max_by``).
 
-    An order whose latest ``loaded_at`` holds one row is resolved by that row;
-    the few with more are conflicts, whose rows are fetched back by order id.
+    An order whose latest ``loaded_at`` holds one row is resolved by that row.  Rows of
+    the few orders with several versions are fetched back by order id.
     """
-    return resolve_distinct_orders(rows.select(*ORDER_COLUMNS).dropDuplicates())
-
-
-def resolve_distinct_orders(distinct: DataFrame) -> DataFrame:
-    """:func:`resolve_orders` for rows already free of copies."""
-    content = F.struct(*ORDER_COLUMNS)
+    distinct = rows.select(*ORDER_COLUMNS).dropDuplicates()
     per_load = distinct.groupBy("order_id", "loaded_at").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(content).alias("_row")
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ORDER_COLUMNS)).alias("_row")
+    )
+    per_order = per_load.groupBy("order_id").agg(
+        F.max_by(F.struct("_n", "_row"), "loaded_at").alias("_last"), F.sum("_n").alias("_versions")
     )
-    per_order = per_load.groupBy("order_id").agg(F.max_by(F.struct("_n", "_row"), "loaded_at").alias("_last"))
-    reason = (
+    failed = (
         F.when(F.col("buyers_id").isNull(), "no_buyer")
         .when(F.col("time").isNull(), "no_time")
         .when(F.col("item_ids").isNull(), "no_basket")
     )
-    single = (
-        per_order.where(F.col("_last._n") == 1)
-        .select("_last._row.*")
-        .select(*ORDER_COLUMNS, reason.alias("reason"))
+    single = per_order.where(F.col("_last._n") == 1).select("_last._row.*").select(*ORDER_COLUMNS, failed.alias("reason"))
+
+    several = per_order.where(F.col("_versions") > 1).select(
+        F.col("order_id").alias("_id"), F.col("_last._row.loaded_at").alias("_loaded"), F.col("_last._n").alias("_n")
+    )
+    reasons = F.array_compact(
+        F.array(F.when(F.col("_n") > 1, CONFLICT), F.when(F.col("loaded_at") < F.col("_loaded"), SUPERSEDED))
     )
-    conflict_ids = per_order.where(F.col("_last._n") > 1).select(F.col("order_id").alias("_cid"))
-    conflicts = distinct.join(conflict_ids, distinct["order_id"].eqNullSafe(conflict_ids["_cid"]), "left_semi")
-    return single.unionByName(conflicts.select(*ORDER_COLUMNS, F.lit("conflict").alias("reason")))
+    versions = distinct.join(several, distinct["order_id"].eqNullSafe(several["_id"]))
+    return single.unionByName(versions.select(*ORDER_COLUMNS, F.explode(reasons).alias("reason")))
 
 
 def load_orders(spark: SparkSession, feed: DataFrame, root: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> None:
-    """Merge the order rows of ``feed`` into ``<root>/clean`` and ``<root>/quarantine``.
+    """Merge the order rows of ``feed`` into ``clean``, ``quarantine`` and ``superseded`` below ``root``.
 
     ``bucket_width`` must stay the same for every load into one ``root``.
     """
     feed = feed.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS_SCHEMA.fields])
-    incoming = feed.withColumn("_bucket", _bucket("order_id", bucket_width))
-    touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-    clean_path, quarantine_path = f"{root}/clean", f"{root}/quarantine"
-    parts = [incoming.select(*ORDER_COLUMNS)]
-    if _exists(spark, clean_path):
-        old = spark.read.schema(T.StructType([*ORDERS_SCHEMA.fields, T.StructField("_bucket", T.LongType())])).parquet(clean_path)
-        # Placeholder rows of emptied buckets carry no order id and are not orders.
-        parts.append(old.where(F.col("_bucket").isin(touched) & F.col("order_id").isNotNull()).select(*ORDER_COLUMNS))
-    if _exists(spark, quarantine_path):
-        oldq = spark.read.schema(
-            T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("_bucket", T.LongType())])
-        ).parquet(quarantine_path)
-        parts.append(oldq.where(F.col("_bucket").isin(touched) & F.col("reason").isNotNull()).select(*ORDER_COLUMNS))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    # The distinct rows are materialised before the buckets they come from are
-    # overwritten; one table then holds both outcomes, kept for its three reads.
-    distinct = cut_lineage(rows.select(*ORDER_COLUMNS).dropDuplicates())
-    resolved = resolve_distinct_orders(distinct).withColumn("_bucket", _bucket("order_id", bucket_width))
-    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_resolved(spark, resolved, clean_path, quarantine_path, touched)
-    finally:
-        resolved.unpersist()
-
-
-def _write_resolved(spark: SparkSession, resolved: DataFrame, clean_path: str, quarantine_path: str, touched) -> None:
-    present = resolved.groupBy("_bucket").agg(
-        F.count_if(F.col("reason").isNull()).alias("_clean"), F.count_if(F.col("reason").isNotNull()).alias("_bad")
-    ).collect()
-    # Quarantine first: after a stop in between, a rerun still finds every conflicting row.
-    _overwrite_buckets(
-        spark,
-        resolved.where(F.col("reason").isNotNull()),
-        quarantine_path,
-        touched,
-        {r["_bucket"] for r in present if r["_bad"]},
-    )
-    _overwrite_buckets(
-        spark,
-        resolved.where(F.col("reason").isNull()).drop("reason"),
-        clean_path,
-        touched,
-        {r["_bucket"] for r in present if r["_clean"]},
-    )
-
-
-def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: list[int], present: set[int]) -> None:
+    buckets = feed.select(_bucket("order_id", bucket_width).alias("_bucket")).distinct()
+    touched = [r["_bucket"] for r in buckets.collect()]
+    rows = feed.select(*ORDER_COLUMNS)
+    for name in ("clean", "quarantine", "superseded"):
+        if _exists(spark, f"{root}/{name}"):
+            stored = _read_stored(spark, f"{root}/{name}").where(F.col("_bucket").isin(touched))
+            rows = rows.unionByName(stored.select(*ORDER_COLUMNS))
+
+    # Written out before the buckets that these rows come from are replaced.
+    scratch = run_dir(spark, "resolved-orders")
+    _resolve_versions(rows).withColumn("_bucket", _bucket("order_id", bucket_width)).write.parquet(scratch)
+    resolved = spark.read.schema(_STORED_SCHEMA).parquet(scratch)
+    superseded, clean = F.col("reason").eqNullSafe(SUPERSEDED), F.col("reason").isNull()
+    for name, chosen in (("superseded", superseded), ("quarantine", ~superseded & ~clean), ("clean", clean)):
+        part = resolved.where(chosen)
+        present = {r["_bucket"] for r in part.select("_bucket").distinct().collect()}
+        # A superseded row stays one for ever, so none of its buckets is ever emptied.
+        replaced = present if name == "superseded" else touched
+        if replaced:
+            _overwrite_buckets(spark, part.drop("reason") if name == "clean" else part, f"{root}/{name}", replaced, present)
+    remove_run_dir(spark, scratch)
+
+
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table without the placeholder rows of emptied buckets."""
+    return spark.read.schema(_STORED_SCHEMA).parquet(path).where(F.col("loaded_at").isNotNull())
+
+
+def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: Iterable[int], present: set[int]) -> None:
     """Replace the ``touched`` buckets of ``path`` with the rows of ``df``.
 
     ``present`` names the buckets ``df`` has rows in.  A touched bucket that ends up
@@ -171,13 +165,11 @@ def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: l
 
 
 def read_clean_orders(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([*ORDERS_SCHEMA.fields, T.StructField("_bucket", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/clean").where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
+    return _read_stored(spark, f"{root}/clean").select(*ORDER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("_bucket", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/quarantine").where(F.col("reason").isNotNull()).drop("_bucket")
+    return _read_stored(spark, f"{root}/quarantine").drop("_bucket")
 
 
 # Dimensions ---------------------------------------------------------------------------
@@ -270,8 +262,8 @@ def store_updates(spark: SparkSession, messages: DataFrame, path: str) -> None:
             F.col("update_id").alias("_uid"), F.col("_bucket").alias("_ob")
         )
         new = new.join(old, (new["update_id"] == old["_uid"]) & (new["_bucket"] == old["_ob"]), "left_anti")
-    new = cut_lineage(new)
-    new.write.mode("append").partitionBy("_bucket").parquet(path)
+    # A task holds a run of whole buckets, so a bucket gets few files.
+    new.repartitionByRange("_bucket", "update_id").write.mode("append").partitionBy("_bucket").parquet(path)
 
 
 def read_updates(spark: SparkSession, path: str) -> DataFrame:

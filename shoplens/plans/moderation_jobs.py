@@ -119,8 +119,7 @@ FROM verdicts GROUP BY 1, 2
 
 
 def blocked_word_hits(spark: SparkSession, root: str) -> DataFrame:
-    messages, blocklist = _tables(spark, root)
-    return M.blocked_word_hits(M.message_moderation(messages, blocklist), messages, blocklist)
+    return M.blocked_word_hits(*_tables(spark, root))
 
 
 BLOCKED_WORD_HITS_SQL = f"""
@@ -133,8 +132,7 @@ FROM words w LEFT JOIN hits h USING (word)
 
 
 def repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
-    messages, blocklist = _tables(spark, root)
-    return M.repeat_offenders(M.message_moderation(messages, blocklist), messages, MIN_REJECTS)
+    return M.repeat_offenders(*_tables(spark, root), MIN_REJECTS)
 
 
 REPEAT_OFFENDERS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.periods import as_instant, as_wall_clock
+from shoplens.operators.quality import is_late
 from shoplens.operators.sales import attach_price, explode_order_items
 from shoplens.plans.loads import load_orders
 from shoplens.plans.reports import (
@@ -18,7 +18,6 @@ from shoplens.plans.reports import (
     report_from_aggregates,
 )
 from shoplens.plans.store import SUMMARY_SCHEMA
-from shoplens.session import cut_lineage
 
 
 def _trigger(trigger: dict) -> dict:
@@ -41,31 +40,58 @@ def start_orders_load_stream(
     return writer.trigger(**_trigger(trigger)).start()
 
 
-def daily_totals(feed: DataFrame, products: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Streaming ``day, units, revenue`` per order day; rows later than the watermark are dropped.
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("revenue", T.DecimalType(28, 2)),
+    ]
+)
+
+
+def daily_totals(orders: DataFrame, products: DataFrame, late_after_seconds: int) -> DataFrame:
+    """``day, units, revenue`` per order day, without rows that landed too late.
 
-    The catalogue is a static, small side of a stream-static join, broadcast to every
-    micro-batch; the only state is one running aggregate per open day.
+    A row is late when it landed more than ``late_after_seconds`` after its order day had
+    ended.  The rule looks at one row alone, so the totals don't depend on how rows arrive.
+    History loaded in ``bulk`` is never late.
     """
-    timed = feed.where(F.col("time").isNotNull()).withColumn("_event", as_instant("time"))
-    timed = timed.withWatermark("_event", lateness)
-    units = attach_price(timed.select("_event", F.explode("item_ids").alias("item_id")), products)
-    per_day = units.groupBy(F.window("_event", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
-    )
-    day = per_day.withColumn("_start", F.col("w.start"))
-    return day.select(F.to_date(as_wall_clock("_start")).alias("day"), "units", "revenue")
+    late = is_late(late_after_seconds) & ~F.col("channel").eqNullSafe("bulk")
+    rows = orders.where(F.col("time").isNotNull() & ~F.coalesce(late, F.lit(False)))
+    units = attach_price(rows.select(F.to_date("time").alias("day"), F.explode("item_ids").alias("item_id")), products)
+    return units.groupBy("day").agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
 
 
 def start_daily_totals_stream(
-    feed: DataFrame, products: DataFrame, sink: str, checkpoint: str, lateness: str = "7 days", **trigger
+    spark: SparkSession,
+    feed: DataFrame,
+    products: DataFrame,
+    sink: str,
+    checkpoint: str,
+    late_after_seconds: int = 7 * 24 * 3600,
+    **trigger,
 ) -> StreamingQuery:
-    """Append each day's totals to ``sink`` once the watermark has closed the day."""
-    writer = daily_totals(feed, products, lateness).writeStream.format("parquet").outputMode("append")
-    writer = writer.option("checkpointLocation", checkpoint).option("path", sink)
+    """Keep the totals of every order day in ``sink``, up to date after each micro-batch."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        totals = daily_totals(batch, products, late_after_seconds)
+        before = _read_version(spark, sink, DAILY_SCHEMA, batch_id - 1)
+        if before is not None:
+            totals = totals.unionByName(before).groupBy("day").agg(
+                F.sum("units").alias("units"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")
+            )
+        _write_version(totals, sink, batch_id)
+
+    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**_trigger(trigger)).start()
 
 
+def read_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The totals after the newest micro-batch: ``day, units, revenue``."""
+    latest = _read_version(spark, sink, DAILY_SCHEMA)
+    return spark.createDataFrame([], DAILY_SCHEMA) if latest is None else latest
+
+
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("grain", T.StringType()),
@@ -76,22 +102,36 @@ STATE_SCHEMA = T.StructType(
         T.StructField("units", T.LongType()),
         T.StructField("revenue", T.DecimalType(28, 2)),
         T.StructField("max_time", T.TimestampNTZType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def _read_versioned(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame | None:
-    """Rows of the newest batch before ``before`` in a table partitioned by ``batch_id``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store what holds after micro-batch ``batch_id``, in place of the version before the last.
+
+    Two versions are kept.  A batch that is replayed rewrites its own and finds the one
+    before it untouched.
+    """
+    versioned = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
+    # Small tables: one file a version.
+    versioned.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "slot"
+    ).parquet(path)
+
+
+def _read_version(spark: SparkSession, path: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame | None:
+    """The rows stored by :func:`_write_version` for ``batch_id``, by default the newest; None without any."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
-    table = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < before)
-    last = table.agg(F.max("batch_id")).first()[0]
-    if last is None:
+    stored = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())])
+    table = spark.read.schema(stored).parquet(path)
+    if batch_id is None:
+        batch_id = table.agg(F.max("batch_id")).first()[0]
+    if batch_id is None:
         return None
-    return table.where(F.col("batch_id") == last)
+    rows = table.where((F.col("slot") == batch_id % 2) & (F.col("batch_id") == batch_id)).select(*schema.names)
+    return None if rows.isEmpty() else rows
 
 
 def start_latest_day_stream(
@@ -108,9 +148,9 @@ def start_latest_day_stream(
     """Keep the latest-day report summary of all rows read so far in ``<root>/summary``.
 
     State is the small per-model and per-buyer aggregate of the latest day, stored
-    per batch id under ``<root>/state``.  A batch with a later day replaces the state;
-    rows of the current day are merged in; older days are ignored.  Batch ``n`` is
-    computed from the state of the newest batch before ``n``, so a replay after a
+    under ``<root>/state``.  A batch with a later day replaces the state;
+    rows of the current day are merged in; older days are ignored.  A batch is
+    computed from the state that the one before it left, so a replay after a
     restart rewrites the same state and summary.
     """
     state_path, summary_path = f"{root}/state", f"{root}/summary"
@@ -126,7 +166,7 @@ def start_latest_day_stream(
     def _merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("time").isNotNull())
         anchor = rows.where(F.size("item_ids") > 0).agg(F.max("time")).first()[0]
-        prev = _read_versioned(spark, state_path, STATE_SCHEMA, batch_id)
+        prev = _read_version(spark, state_path, STATE_SCHEMA, batch_id - 1)
         prev_day = None
         if prev is not None:
             head = prev.select("period").limit(1).collect()
@@ -143,20 +183,11 @@ def start_latest_day_stream(
         parts = [aggregate_units(units)]
         if prev is not None and prev_day == day:
             parts.append(prev.select(*AGGREGATE_COLUMNS))
-        state = cut_lineage(merge_aggregates(*parts).withColumn("_set", F.col("_set").cast("int")))
-        report = report_from_aggregates(state, buyers, k, zooms)
+        merged = merge_aggregates(*parts).withColumn("_set", F.col("_set").cast("int"))
+        _write_version(merged.select(*STATE_SCHEMA.names), state_path, batch_id)
+        report = report_from_aggregates(_read_version(spark, state_path, STATE_SCHEMA, batch_id), buyers, k, zooms)
         try:
-            for name, path, df in (
-                ("state", state_path, state),
-                ("summary", summary_path, report["summary"]),
-            ):
-                (
-                    df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(path)
-                )
+            _write_version(report["summary"], summary_path, batch_id)
         finally:
             report.release()
 
@@ -164,13 +195,7 @@ def start_latest_day_stream(
     return writer.trigger(**_trigger(trigger)).start()
 
 
-SUMMARY_WITH_BATCH = T.StructType([*SUMMARY_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-
-
 def read_latest_summary(spark: SparkSession, root: str) -> DataFrame:
     """The summary written by the newest batch."""
-    latest = _read_versioned(spark, f"{root}/summary", SUMMARY_WITH_BATCH, 1 << 62)
-    if latest is None:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return latest.drop("batch_id")
-
+    latest = _read_version(spark, f"{root}/summary", SUMMARY_SCHEMA)
+    return spark.createDataFrame([], SUMMARY_SCHEMA) if latest is None else latest

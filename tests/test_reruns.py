@@ -146,3 +146,86 @@ def test_a_stopped_rebuild_leaves_the_old_report(spark, monkeypatch):
     except KeyboardInterrupt:
         pass
     assert before and S.read_summary(spark, root).collect() == before
+
+
+def _made_up_orders(spark):
+    """Order 1 is replaced and then lands in two versions at once; order 2 is replaced once."""
+    from shoplens.sources.tables import ORDERS_SCHEMA
+
+    def row(order_id, item, day):
+        landed = dt.datetime(2023, 1, day)
+        return order_id, 7, [item], dt.datetime(2023, 1, 1), landed, "api"
+
+    first = [row(1, 10, 1), row(2, 10, 1)]
+    second = [row(1, 11, 2), row(1, 12, 2), row(2, 11, 2)]
+    return [spark.createDataFrame(rows, ORDERS_SCHEMA) for rows in (first, second)]
+
+
+def _loaded(spark, root):
+    return [sorted(map(str, read(spark, root).collect())) for read in (read_clean_orders, read_quarantine)]
+
+
+def test_order_replaced_before_its_conflict_is_quarantined_whole(spark):
+    first, second = _made_up_orders(spark)
+    one, two = run_dir(spark, "test-whole"), run_dir(spark, "test-slices")
+    load_orders(spark, first.union(second), one)
+    load_orders(spark, first, two)
+    load_orders(spark, second, two)
+    clean, quarantined = _loaded(spark, one)
+    assert (len(clean), len(quarantined)) == (1, 3)
+    assert _loaded(spark, two) == [clean, quarantined]
+
+
+@pytest.mark.parametrize("stopped_at", ["superseded", "quarantine", "clean"])
+def test_order_load_repeated_after_a_stop_loses_nothing(spark, monkeypatch, stopped_at):
+    from shoplens.plans import loads
+
+    first, second = _made_up_orders(spark)
+    whole, root = run_dir(spark, "test-whole"), run_dir(spark, "test-stopped-load")
+    load_orders(spark, first.union(second), whole)
+    load_orders(spark, first, root)
+    overwrite = loads._overwrite_buckets
+
+    def stop(spark, df, path, *rest):
+        if path.endswith(stopped_at):
+            raise KeyboardInterrupt
+        overwrite(spark, df, path, *rest)
+
+    monkeypatch.setattr(loads, "_overwrite_buckets", stop)
+    with pytest.raises(KeyboardInterrupt):
+        load_orders(spark, second, root)
+    monkeypatch.undo()
+    load_orders(spark, second, root)
+    assert _loaded(spark, root) == _loaded(spark, whole)
+
+
+def test_update_store_writes_few_files_per_bucket(spark, monkeypatch):
+    import os
+
+    from shoplens.plans import loads
+
+    monkeypatch.setattr(loads, "MESSAGE_BUCKET_WIDTH", 20)
+    out = run_dir(spark, "test-update-files")
+    store_updates(spark, read_table(spark, data_root("sf0.001"), "messages"), out)
+    buckets = [name for name in os.listdir(out) if name.startswith("_bucket=")]
+    files = [f for name in buckets for f in os.listdir(f"{out}/{name}") if f.endswith(".parquet")]
+    assert len(buckets) > 5
+    assert len(files) <= len(buckets) + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_daily_totals_do_not_depend_on_the_order_of_arrival(spark):
+    import os
+
+    from shoplens.sources.tables import ORDERS_SCHEMA
+    from shoplens.streaming.orders import daily_totals, read_daily_totals, start_daily_totals_stream
+
+    root, work, week = data_root("sf0.001"), run_dir(spark, "test-daily"), 7 * 24 * 3600
+    orders, products = read_table(spark, root, "phone_orders"), read_table(spark, root, "products")
+    for number in range(3):
+        orders.where(F.col("order_id") % 3 == number).write.mode("append").parquet(f"{work}/feed")
+        stream = spark.readStream.schema(ORDERS_SCHEMA).parquet(f"{work}/feed")
+        start_daily_totals_stream(spark, stream, products, f"{work}/daily", f"{work}/checkpoint", week).awaitTermination()
+    got = sorted(map(tuple, read_daily_totals(spark, f"{work}/daily").collect()))
+    assert got == sorted(map(tuple, daily_totals(orders, products, week).collect()))
+    assert sum(row[1] for row in got) < orders.where("time is not null").select(F.explode("item_ids")).count()
+    assert sorted(name for name in os.listdir(f"{work}/daily") if "=" in name) == ["slot=0", "slot=1"]
