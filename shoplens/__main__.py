@@ -20,9 +20,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import history_jobs, load_jobs, moderation_jobs, report_jobs, sales_jobs
+from shoplens.plans import history_jobs, load_jobs, moderation_jobs, planning_jobs, report_jobs, sales_jobs
 
-JOB_MODULES = (sales_jobs, report_jobs, history_jobs, moderation_jobs, load_jobs)
+JOB_MODULES = (sales_jobs, report_jobs, history_jobs, moderation_jobs, load_jobs, planning_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

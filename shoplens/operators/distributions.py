@@ -112,12 +112,7 @@ def _select_quantiles(v: DataFrame, stats: DataFrame, keys: list[str], probs) ->
         F.col("_max").alias("_hi"),
         F.lit(0).cast("long").alias("_below"),
     )
-    targets = cut_lineage(targets)
-    span = targets.agg(F.max(F.col("_hi").cast("decimal(21,0)") - F.col("_lo") + 1)).first()[0] or 1
-    passes = max(1, math.ceil(math.log(float(span)) / math.log(BUCKETS))) if span > 1 else 0
-    for _ in range(passes):
-        targets = _select_pass(v, targets, keys)
-    picked = targets.groupBy(*keys).agg(
+    picked = _select_ranks(v, targets, keys).groupBy(*keys).agg(
         F.first("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("_r", "_lo"))).alias("_at")
     )
     cols = []
@@ -129,6 +124,26 @@ def _select_quantiles(v: DataFrame, stats: DataFrame, keys: list[str], probs) ->
     return picked.select(*keys, "n", *cols)
 
 
+def _select_ranks(v: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Narrow every target interval to the one value at its rank, left in ``_lo``."""
+    targets = cut_lineage(targets)
+    span = targets.agg(F.max(F.col("_hi").cast("decimal(21,0)") - F.col("_lo") + 1)).first()[0] or 1
+    passes = max(1, math.ceil(math.log(float(span)) / math.log(BUCKETS))) if span > 1 else 0
+    for _ in range(passes):
+        targets = _select_pass(v, targets, keys)
+    return targets
+
+
+def values_at_ranks(values: DataFrame, value: str, ranks: list[int]) -> dict[int, int]:
+    """The values at the 0-based ``ranks`` of the sorted integral column ``value``, nulls left out."""
+    v = values.select(F.lit(0).alias(_GROUP), F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    n, low, high = v.agg(F.count(F.lit(1)), F.min("_v"), F.max("_v")).first()
+    rows = [(0, n, rank, low, high, 0) for rank in sorted(set(ranks))]
+    schema = f"{_GROUP} int, n long, _r long, _lo long, _hi long, _below long"
+    found = _select_ranks(v, values.sparkSession.createDataFrame(rows, schema), [_GROUP])
+    return {row["_r"]: row["_lo"] for row in found.collect()}
+
+
 def _select_pass(v: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
     """Narrow every open target interval to the one bucket holding its rank."""
     width = ((F.col("_hi") - F.col("_lo")) / F.lit(BUCKETS)).cast("long") + F.lit(1)

@@ -174,3 +174,38 @@ def moderation_daily_by_chat(messages: DataFrame, blocklist: DataFrame) -> DataF
         F.count_if(F.col("action") == "command").alias("n_command"),
     )
     return per_day
+
+
+# A listed word as a word of its own: no letter or digit directly before or after it.
+_ALONE = r"(?:\A|[^\p{L}\p{Nd}])%s(?:\z|[^\p{L}\p{Nd}])"
+
+
+def screening_misses(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Listed words in echoed messages, which screening by tokens could not see.
+
+    ``update_id, chat_id, message_id, word, whole``: one row per message and word that occurs
+    anywhere in its text, whatever the case.  ``whole`` tells whether it stands there at least
+    once as a word of its own, rather than only inside longer ones.
+    """
+    entries = blocklist.select(F.trim(F.lower("word")).alias("word"))
+    words = word_list(entries.where(F.col("word") != ""))
+    verdicts = message_moderation(messages, blocklist).where(F.col("action") == "echo")
+    texts = verdicts.select("update_id", "chat_id", "message_id", F.lower("reply").alias("_text"))
+    if not words:
+        return texts.where(F.lit(False)).select(
+            "update_id", "chat_id", "message_id", F.lit("").alias("word"), F.lit(False).alias("whole")
+        )
+    checks = [
+        F.when(
+            F.col("_text").contains(F.lit(word)),
+            F.struct(F.lit(word).alias("word"), F.col("_text").rlike(_ALONE % _quoted(word)).alias("whole")),
+        )
+        for word in words
+    ]
+    found = texts.select("update_id", "chat_id", "message_id", F.explode(F.array_compact(F.array(*checks))).alias("_w"))
+    return found.select("update_id", "chat_id", "message_id", "_w.word", "_w.whole")
+
+
+def _quoted(word: str) -> str:
+    """``word`` as a regular expression that matches it literally."""
+    return "".join(f"\\x{{{ord(c):x}}}" for c in word)

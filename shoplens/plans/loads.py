@@ -65,6 +65,23 @@ def resolve_orders(rows: DataFrame) -> DataFrame:
     return _resolve_versions(rows).where(~F.col("reason").eqNullSafe(SUPERSEDED))
 
 
+def current_orders(rows: DataFrame) -> DataFrame:
+    """The rows that a load of ``rows`` would put in the clean table, without writing it."""
+    per_order = _last_versions(rows.select(*ORDER_COLUMNS).dropDuplicates())
+    current = per_order.where(F.col("_last._n") == 1).select("_last._row.*").select(*ORDER_COLUMNS)
+    return current.dropna(subset=["buyers_id", "time", "item_ids"])
+
+
+def _last_versions(distinct: DataFrame) -> DataFrame:
+    """Per order: its number of ``_versions``, and in ``_last`` the rows of the latest load time."""
+    per_load = distinct.groupBy("order_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ORDER_COLUMNS)).alias("_row")
+    )
+    return per_load.groupBy("order_id").agg(
+        F.max_by(F.struct("_n", "_row"), "loaded_at").alias("_last"), F.sum("_n").alias("_versions")
+    )
+
+
 def _resolve_versions(rows: DataFrame) -> DataFrame:
     """:func:`resolve_orders`, and every replaced row once more with reason ``superseded``.
 
@@ -80,12 +97,7 @@ def _resolve_versions(rows: DataFrame) -> DataFrame:
     the few orders with several versions are fetched back by order id.
     """
     distinct = rows.select(*ORDER_COLUMNS).dropDuplicates()
-    per_load = distinct.groupBy("order_id", "loaded_at").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ORDER_COLUMNS)).alias("_row")
-    )
-    per_order = per_load.groupBy("order_id").agg(
-        F.max_by(F.struct("_n", "_row"), "loaded_at").alias("_last"), F.sum("_n").alias("_versions")
-    )
+    per_order = _last_versions(distinct)
     failed = (
         F.when(F.col("buyers_id").isNull(), "no_buyer")
         .when(F.col("time").isNull(), "no_time")

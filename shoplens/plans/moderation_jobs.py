@@ -173,3 +173,18 @@ per AS (
 SELECT chat_id, message_id, user_id, original_update_id, edit_update_id
 FROM per WHERE originals > 0 AND bad = 0 AND edit_update_id IS NOT NULL
 """
+
+
+def screening_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Echoed messages that hold a listed word the screening can't see."""
+    return M.screening_misses(*_tables(spark, root))
+
+
+SCREENING_MISSES_SQL = rf"""
+WITH verdicts AS ({MESSAGE_MODERATION_SQL}),
+entries AS (SELECT DISTINCT trim(lower(word), ' ') AS word FROM blocklist WHERE trim(lower(word), ' ') <> ''),
+texts AS (SELECT update_id, chat_id, message_id, lower(reply) AS text FROM verdicts WHERE action = 'echo')
+SELECT t.update_id, t.chat_id, t.message_id, e.word,
+       regexp_matches(t.text, '(^|[^\p{{L}}\p{{Nd}}])' || regexp_escape(e.word) || '($|[^\p{{L}}\p{{Nd}}])') AS whole
+FROM texts t JOIN entries e ON contains(t.text, e.word)
+"""

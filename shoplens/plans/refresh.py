@@ -1,4 +1,4 @@
-"""Keep stored latest-period reports current, rebuilding only what changed.
+"""Keep stored reports current, rebuilding only what changed.
 
 A stored period is current when its manifest row records the same unit count and
 latest unit time as the orders hold now.  Finding that out costs one aggregation
@@ -9,16 +9,18 @@ and a rebuild reads that year once for all grains that need it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import periods as P
-from shoplens.operators.periods import Period, period_orders, resolve_anchor, resolve_period
+from shoplens.operators.periods import Period, period_of_label, period_orders, resolve_anchor, resolve_period
 from shoplens.operators.sales import basket_size, has_units
-from shoplens.plans.reports import DEFAULT_ZOOMS, build_report, periods_units
+from shoplens.plans.reports import DEFAULT_ZOOMS, build_report, history_units, periods_units
 from shoplens.plans.store import read_manifest, read_summary, report_settings, write_report
+from shoplens.session import cut_lineage
 from shoplens.sources.tables import ShopTables
 
 STATUS_SCHEMA = T.StructType(
@@ -128,3 +130,50 @@ def _one_of(keys: list[tuple[str, str]]):
     for grain, period in keys:
         cond = cond | ((F.col("grain") == grain) & (F.col("period") == period))
     return cond
+
+
+def refresh_history(
+    spark: SparkSession, shop: ShopTables, root: str, grain: str = "day", k: int = 20_000, zooms=DEFAULT_ZOOMS
+) -> DataFrame:
+    """Rebuild the stored report of every period of ``grain`` that orders have landed for since.
+
+    A period is rebuilt when its unit count, its latest unit time or the report's settings
+    differ from what the manifest records, so an empty store gets every period and a second
+    run over the same orders writes nothing.  Reports of other periods stay untouched.
+
+    Returns ``grain, period, status, units_before, units, revenue_before, revenue`` of the
+    rebuilt periods; status is ``new`` when nothing was stored for the period, else ``restated``.
+    """
+    settings = report_settings(k, zooms)
+    rows = shop.orders.where(F.col("time").isNotNull() & has_units(F.col("item_ids")))
+    now = rows.groupBy(P.period_label("time", grain).alias("period")).agg(
+        F.sum(basket_size(F.col("item_ids"))).cast("long").alias("units"), F.max("time").alias("max_time")
+    )
+    of_grain = F.col("grain") == grain
+    stored = read_manifest(spark, root).where(of_grain).select(
+        "period", F.struct("units", "max_time", "settings").alias("_stored")
+    )
+    revenue = read_summary(spark, root).where(of_grain).select("period", F.col("revenue").alias("revenue_before"))
+    state = F.struct("units", "max_time", F.lit(settings).alias("settings"))
+    # One row per period, kept because the build replaces the manifest rows it was read from.
+    changed = cut_lineage(
+        now.join(stored, "period", "left")
+        .where(~F.col("_stored").eqNullSafe(state))
+        .join(revenue, "period", "left")
+        .select("period", F.col("_stored.units").alias("units_before"), "revenue_before")
+    )
+    first, last = changed.agg(F.min("period"), F.max("period")).first()
+    if first is not None:
+        span = P.in_range(F.col("time"), period_of_label(grain, first).start, period_of_label(grain, last).end)
+        labels = F.broadcast(changed.select(F.col("period").alias("_changed")))
+        orders = shop.orders.where(span).join(labels, P.period_label("time", grain) == F.col("_changed"), "left_semi")
+        report = build_report(history_units(replace(shop, orders=orders), grain), shop.buyers, k, zooms)
+        try:
+            write_report(report, root, settings=settings)
+        finally:
+            report.release()
+    after = read_summary(spark, root).where(of_grain).select("grain", "period", "units", "revenue")
+    status = F.when(F.col("units_before").isNull(), "new").otherwise("restated")
+    return after.join(changed, "period").select(
+        "grain", "period", status.alias("status"), "units_before", "units", "revenue_before", "revenue"
+    )

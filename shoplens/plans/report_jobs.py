@@ -21,7 +21,7 @@ from shoplens.operators.geo import buyer_geo_clusters as grid_clusters
 from shoplens.operators.geo import buyer_map_markers as map_markers
 from shoplens.operators.history import priced_timed_units
 from shoplens.operators.ranking import top_buyers as rank_buyers
-from shoplens.plans.refresh import refresh_latest, stored_latest_summary
+from shoplens.plans.refresh import refresh_history, refresh_latest, stored_latest_summary
 from shoplens.plans.reports import backfill_report, previous_periods_report
 from shoplens.plans.sales_jobs import period_sales, period_units
 from shoplens.plans.sql import UNITS_CTE, label, period_ctes, previous_period_ctes
@@ -318,6 +318,33 @@ FROM items i JOIN money m USING (period) LEFT JOIN mk USING (period)
 """
 
 
+# Reports of past days are first stored from the orders that landed before this time.
+HISTORY_CUTOFF = dt.datetime(2023, 6, 1)
+HISTORY_GRAIN = "day"
+
+
+def report_history_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store every day's report as of :data:`HISTORY_CUTOFF`, then restate the days that gained units."""
+    shop = load_shop(spark, root)
+    store = run_dir(spark, "report_history_refresh")
+    landed = F.col("loaded_at") < F.lit(HISTORY_CUTOFF.isoformat(sep=" ")).cast("timestamp_ntz")
+    earlier = shop.__class__(shop.orders.where(landed), shop.products, shop.buyers)
+    refresh_history(spark, earlier, store, HISTORY_GRAIN, REPORT_K, ZOOMS)
+    return refresh_history(spark, shop, store, HISTORY_GRAIN, REPORT_K, ZOOMS)
+
+
+_EARLIER = f"FILTER (WHERE loaded_at < TIMESTAMP '{HISTORY_CUTOFF.isoformat(sep=' ')}')"
+
+REPORT_HISTORY_REFRESH_SQL = f"""
+WITH u AS (SELECT time, loaded_at, unnest(item_ids) AS item_id FROM phone_orders WHERE time IS NOT NULL),
+per AS (SELECT {label(HISTORY_GRAIN)} AS period, count(*) {_EARLIER} AS before, count(*) AS units,
+               sum(price) {_EARLIER} AS revenue_before, sum(price) AS revenue
+        FROM u LEFT JOIN products p ON p.id = u.item_id GROUP BY 1)
+SELECT '{HISTORY_GRAIN}' AS grain, period, CASE WHEN before = 0 THEN 'new' ELSE 'restated' END AS status,
+       nullif(before, 0) AS units_before, units, revenue_before, revenue
+FROM per WHERE units > before
+"""
+
 
 def previous_period_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Store and return the summaries of the day, month and year before the latest ones."""

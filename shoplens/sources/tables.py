@@ -35,6 +35,14 @@ PRODUCTS_SCHEMA = T.StructType(
     ]
 )
 
+PRODUCT_PRICES_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("price", T.DecimalType(18, 2)),
+        T.StructField("valid_from", T.TimestampNTZType()),
+    ]
+)
+
 BUYERS_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -64,6 +72,7 @@ BLOCKLIST_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 SCHEMAS = {
     "phone_orders": ORDERS_SCHEMA,
     "products": PRODUCTS_SCHEMA,
+    "product_prices": PRODUCT_PRICES_SCHEMA,
     "buyers": BUYERS_SCHEMA,
     "messages": MESSAGES_SCHEMA,
     "blocklist": BLOCKLIST_SCHEMA,

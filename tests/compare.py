@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("phone_orders", "products", "buyers", "messages", "blocklist")
+TABLES = ("phone_orders", "products", "product_prices", "buyers", "messages", "blocklist")
 
 
 def data_root(scale: str) -> str:

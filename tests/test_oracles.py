@@ -2,10 +2,10 @@
 
 import pytest
 
-from shoplens.plans import history_jobs, load_jobs, moderation_jobs, report_jobs, sales_jobs
+from shoplens.plans import history_jobs, load_jobs, moderation_jobs, planning_jobs, report_jobs, sales_jobs
 from tests.compare import assert_same, data_root, duck
 
-MODULES = (sales_jobs, report_jobs, history_jobs, moderation_jobs, load_jobs)
+MODULES = (sales_jobs, report_jobs, history_jobs, moderation_jobs, load_jobs, planning_jobs)
 
 
 def _pairs():
