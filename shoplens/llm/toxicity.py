@@ -10,8 +10,10 @@ repeated over and over counts only a few times.  A logistic
 curve fitted on labelled texts, each scored without its own counts, turns this into a
 probability.
 
-Expressions are counted in 2^21 hashed buckets, so the model that tasks receive has a fixed
-size however large the corpus is.
+Every expression has counts of its own, under a 64-bit hash.  Where no labelled text has
+the characters before the last one, both models agree whatever follows.  So the model that
+tasks receive holds what labelled texts contain and the shared counts next to it; it grows with
+their vocabulary.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ from pyspark.sql import functions as F
 
 # Characters of an expression: four of context and the one that follows.
 ORDER = 5
-BUCKETS = 1 << 21
 DISCOUNT = 0.75
 # A word's further repetitions in a text add nothing to the text's score.
 MOST_REPEATS = 4
@@ -38,7 +39,6 @@ CURVE_ROWS = 2_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = np.array([0x100000001B3**i % 2**64 for i in range(1, ORDER + 1)], np.uint64)
 # Words looked at in one go, which bounds memory for very long texts.
 _SLICE_WORDS = 1 << 17
 
@@ -52,7 +52,7 @@ def word_counts(text: str | None) -> tuple[list[str], np.ndarray]:
 def expressions(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The expressions of all words, and the number of the word that each belongs to.
 
-    Row 0 has the bucket of the expression, row 1 that of its context (all but the last
+    Row 0 has the hash of the expression, row 1 that of its context (all but the last
     character), row 2 that of the shorter expression (all but the first) and row 3 that
     one's context.  Every word gets a mark at its start and end.
     """
@@ -62,49 +62,51 @@ def expressions(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     word = np.repeat(np.arange(len(words)), lengths)
     place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
-    def hashed(first: int, last: int) -> np.ndarray:
-        """Of the characters from ``first`` back to ``last`` places before each, within the word."""
-        total = np.full(len(letters), first * 31 + 7, np.uint64)
-        for back in range(first, last + 1):
-            shifted = np.roll(letters, back) + np.uint64(1)
-            total += np.where(place >= back, shifted * _POWERS[back - first], np.uint64(0))
-        total ^= total >> np.uint64(29)
-        return ((total * _MIX) >> np.uint64(43)).astype(np.int64)
-
-    rows = np.stack([hashed(0, ORDER - 1), hashed(1, ORDER - 1), hashed(0, ORDER - 2), hashed(1, ORDER - 2)])
+    def hashed(first: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of the characters from ``first`` places before each, back to the longest and the next shorter reach."""
+        total = shorter = np.full(len(letters), _MIX)
+        for back in range(first, ORDER):
+            shorter = total
+            mixed = (total ^ np.roll(letters, back)) * _MIX
+            mixed ^= mixed >> np.uint64(32)
+            total = np.where(place >= back, mixed, total)
+        return total.view(np.int64), shorter.view(np.int64)
+
+    (whole, shorter), (context, short_context) = hashed(0), hashed(1)
+    rows = np.stack([whole, context, shorter, short_context])
     follows = place > 0
     return rows[:, follows], word[follows]
 
 
+@dataclass(frozen=True)
+class Counts:
+    """Rows of counts by hash; a hash that isn't there has zeros."""
+
+    keys: np.ndarray  # in order
+    rows: np.ndarray  # one column per key, and a last one of zeros
+
+    @classmethod
+    def summed(cls, hashes: np.ndarray, *weights: np.ndarray) -> Counts:
+        keys, at = np.unique(hashes, return_inverse=True)
+        return cls(keys, np.stack([np.bincount(at, w, len(keys) + 1) for w in weights]).astype(np.float32))
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, hashes)
+        there = np.append(self.keys, 0)[at] == hashes
+        return self.rows[:, np.where(there, at, len(self.keys))]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Counts by bucket; index 0 of the class arrays is ordinary, 1 toxic."""
+    """Counts by hash; of two rows for the classes, the first is ordinary, the second toxic."""
 
-    seen: np.ndarray  # (2, BUCKETS): occurrences of an expression
-    context: np.ndarray  # (2, BUCKETS): occurrences of a context
-    kinds: np.ndarray  # (2, BUCKETS): different expressions with a context
-    places: np.ndarray  # (BUCKETS,): different expressions that end in a shorter one
-    place_context: np.ndarray  # (BUCKETS,): the same, summed over a shorter context
+    seen: Counts  # occurrences of an expression in each class
+    context: Counts  # occurrences of a context in each class, then different expressions with it
+    places: Counts  # different expressions that end in a shorter one
+    place_context: Counts  # the same, summed over a shorter context
     slope: float = 1.0
     offset: float = 0.0
 
-    def __getstate__(self) -> dict:
-        """Only buckets in use are sent to tasks: few of the many."""
-        sent = dict(self.__dict__)
-        for name, counts in self.__dict__.items():
-            if isinstance(counts, np.ndarray):
-                used = np.flatnonzero(counts)
-                sent[name] = (counts.shape, used.astype(np.int32), counts.ravel()[used])
-        return sent
-
-    def __setstate__(self, sent: dict) -> None:
-        for name, value in sent.items():
-            if isinstance(value, tuple):
-                shape, used, counts = value
-                value = np.zeros(shape, np.float32)
-                value.ravel()[used] = counts
-            self.__dict__[name] = value
-
     def word_ratios(self, words: list[str], own_class: int | None = None) -> np.ndarray:
         """log P(word | toxic) - log P(word | ordinary) of each word.
 
@@ -118,18 +120,23 @@ class ToxicityModel:
         return np.concatenate(parts)
 
     def _ratios(self, found: np.ndarray, own_class: int | None) -> np.ndarray:
-        whole, context, shorter, short_context = found
-        shared = (self.places[shorter] + 0.05) / (self.place_context[short_context] + 3.0)
+        contexts = self.context.of(found[1])
+        learned = contexts[:2].any(axis=0)
+        whole, context, shorter, short_context = found[:, learned]
+        contexts, occurrences = contexts[:, learned], self.seen.of(whole)
+        shared = (self.places.of(shorter)[0] + 0.05) / (self.place_context.of(short_context)[0] + 3.0)
         logs = []
         for kind in (0, 1):
-            seen, total, kinds = (x[kind][i] for x, i in ((self.seen, whole), (self.context, context), (self.kinds, context)))
+            seen, total, kinds = occurrences[kind], contexts[kind], contexts[2 + kind]
             if kind == own_class:
                 seen, total, kinds = _without_own(whole, context, seen, total, kinds)
             known = total > 0
             total = np.maximum(total, 1)
             own = np.maximum(seen - DISCOUNT, 0) / total + DISCOUNT * np.clip(kinds, 1, total) / total * shared
             logs.append(np.log(np.where(known, own, shared)))
-        return logs[1] - logs[0]
+        ratios = np.zeros(len(learned))
+        ratios[learned] = logs[1] - logs[0]
+        return ratios
 
     def score(self, ratio: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * ratio + self.offset, -500, 500)))
@@ -168,34 +175,33 @@ def fit_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # The same join at every size: few labels would be broadcast, many can't be.
     grams = texts.join(labels.hint("merge"), "id", "left").select("text", "toxic").mapInArrow(
-        _count_expressions, "whole int, context int, shorter int, short_context int, n0 long, n1 long"
+        _count_expressions, "whole long, context long, shorter long, short_context long, n0 long, n1 long"
     )
     totals = grams.groupBy("whole").agg(
         *[F.min(c).alias(c) for c in ("context", "shorter", "short_context")], F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
     )
-    # At most one row per bucket.
-    table = totals.toArrow()
-    whole, context, shorter, short_context, n0, n1 = (c.to_numpy().astype(np.int64) for c in table.columns)
-
-    def summed(at: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(at, weights, BUCKETS).astype(np.float32)
-
-    counts = [n0, n1]
-    model = ToxicityModel(
-        seen=np.stack([summed(whole, n) for n in counts]),
-        context=np.stack([summed(context, n) for n in counts]),
-        kinds=np.stack([summed(context, n > 0) for n in counts]),
-        places=summed(shorter),
-        place_context=summed(short_context),
-    )
-    slope, offset = _fit_curve(texts, labels, model, curve_rows)
-    return ToxicityModel(model.seen, model.context, model.kinds, model.places, model.place_context, slope, offset)
+    totals = totals.persist()
+    learned = totals.where("n0 + n1 > 0")
+    whole, context, n0, n1 = _columns(learned.select("whole", "context", "n0", "n1"))
+    beside = totals.join(learned.select("short_context").distinct(), "short_context", "left_semi")
+    shorter, short_context, places = _columns(beside.groupBy("shorter", "short_context").count())
+    totals.unpersist()
+    counts = {
+        "seen": Counts.summed(whole, n0, n1),
+        "context": Counts.summed(context, n0, n1, n0 > 0, n1 > 0),
+        "places": Counts.summed(shorter, places),
+        "place_context": Counts.summed(short_context, places),
+    }
+    slope, offset = _fit_curve(texts, labels, ToxicityModel(**counts), curve_rows)
+    return ToxicityModel(**counts, slope=slope, offset=offset)
+
+
+def _columns(rows: DataFrame) -> list[np.ndarray]:
+    return [c.to_numpy().astype(np.int64) for c in rows.toArrow().columns]
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all expressions in a task's texts, once per distinct word of a text."""
-    counts = np.zeros((3, BUCKETS), np.int64)
-    parts = np.zeros((3, BUCKETS), np.int32)
+    """Counts of all expressions in each batch of texts, once per distinct word of a text."""
     for batch in batches:
         words: dict[str, int] = {}
         used: list[np.ndarray] = []
@@ -208,16 +214,13 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             continue
         every, word_class = np.concatenate(used), np.concatenate(classes)
         known = list(words)
-        weights = [np.bincount(every[word_class == kind], minlength=len(known)) for kind in range(3)]
+        weights = [np.bincount(every[word_class == kind], minlength=len(known)) for kind in (0, 1)]
         for at in range(0, len(known), _SLICE_WORDS):
             found, word = expressions(known[at : at + _SLICE_WORDS])
-            parts[:, found[0]] = found[1:]
-            for kind in range(3):
-                counts[kind] += np.bincount(found[0], weights[kind][at + word], BUCKETS).astype(np.int64)
-    whole = np.flatnonzero(counts.any(axis=0))
-    columns = [whole.astype(np.int32), *parts[:, whole], counts[0][whole], counts[1][whole]]
-    names = ["whole", "context", "shorter", "short_context", "n0", "n1"]
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            _, first, place = np.unique(found[0], return_index=True, return_inverse=True)
+            counts = [np.bincount(place, n[at + word], len(first)).astype(np.int64) for n in weights]
+            names = ["whole", "context", "shorter", "short_context", "n0", "n1"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*found[:, first], *counts)], names)
 
 
 def _mean(ratios: np.ndarray, counts: np.ndarray) -> float:
