@@ -5,10 +5,9 @@ An expression that a class has seen rarely or never falls back on counts that bo
 share, gathered from all documents: in how many different places a shorter expression
 occurs.  There the two models agree, so only what one class uses more often moves the score.
 
-A text's score compares the two log-likelihoods, averaged over its words; a word that is
-repeated over and over counts only a few times.  A logistic
-curve fitted on labelled texts, each scored without its own counts, turns this into a
-probability.
+A text's score compares the two log-likelihoods of the whole text, averaged over its words.  A
+logistic curve fitted on labelled texts, each scored without its own counts, turns this into
+a probability.
 
 Every expression has counts of its own, under a 64-bit hash.  Where no labelled text has
 the characters before the last one, both models agree whatever follows.  So the model that
@@ -32,8 +31,6 @@ from pyspark.sql import functions as F
 # Characters of an expression: four of context and the one that follows.
 ORDER = 5
 DISCOUNT = 0.75
-# A word's further repetitions in a text add nothing to the text's score.
-MOST_REPEATS = 4
 # Labelled texts of each class that the logistic curve is fitted on, at most.
 CURVE_ROWS = 2_000
 
@@ -44,9 +41,9 @@ _SLICE_WORDS = 1 << 17
 
 
 def word_counts(text: str | None) -> tuple[list[str], np.ndarray]:
-    """The different lower-cased words of a text, and how often each counts."""
+    """The different lower-cased words of a text, and how often each occurs."""
     counts = Counter(_WORD.findall((text or "").lower()))
-    return list(counts), np.minimum(np.fromiter(counts.values(), np.float64, len(counts)), MOST_REPEATS)
+    return list(counts), np.fromiter(counts.values(), np.float64, len(counts))
 
 
 def expressions(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,19 +104,23 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def word_ratios(self, words: list[str], own_class: int | None = None) -> np.ndarray:
+    def word_ratios(
+        self, words: list[str], own_class: int | None = None, own_counts: np.ndarray | None = None
+    ) -> np.ndarray:
         """log P(word | toxic) - log P(word | ordinary) of each word.
 
-        ``own_class`` leaves out the counts that the words themselves gave to that class.
+        ``own_class`` leaves out what the words themselves, each ``own_counts`` times, gave to
+        the counts of that class.
         """
         parts = [np.empty(0)]
         for at in range(0, len(words), _SLICE_WORDS):
             part = words[at : at + _SLICE_WORDS]
             found, word = expressions(part)
-            parts.append(np.bincount(word, self._ratios(found, own_class), len(part)))
+            own = None if own_class is None else own_counts[at + word]
+            parts.append(np.bincount(word, self._ratios(found, own_class, own), len(part)))
         return np.concatenate(parts)
 
-    def _ratios(self, found: np.ndarray, own_class: int | None) -> np.ndarray:
+    def _ratios(self, found: np.ndarray, own_class: int | None, own_counts: np.ndarray | None) -> np.ndarray:
         contexts = self.context.of(found[1])
         learned = contexts[:2].any(axis=0)
         whole, context, shorter, short_context = found[:, learned]
@@ -129,7 +130,7 @@ class ToxicityModel:
         for kind in (0, 1):
             seen, total, kinds = occurrences[kind], contexts[kind], contexts[2 + kind]
             if kind == own_class:
-                seen, total, kinds = _without_own(whole, context, seen, total, kinds)
+                seen, total, kinds = _without_own(whole, context, own_counts[learned], seen, total, kinds)
             known = total > 0
             total = np.maximum(total, 1)
             own = np.maximum(seen - DISCOUNT, 0) / total + DISCOUNT * np.clip(kinds, 1, total) / total * shared
@@ -142,11 +143,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * ratio + self.offset, -500, 500)))
 
 
-def _without_own(whole, context, seen, total, kinds):
-    """Counts less what these very expressions added to them."""
-    _, at, own = np.unique(whole, return_inverse=True, return_counts=True)
-    _, first = np.unique(whole, return_index=True)
-    _, at_context, own_context = np.unique(context, return_inverse=True, return_counts=True)
+def _without_own(whole, context, times, seen, total, kinds):
+    """Counts less what these very expressions, each so many times, added to them."""
+    _, first, at = np.unique(whole, return_index=True, return_inverse=True)
+    _, at_context = np.unique(context, return_inverse=True)
+    own, own_context = np.bincount(at, times), np.bincount(at_context, times)
     gone = np.bincount(at_context[first], (seen - own[at] <= 0)[first], len(own_context))
     return seen - own[at], total - own_context[at_context], np.maximum(kinds - gone[at_context], 0)
 
@@ -201,20 +202,21 @@ def _columns(rows: DataFrame) -> list[np.ndarray]:
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all expressions in each batch of texts, once per distinct word of a text."""
+    """Counts of all expressions in each batch of texts."""
     for batch in batches:
         words: dict[str, int] = {}
         used: list[np.ndarray] = []
-        classes = []
+        times, classes = [], []
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            own, _ = word_counts(text)
+            own, counts = word_counts(text)
+            times.append(counts)
             used.append(np.fromiter((words.setdefault(w, len(words)) for w in own), np.int64, len(own)))
             classes.append(np.full(len(own), 2 if toxic is None else toxic))
         if not words:
             continue
-        every, word_class = np.concatenate(used), np.concatenate(classes)
+        every, times, word_class = np.concatenate(used), np.concatenate(times), np.concatenate(classes)
         known = list(words)
-        weights = [np.bincount(every[word_class == kind], minlength=len(known)) for kind in (0, 1)]
+        weights = [np.bincount(every[word_class == kind], times[word_class == kind], len(known)) for kind in (0, 1)]
         for at in range(0, len(known), _SLICE_WORDS):
             found, word = expressions(known[at : at + _SLICE_WORDS])
             _, first, place = np.unique(found[0], return_index=True, return_inverse=True)
@@ -238,7 +240,7 @@ def _fit_curve(texts: DataFrame, labels: DataFrame, model: ToxicityModel, rows:
     def ratio(text: pd.Series, toxic: pd.Series) -> pd.Series:
         means = []
         for (words, counts), kind in zip(map(word_counts, text), toxic):
-            means.append(_mean(shared.value.word_ratios(words, kind), counts))
+            means.append(_mean(shared.value.word_ratios(words, kind, counts), counts))
         return pd.Series(means, dtype="float64")
 
     sample = F.broadcast(samples[0].union(samples[1]))
