@@ -14,7 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.exact_duplicates import fold_ascii_case
@@ -85,24 +85,36 @@ def pack_documents(
     document; rows that only share an id are packed each on its own.  A null source conflicts
     with none.  An empty table gives no rows.
     """
+    return _places(docs, capacity, id_col, text_col, source_col).drop("version")
+
+
+def _version(text_col: str) -> Column:
+    """Tells different texts with one id apart."""
+    return F.xxhash64(F.col(text_col), F.length(text_col))
+
+
+def _places(docs: DataFrame, capacity: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The rows of :func:`pack_documents`, each with the ``version`` of its text."""
     length = F.coalesce(F.length(text_col), F.lit(0)).cast("long")
     measured = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         F.xxhash64(fold_ascii_case(F.col(text_col)), length).alias("cluster"),
         length.alias("total"),
-    ).dropDuplicates(["id", "cluster"])
+        _version(text_col).alias("version"),
+    ).dropDuplicates(["id", "version"])
     shards = docs.count() // SHARD_DOCUMENTS + 1
     pieces = measured.select(
         "id",
         "source",
         "cluster",
         "total",
+        "version",
         F.pmod(F.xxhash64("id", "cluster"), F.lit(shards)).alias("shard"),
     )
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["id", "cluster"]).reset_index(drop=True)
+        shard = shard.sort_values(["id", "cluster", "version"]).reset_index(drop=True)
         total = shard["total"]
         # Full pieces first; they need no search.
         full = (total - 1).clip(lower=0) // capacity
@@ -110,19 +122,26 @@ def pack_documents(
         sources = shard["source"].astype(object).where(shard["source"].notna(), None).tolist()
         where, offsets = best_fit(last.tolist(), sources, shard["cluster"].tolist(), capacity)
         packed = pd.DataFrame(
-            {"local": where, "offset": offsets, "id": shard["id"], "start": full * capacity, "length": last}
+            {
+                "local": where,
+                "offset": offsets,
+                "id": shard["id"],
+                "start": full * capacity,
+                "length": last,
+                "version": shard["version"],
+            }
         )
         long = shard.index.repeat(full)
-        own = pd.DataFrame({"id": shard["id"].loc[long].to_numpy(), "row": long})
+        own = shard.loc[long, ["id", "version"]].reset_index(drop=True).assign(row=long)
         own["start"] = own.groupby("row").cumcount() * capacity
         own["local"] = len(set(where)) + own.index
         own = own.assign(offset=0, length=capacity).drop(columns="row")
         out = pd.concat([packed, own], ignore_index=True)
         out["sequence"] = (int(shard["shard"].iloc[0]) << 32) + out["local"]
-        return out[["sequence", "offset", "id", "start", "length"]]
+        return out[["sequence", "offset", "id", "start", "length", "version"]]
 
     id_type = measured.schema["id"].dataType.simpleString()
-    schema = f"sequence long, offset long, id {id_type}, start long, length long"
+    schema = f"sequence long, offset long, id {id_type}, start long, length long, version long"
     return pieces.groupBy("shard").applyInPandas(pack, schema).withColumnRenamed("id", id_col)
 
 
@@ -135,9 +154,12 @@ def packed_texts(
 ) -> DataFrame:
     """The rows of :func:`pack_documents`, each with its piece of ``text``.
 
-    Ids must be unique here: they join the pieces to their texts.
+    Null ids, repeated rows and different texts with one id are treated as there.
     """
-    places = pack_documents(docs, capacity, id_col, text_col, source_col)
-    texts = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("whole"))
+    # As fields of one key, null ids are equal to each other.
+    places = _places(docs, capacity, id_col, text_col, source_col)
+    places = places.withColumn("key", F.struct(F.col(id_col).alias("id"), "version"))
+    key = F.struct(F.col(id_col).alias("id"), _version(text_col).alias("version"))
+    texts = docs.select(key.alias("key"), F.coalesce(text_col, F.lit("")).alias("whole")).dropDuplicates(["key"])
     piece = F.substring("whole", F.col("start").cast("int") + 1, F.col("length").cast("int"))
-    return places.join(texts, id_col).select("sequence", "offset", id_col, "start", "length", piece.alias("text"))
+    return places.join(texts, "key").select("sequence", "offset", id_col, "start", "length", piece.alias("text"))

@@ -105,3 +105,14 @@ def test_pieces_carry_their_text(spark):
     docs = spark.createDataFrame([(1, "äb" * 10, "s", "x"), (2, None, "s", "x")], "doc_id long, text string, source string, start string")
     out = packing.packed_texts(docs, capacity=15).orderBy("doc_id", "start").collect()
     assert [r["text"] for r in out] == [("äb" * 10)[:15], ("äb" * 10)[15:], ""]
+
+
+def test_null_and_shared_ids_keep_their_own_texts(spark):
+    texts = [(None, "no id"), (None, "nor here"), (7, "a longer text"), (7, "short"), (7, "SHORT"), (7, "short"), (8, None)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
+    out = packing.packed_texts(docs, capacity=10).collect()
+    found = sorted((str(r["doc_id"]), r["start"], r["text"]) for r in out)
+    assert found == sorted(
+        [("None", 0, "no id"), ("None", 0, "nor here"), ("7", 0, "a longer t"), ("7", 10, "ext")]
+        + [("7", 0, "short"), ("7", 0, "SHORT"), ("8", 0, "")]
+    )
