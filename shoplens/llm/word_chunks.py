@@ -24,8 +24,8 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 def chunks_of(text: str) -> list[str]:
     """The chunks of a text, in order; joined by one space they give the text."""
-    if len(text.split()) == text.count(" ") + text.count("\n") + 1:
-        return text.split(" ")  # no two white-space characters in a row
+    if " ".join(text.split()) == text.replace("\n", " "):
+        return text.split(" ")  # only single spaces and line ends between words
     return _LONE_SPACE.split(text)
 
 

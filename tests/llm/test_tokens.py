@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplens.llm import byte_bpe, huffman, token_files
+from shoplens.llm import byte_bpe, huffman, token_files, word_chunks
 from shoplens.session import run_dir
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -83,3 +83,9 @@ def test_codes_are_complete_short_and_reversible(kinds):
     # A reader can start at any checkpoint.
     some = huffman.decode(bits, checkpoints[20:21], 64, *code.table())
     assert zlib.crc32(some.tobytes()) == zlib.crc32(ids[20 * 64 : 21 * 64].astype(np.int32).tobytes())
+
+
+def test_texts_are_only_cut_at_spaces_between_visible_characters():
+    assert word_chunks.chunks_of("x\ty\tz \u00a0 \u00a0 b") == ["x\ty\tz \u00a0 \u00a0 b"]
+    assert word_chunks.chunks_of("a b\nc  d e") == ["a", "b\nc  d", "e"]
+    assert word_chunks.chunks_of("a b\nc") == ["a", "b\nc"]
