@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.page_samples import PAGES
 
-# Quantifiers never give back what they matched and tags end before the next "<", so broken
-# markup takes time in proportion to its length.
+# Quantifiers never give back what they matched, and a tag without its ">" is matched up to the
+# next "<" outside quoted values, so broken markup takes time in proportion to its length.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|textarea|select|iframe|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<attributes>(?:[^<>\"']++|\"[^\"]{0,4096}+\"|'[^']{0,4096}+'|[\"'])*+)>"
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)"
+    r"(?P<attributes>(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s<>]*+))*+)(?:>|(?=<)|\Z)"
     r"|<[!?/][^<>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
+_PLAIN_TAG = re.compile(r"</?[a-zA-Z][^<>]*+>")
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _LABEL = re.compile(r"\bdata-main\b")
 
@@ -84,6 +86,14 @@ def text_blocks(page: str | None) -> list[Block]:
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             parts.append((page[at : token.start()], links > 0))
+        if token["tag"] and not token[0].endswith(">"):
+            if token.end() == len(page):
+                at = token.start()
+                break
+            # No tag after all: its text stays, without the tags that seemed to be quoted.
+            parts.append((_PLAIN_TAG.sub(" ", token[0]), links > 0))
+            at = token.end()
+            continue
         at = token.end()
         name = (token["tag"] or "").lower()
         if not name:
@@ -103,7 +113,7 @@ def text_blocks(page: str | None) -> list[Block]:
                     break
         elif name not in _EMPTY:
             _enclose(around, name, token["attributes"])
-    rest = page[at:]
+    rest = _PLAIN_TAG.sub(" ", page[at:])
     cut = rest.rfind("<")
     if cut >= 0 and re.match(r"[a-zA-Z/!]", rest[cut + 1 :]):
         rest = rest[:cut]  # a tag that the end of the page cuts off
