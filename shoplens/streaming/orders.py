@@ -106,17 +106,16 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_version(df: DataFrame, path: str, batch_id: int, small: bool = True) -> None:
     """Store what holds after micro-batch ``batch_id``, in place of the version before the last.
 
     Two versions are kept.  A batch that is replayed rewrites its own and finds the one
-    before it untouched.
+    before it untouched.  A ``small`` table is written as one file, others by many tasks.
     """
     versioned = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)})
-    # Small tables: one file a version.
-    versioned.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "slot"
-    ).parquet(path)
+    if small:
+        versioned = versioned.coalesce(1)
+    versioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path)
 
 
 def _read_version(spark: SparkSession, path: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame | None:
@@ -184,7 +183,7 @@ def start_latest_day_stream(
         if prev is not None and prev_day == day:
             parts.append(prev.select(*AGGREGATE_COLUMNS))
         merged = merge_aggregates(*parts).withColumn("_set", F.col("_set").cast("int"))
-        _write_version(merged.select(*STATE_SCHEMA.names), state_path, batch_id)
+        _write_version(merged.select(*STATE_SCHEMA.names), state_path, batch_id, small=False)
         report = report_from_aggregates(_read_version(spark, state_path, STATE_SCHEMA, batch_id), buyers, k, zooms)
         try:
             _write_version(report["summary"], summary_path, batch_id)

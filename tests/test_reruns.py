@@ -229,3 +229,12 @@ def test_daily_totals_do_not_depend_on_the_order_of_arrival(spark):
     assert got == sorted(map(tuple, daily_totals(orders, products, week).collect()))
     assert sum(row[1] for row in got) < orders.where("time is not null").select(F.explode("item_ids")).count()
     assert sorted(name for name in os.listdir(f"{work}/daily") if "=" in name) == ["slot=0", "slot=1"]
+
+
+def test_large_stream_state_is_written_by_many_tasks(spark):
+    from shoplens.streaming import orders
+
+    path = run_dir(spark, "test-state")
+    orders._write_version(spark.range(0, 1000, 1, 4), path, 0, small=False)
+    assert len(spark.read.parquet(path).inputFiles()) == 4
+    assert orders._read_version(spark, path, spark.range(1).schema, 0).count() == 1000
