@@ -8,6 +8,7 @@ compare between runs; the operators themselves return the full output.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 
 import numpy as np
@@ -20,6 +21,8 @@ from shoplens.llm import (
     byte_bpe,
     chat_windows,
     exact_duplicates,
+    merkle_manifest,
+    minhash_duplicates,
     near_duplicates,
     packing,
     page_text,
@@ -40,6 +43,11 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read_table(spark, root, "documents"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share four fifths of their two-word shingles, and which of each component stays."""
+    return minhash_duplicates.find_similar_documents(read_table(spark, root, "documents"), shingle_words=2)
+
+
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Which document of each group of equal texts stays: the one with the largest id."""
     return exact_duplicates.find_exact_duplicates(read_table(spark, root, "documents"), keep="largest")
@@ -143,3 +151,27 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     whole = vectors.select("vec_id", top_k_search.quantize(F.col("embedding")).alias("vector"))
     found = top_k_search.top_k_inner_products(whole, F.col("vec_id") % 20 == 0)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether they show a changed text.
+
+    In one document of five the capital letters A-Z are turned into small ones after the manifest
+    is built.  ``verified`` tells whether the document, as it is then, still leads to the root.
+    """
+    docs = read_table(spark, root, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle_manifest.row_digest(*others, F.col("text"))
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    current = F.when(changed, merkle_manifest.row_digest(*others, lowered)).otherwise(leaf)
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), current.alias("current"))
+    manifest = merkle_manifest.merkle_manifest(leaves, "leaf", "source", "doc_id")
+    return manifest.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle_manifest.folded_root(F.col("row.current"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
