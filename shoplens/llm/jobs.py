@@ -26,6 +26,7 @@ from shoplens.llm import (
     near_duplicates,
     packing,
     page_text,
+    phrase_mining,
     secret_scan,
     token_files,
     top_k_search,
@@ -175,3 +176,9 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
         merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
         merkle_manifest.folded_root(F.col("row.current"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    found = phrase_mining.find_collocations(read_table(spark, root, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("int"))
