@@ -1,7 +1,8 @@
 """Ranking: top-k by a sort key, for a whole table or per group.
 
 * A bounded ``k`` is a sort with a limit, which Spark runs as a per-partition top-k
-  (``TakeOrderedAndProject``) that moves at most ``k`` rows per partition.
+  (``TakeOrderedAndProject``) that moves at most ``k`` rows per partition.  Where ``k`` rows from
+  every partition are too many for one task, it ranks twice like a per-group top-k.
 * An unbounded ranking of a whole table range-partitions the rows, numbers them
   inside each partition, and adds the row counts of the partitions before it, so
   no single task ever sees the whole table.
@@ -25,6 +26,9 @@ def rank_rows(df: DataFrame, order: list[Column], k: int | None = None, rank_col
     ``order`` must be a total order (end it with a unique key) so ranks are stable.
     """
     if k is not None and k <= BROADCAST_ROW_LIMIT:
+        # One task sorts k rows from each partition; where these are too many, rank in two steps.
+        if k * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > BROADCAST_ROW_LIMIT:
+            return top_k_per_group(df, [], order, k, rank_col)
         top = df.orderBy(*order).limit(k)
         # At most k rows reach this single-partition window.
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))

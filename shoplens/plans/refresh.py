@@ -1,9 +1,10 @@
 """Keep stored reports current, rebuilding only what changed.
 
 A stored period is current when its manifest row records the same unit count and
-latest unit time as the orders hold now.  Finding that out costs one aggregation
-over the latest year's order rows (basket sizes and times, no explode or join),
-and a rebuild reads that year once for all grains that need it.
+latest unit time as the orders hold now, and was built from the same catalogue prices and
+buyer points.  Finding that out costs one aggregation over the latest year's order rows
+(basket sizes and times, no explode or join) and a checksum of the two small tables; a
+rebuild reads that year once for all grains that need it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,22 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
+def build_settings(shop: ShopTables, k: int, zooms) -> str:
+    """What a report depends on besides the orders: its parameters, the prices and the buyers.
+
+    The checksums add up one hash per row, so they don't depend on the order of rows, and
+    repeated rows count.
+    """
+
+    def checksum(df: DataFrame, *columns: str):
+        return df.agg(F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("sum"))
+
+    prices = checksum(shop.products, "id", "price")
+    buyers = checksum(shop.buyers, "id", "geo_lat", "geo_lon", "place", "region")
+    both = [row["sum"] for row in prices.select(F.lit(0).alias("at"), "sum").union(buyers.select(F.lit(1), "sum")).orderBy("at").collect()]
+    return f"{report_settings(k, zooms)} prices={both[0]} buyers={both[1]}"
+
+
 def current_state(shop: ShopTables, periods: list[Period]) -> dict[str, tuple[int, dt.datetime]]:
     """``grain -> (units, max_time)`` of each period, from one scan of the widest one."""
     widest = max(periods, key=lambda p: p.end - p.start)
@@ -63,8 +80,9 @@ def refresh_latest(
 
     Returns ``grain, period, units, max_time, status`` per grain, where status tells
     what the store held before this run: ``missing`` (no report of that period),
-    ``stale`` (same period, other units, latest time, ``k`` or ``zooms``) or ``fresh``.  ``force``
-    rebuilds fresh grains too (for edits the state cannot see, such as new prices).
+    ``stale`` (same period, but other units, latest time, prices, buyer points, ``k`` or
+    ``zooms``) or ``fresh``.  ``force`` rebuilds fresh grains too (for edits of orders that
+    change neither the units nor the latest time).
     """
     anchor = resolve_anchor(shop.orders, as_of)
     if anchor is None:
@@ -74,14 +92,14 @@ def refresh_latest(
         (r["grain"], r["period"]): (r["units"], r["max_time"], r["settings"])
         for r in read_manifest(spark, root).where(_one_of([(p.grain, p.label) for p in periods])).collect()
     }
+    settings = build_settings(shop, k, zooms)
     if not stored:
         # Nothing of these periods is stored: all are missing, and the state the
         # manifest records comes out of the build itself, so the orders are read once.
-        state = _build_and_store(shop, root, periods, k, zooms)
+        state = _build_and_store(shop, root, periods, k, zooms, settings)
         rows = [(p.grain, p.label, *state[p.grain], "missing") for p in periods]
         return spark.createDataFrame(rows, STATUS_SCHEMA)
     state = current_state(shop, periods)
-    settings = report_settings(k, zooms)
     rows, rebuild = [], []
     for p in periods:
         now = state[p.grain]
@@ -91,18 +109,18 @@ def refresh_latest(
         if status != "fresh" or force:
             rebuild.append(p)
     if rebuild:
-        _build_and_store(shop, root, rebuild, k, zooms)
+        _build_and_store(shop, root, rebuild, k, zooms, settings)
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def _build_and_store(shop: ShopTables, root: str, periods: list[Period], k: int, zooms):
+def _build_and_store(shop: ShopTables, root: str, periods: list[Period], k: int, zooms, settings: str):
     """Build and store the reports of ``periods``; returns ``grain -> (units, max_time)``.
 
     Only orders from the first to the last moment of these periods are read.
     """
     report = build_report(periods_units(shop, periods), shop.buyers, k, zooms)
     try:
-        write_report(report, root, settings=report_settings(k, zooms))
+        write_report(report, root, settings=settings)
         state = {r["grain"]: (r["units"], r["max_time"]) for r in report["period_state"].collect()}
     finally:
         report.release()
@@ -137,14 +155,14 @@ def refresh_history(
 ) -> DataFrame:
     """Rebuild the stored report of every period of ``grain`` that orders have landed for since.
 
-    A period is rebuilt when its unit count, its latest unit time or the report's settings
-    differ from what the manifest records, so an empty store gets every period and a second
+    A period is rebuilt when its unit count, its latest unit time, the prices, the buyer points
+    or the report's parameters differ from what the manifest records, so an empty store gets every period and a second
     run over the same orders writes nothing.  Reports of other periods stay untouched.
 
     Returns ``grain, period, status, units_before, units, revenue_before, revenue`` of the
     rebuilt periods; status is ``new`` when nothing was stored for the period, else ``restated``.
     """
-    settings = report_settings(k, zooms)
+    settings = build_settings(shop, k, zooms)
     rows = shop.orders.where(F.col("time").isNotNull() & has_units(F.col("item_ids")))
     now = rows.groupBy(P.period_label("time", grain).alias("period")).agg(
         F.sum(basket_size(F.col("item_ids"))).cast("long").alias("units"), F.max("time").alias("max_time")

@@ -184,11 +184,8 @@ SELECT * FROM ranked WHERE rank <= {TOP_K}
 
 def top_buyers_with_location(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` top buyers of the latest year and where they are."""
-    shop = load_shop(spark, root)
-    period = resolve_period(shop.orders, "year")
-    sales = attach_price(explode_items(period_orders(shop.orders, period)), shop.products)
-    top = rank_buyers(A.revenue_per_buyer(sales), k)
-    located = A.buyer_revenue_with_location(top.select("buyers_id", "revenue"), shop.buyers)
+    top = rank_buyers(A.revenue_per_buyer(period_sales(spark, root, "year")), k)
+    located = A.buyer_revenue_with_location(top.select("buyers_id", "revenue"), read_table(spark, root, "buyers"))
     return top.select("rank", "buyers_id").join(located, "buyers_id").orderBy("rank")
 
 

@@ -10,7 +10,8 @@ the partitions of the periods it covers.  Every row carries the ``build_id`` of
 build that wrote it, and the manifest row of a period -- written after all its
 datasets -- names the build that completed.  Readers keep only rows of that build,
 so a build that stopped half-way, or a period whose new dataset is empty, can never
-mix old and new rows.  Nothing is ever deleted.
+mix old and new rows.  Replaced builds stay on disk, but readers open only the folders of builds
+that the manifest names.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ ROW_KEYS = {
 
 
 def report_settings(k: int, zooms) -> str:
-    """What a report depends on besides the orders, as recorded in the manifest."""
+    """The parameters of a report, as recorded in the manifest."""
     return f"k={k} zooms={','.join(map(str, zooms))}"
 
 
@@ -89,6 +90,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the build folders in a dataset."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    return sorted(name for name in (f.getPath().getName() for f in found) if name.startswith("build_id="))
+
+
 def write_report(report: Report, root: str, state: DataFrame | None = None, settings: str = "") -> str:
     """Store every dataset of ``report``, then its manifest rows; returns the build id.
 
@@ -134,7 +142,12 @@ def read_dataset(spark: SparkSession, root: str, name: str, schema: T.StructType
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(_with_stamp(schema))
-    rows = reader.parquet(path)
+    # At most one build per stored period.
+    named = {f"build_id={r['_bid']}" for r in manifest.select("_bid").distinct().collect()}
+    folders = _folders(spark, path)
+    current = [folder for folder in folders if folder in named]
+    # Without rows of any current build, one folder still gives the columns; its rows don't match.
+    rows = reader.parquet(*([f"{path}/{folder}" for folder in current or folders[:1]] or [path]))
     # Partition values are labels; an inferred year or date turns back into its text.
     rows = rows.withColumn("grain", F.col("grain").cast("string")).withColumn("period", F.col("period").cast("string"))
     current = rows.join(F.broadcast(manifest), KEYS).where(F.col("build_id") == F.col("_bid"))

@@ -324,3 +324,26 @@ def test_long_word_lists_match_like_short_ones(spark):
     short = sorted(tuple(r) for r in M.message_moderation(messages, blocklist).collect())
     assert sorted(tuple(r) for r in M.message_moderation(messages, longer).collect()) == short
     assert any(r[3] for r in short)
+
+
+def test_top_k_in_two_steps_equals_one(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import ranking
+
+    rows = spark.range(5_000).repartition(16).select((F.col("id") % 97).alias("x"), "id")
+    order = [F.desc("x"), F.asc("id")]
+    expected = ranking.rank_rows(rows, order, 300).collect()
+    monkeypatch.setattr(ranking, "BROADCAST_ROW_LIMIT", 1_000)
+    assert sorted(ranking.rank_rows(rows, order, 300).collect()) == sorted(expected)
+
+
+def test_top_buyers_without_any_order(spark):
+    from shoplens.plans.sales_jobs import top_buyers_with_location
+    from shoplens.session import run_dir
+    from shoplens.sources.tables import SCHEMAS
+
+    root = run_dir(spark, "test-empty-shop")
+    for name in ("phone_orders", "products", "buyers"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    assert top_buyers_with_location(spark, root).collect() == []

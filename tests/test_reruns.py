@@ -238,3 +238,47 @@ def test_large_stream_state_is_written_by_many_tasks(spark):
     orders._write_version(spark.range(0, 1000, 1, 4), path, 0, small=False)
     assert len(spark.read.parquet(path).inputFiles()) == 4
     assert orders._read_version(spark, path, spark.range(1).schema, 0).count() == 1000
+
+
+def _small_shop(spark, price=10, lat=50.0):
+    """One order of two units by one buyer, made up for the test."""
+    from decimal import Decimal
+
+    from shoplens.sources.tables import BUYERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, ShopTables
+
+    day = dt.datetime(2023, 5, 1, 12)
+    return ShopTables(
+        orders=spark.createDataFrame([(1, 7, [1, 1], day, day, "api")], ORDERS_SCHEMA),
+        products=spark.createDataFrame([(1, "b", "m", 64, "red", Decimal(price), day)], PRODUCTS_SCHEMA),
+        buyers=spark.createDataFrame([(7, lat, 30.0, "p", "r", "c", day)], BUYERS_SCHEMA),
+    )
+
+
+def test_stored_reports_follow_prices_and_buyer_points(spark):
+    from shoplens.plans.refresh import refresh_history, stored_latest_summary
+    from shoplens.plans.store import read_manifest
+
+    root = run_dir(spark, "test-new-prices")
+
+    def latest(shop):
+        (row,) = stored_latest_summary(spark, shop, root, ["day"]).collect()
+        return row["revenue"], row["n_markers"], read_manifest(spark, root).first()["build_id"]
+
+    first = latest(_small_shop(spark))
+    assert first[:2] == (20, 1)
+    assert latest(_small_shop(spark)) == first  # unchanged tables keep their build
+    assert latest(_small_shop(spark, price=20))[:2] == (40, 1)
+    assert latest(_small_shop(spark, price=20, lat=None))[:2] == (40, 0)
+    (restated,) = refresh_history(spark, _small_shop(spark, price=30), root).collect()
+    assert (restated["status"], restated["revenue_before"], restated["revenue"]) == ("restated", 40, 60)
+
+
+def test_readers_open_only_folders_of_current_builds(spark):
+    from shoplens.plans.refresh import refresh_latest
+    from shoplens.plans.store import read_dataset
+
+    root = run_dir(spark, "test-builds")
+    for price in (10, 20, 30):
+        refresh_latest(spark, _small_shop(spark, price), root, ["day"])
+    files = read_dataset(spark, root, "buyer_revenue").inputFiles()
+    assert len({f.split("build_id=")[1].split("/")[0] for f in files if "build_id=" in f}) == 1
