@@ -17,10 +17,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.word_chunks import ChunkCache, Encoded, take
+from shoplens.llm.word_chunks import ChunkCache, Encoded, few_rows, take
 
 # Where a text is split before merging: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -214,6 +214,25 @@ def encode_chunks(chunks: list[str], vocabulary: Vocabulary, pattern: regex.Patt
     return ids, np.diff(sums)
 
 
+def _id_lists(texts: pa.Array, cache: ChunkCache) -> pa.Array:
+    lists = [pa.array([], pa.list_(pa.int32()))]
+    for ids, lengths in cache.encode_texts(texts.to_pylist()):
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
+    return pa.concat_arrays(lists)
+
+
+def _joined_bytes(lists: pa.Array, tokens: list[bytes]) -> pa.Array:
+    offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+    joined = [b"".join(map(tokens.__getitem__, flat[start:end].tolist())) for start, end in zip(offsets, offsets[1:])]
+    return pa.array(joined, pa.binary())
+
+
+def _new_cache(vocabulary: Vocabulary) -> ChunkCache:
+    pattern = regex.compile(SPLIT_PATTERN)
+    return ChunkCache(lambda chunks: encode_chunks(chunks, vocabulary, pattern))
+
+
 def text_to_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a text as ``array<int>``; null and empty texts have none.
 
@@ -225,13 +244,8 @@ def text_to_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Co
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         if not caches:
-            pattern = regex.compile(SPLIT_PATTERN)
-            caches.append(ChunkCache(lambda chunks: encode_chunks(chunks, shared.value, pattern)))
-        lists = [pa.array([], pa.list_(pa.int32()))]
-        for ids, lengths in caches[0].encode_texts(texts.to_pylist()):
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(lists)
+            caches.append(_new_cache(shared.value))
+        return _id_lists(texts, caches[0])
 
     return encode(text)
 
@@ -242,11 +256,28 @@ def ids_to_bytes(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Co
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = shared.value.tokens
-        offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-        joined = [
-            b"".join(map(tokens.__getitem__, flat[start:end].tolist())) for start, end in zip(offsets, offsets[1:])
-        ]
-        return pa.array(joined, pa.binary())
+        return _joined_bytes(lists, shared.value.tokens)
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The id column, a text's token ids as ``ids``, and the bytes ``decoded`` from them.
+
+    The same as :func:`text_to_ids` and :func:`ids_to_bytes` in one pass, with one set of Python workers
+    and a few rows at a time, which takes far less memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = _new_cache(shared.value)
+        for part in few_rows(batches):
+            ids = _id_lists(part.column("text"), cache)
+            decoded = _joined_bytes(ids, shared.value.tokens)
+            yield pa.RecordBatch.from_arrays([part.column("id"), ids, decoded], [id_col, "ids", "decoded"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(convert, f"`{id_col}` {id_type}, ids array<int>, decoded binary")

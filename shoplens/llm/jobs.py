@@ -58,13 +58,12 @@ def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | Non
     """Token count of every document, with digests of its token ids and of the decoded text."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = byte_bpe.read_vocabulary(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    docs = read_table(spark, root, "documents")
-    ids = docs.select("doc_id", byte_bpe.text_to_ids(spark, F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
+    converted = byte_bpe.encode_and_decode(read_table(spark, root, "documents"), vocabulary)
+    return converted.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.ids_to_bytes(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

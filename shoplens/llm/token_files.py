@@ -20,12 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm import huffman
-from shoplens.llm.word_chunks import ChunkCache, Encoded, take
+from shoplens.llm.word_chunks import ChunkCache, Encoded, few_rows, take
 from shoplens.session import remove_run_dir, run_dir
 
 # A block is closed after the document that brings it to so many token ids.
@@ -35,26 +35,25 @@ _JOINED = 10_000
 _ONE_WORD = re.compile(r" ?\S+")
 
 
-def tokenizer_ids(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
-    """The ids that a byte-level tokenizer gives a text, packed as 16-bit integers.
+def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``ids``, what a byte-level tokenizer gives each text, packed as 16-bit integers.
 
     Special tokens are neither added nor recognised; null and empty texts have no ids.
     ``tokenizer_json`` is the content of a tokenizer file with up to 65,536 ids.
     """
-    shared = spark.sparkContext.broadcast(tokenizer_json)
-    caches: list[ChunkCache] = []
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        if not caches:
-            caches.append(ChunkCache(_chunk_encoder(shared.value)))
-        out = []
-        for ids, lengths in caches[0].encode_texts(texts.to_pylist()):
-            packed, ends = ids.astype("<u2").tobytes(), 2 * np.cumsum(lengths)
-            out += [packed[end - 2 * n : end] for end, n in zip(ends, lengths)]
-        return pa.array(out, pa.binary())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = ChunkCache(_chunk_encoder(shared.value))
+        for part in few_rows(batches):
+            out = []
+            for ids, lengths in cache.encode_texts(part.column("text").to_pylist()):
+                packed, ends = ids.astype("<u2").tobytes(), 2 * np.cumsum(lengths)
+                out += [packed[end - 2 * n : end] for end, n in zip(ends, lengths)]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(out, pa.binary())], ["id", "ids"])
 
-    return encode(text)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(encode, f"id {texts.schema['id'].dataType.simpleString()}, ids binary")
 
 
 def _chunk_encoder(tokenizer_json: str):
@@ -99,7 +98,7 @@ def write_token_files(
     that one id.  Rows that repeat an id are stored one after another.  A null id comes first.
     """
     spark = docs.sparkSession
-    packed = docs.select(F.col(id_col).alias("id"), tokenizer_ids(spark, F.col(text_col), tokenizer_json).alias("ids"))
+    packed = tokenize(docs, tokenizer_json, id_col, text_col)
     # Tokenized once: the codes need all counts before the first block can be written.
     scratch = run_dir(spark, "token-ids")
     packed.write.option("compression", "zstd").parquet(scratch)

@@ -11,12 +11,16 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 _LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
-# Chunks remembered by one Python worker before it starts afresh, and characters encoded in one
-# go; both bound its memory.
-REMEMBERED = 500_000
-SLICE_CHARS = 1 << 22
+# Bytes of chunks remembered by one Python worker before it starts afresh, characters encoded in
+# one go, and rows handled at a time; all bound its memory.
+REMEMBERED_BYTES = 48 << 20
+SLICE_CHARS = 1 << 21
+FEW_ROWS = 1000
+# What a remembered chunk takes besides its characters: the string, its number and its place.
+_CHUNK_BYTES = 180
 
 # Token ids of many strings: all ids in order, and how many belong to each string.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -42,6 +46,13 @@ def _gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Encoded
     return ids[source], lengths
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, FEW_ROWS):
+            yield batch.slice(at, FEW_ROWS)
+
+
 class ChunkCache:
     """Token ids of whole texts, from an encoder of distinct chunks.
 
@@ -54,6 +65,7 @@ class ChunkCache:
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
+        self.bytes = 0
         self.ids = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
@@ -67,7 +79,7 @@ class ChunkCache:
                 first, chars = end, 0
 
     def _encode_slice(self, texts: Sequence[str | None]) -> Encoded:
-        if len(self.place) > REMEMBERED:
+        if self.bytes > REMEMBERED_BYTES:
             self._forget()
         place, new = self.place, []
         order, n_chunks = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
@@ -78,6 +90,7 @@ class ChunkCache:
                 n_chunks[row] = len(order[-1])
         if new:
             ids, lengths = self.encode(new)
+            self.bytes += sum(map(len, new)) + _CHUNK_BYTES * len(new)
             self.ids = np.concatenate([self.ids, ids.astype(np.int32, copy=False)])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         which = np.concatenate(order)
