@@ -11,8 +11,8 @@ a probability.
 
 Every expression has counts of its own, under a 64-bit hash.  Where no labelled text has
 the characters before the last one, both models agree whatever follows.  So the model that
-tasks receive holds what labelled texts contain and the shared counts next to it; it grows with
-their vocabulary.
+tasks receive holds what labelled texts contain and the shared counts next to it.  Their number is
+bounded, and so is the model; the shared counts in it still come from all documents.
 """
 
 from __future__ import annotations
@@ -28,10 +28,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import cut_lineage
+
 # Characters of an expression: four of context and the one that follows.
 ORDER = 5
 DISCOUNT = 0.75
-# Labelled texts of each class that the logistic curve is fitted on, at most.
+# Labelled texts of each class that class counts are learned from, and that the logistic curve is
+# fitted on, at most.
+LABEL_ROWS = 20_000
 CURVE_ROWS = 2_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -157,14 +161,15 @@ def fit_toxicity(
     labels: DataFrame,
     learn: Column | None = None,
     curve_rows: int = CURVE_ROWS,
+    label_rows: int = LABEL_ROWS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit the model on ``docs`` and on ``labels`` (the id column and ``toxic``, 0 or 1).
 
-    ``learn`` chooses the rows of ``labels`` to learn from; the others are never read.  All
-    chosen labels give class counts, and all documents give shared counts.  Only the
-    logistic curve uses a bounded sample, ``curve_rows`` of each class.  Null labels are
+    ``learn`` chooses the rows of ``labels`` to learn from; the others are never read.  Of these,
+    ``label_rows`` of each class, chosen by a hash of their id, give class counts, and ``curve_rows``
+    the logistic curve.  All documents give shared counts.  Null labels are
     ignored, and an id labelled both ways counts as toxic.  Without labelled texts of
     both classes every text scores 0.
     """
@@ -174,8 +179,10 @@ def fit_toxicity(
         labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # The same join at every size: few labels would be broadcast, many can't be.
-    grams = texts.join(labels.hint("merge"), "id", "left").select("text", "toxic").mapInArrow(
+    toxic, total = labels.agg(F.sum("toxic"), F.count(F.lit(1))).first()
+    labels = cut_lineage(_of_each_class(labels, label_rows))
+    # At most label_rows of each class, so no text has to be shuffled to meet its label.
+    grams = texts.join(F.broadcast(labels), "id", "left").select("text", "toxic").mapInArrow(
         _count_expressions, "whole long, context long, shorter long, short_context long, n0 long, n1 long"
     )
     totals = grams.groupBy("whole").agg(
@@ -193,7 +200,8 @@ def fit_toxicity(
         "places": Counts.summed(shorter, places),
         "place_context": Counts.summed(short_context, places),
     }
-    slope, offset = _fit_curve(texts, labels, ToxicityModel(**counts), curve_rows)
+    sample = _of_each_class(labels, curve_rows)
+    slope, offset = _fit_curve(texts, sample, ToxicityModel(**counts), toxic, total)
     return ToxicityModel(**counts, slope=slope, offset=offset)
 
 
@@ -229,11 +237,19 @@ def _mean(ratios: np.ndarray, counts: np.ndarray) -> float:
     return float(ratios @ counts / counts.sum()) if len(counts) else 0.0
 
 
-def _fit_curve(texts: DataFrame, labels: DataFrame, model: ToxicityModel, rows: int) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from mean ratio to probability."""
-    by_hash = F.xxhash64("id")
-    samples = [labels.where(F.col("toxic") == kind).orderBy(by_hash, "id").limit(rows) for kind in (0, 1)]
-    toxic, total = labels.agg(F.sum("toxic"), F.count(F.lit(1))).first()
+def _of_each_class(labels: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` labels of each class, chosen by a hash of their id."""
+    chosen = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(rows) for kind in (0, 1)]
+    return chosen[0].union(chosen[1])
+
+
+def _fit_curve(
+    texts: DataFrame, sample: DataFrame, model: ToxicityModel, toxic: int, total: int
+) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from mean ratio to probability.
+
+    ``toxic`` of all ``total`` labels are toxic; the bounded ``sample`` is weighted to match.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -243,8 +259,7 @@ def _fit_curve(texts: DataFrame, labels: DataFrame, model: ToxicityModel, rows:
             means.append(_mean(shared.value.word_ratios(words, kind, counts), counts))
         return pd.Series(means, dtype="float64")
 
-    sample = F.broadcast(samples[0].union(samples[1]))
-    found = texts.join(sample, "id").select(ratio("text", "toxic").alias("x"), "toxic").toPandas()
+    found = texts.join(F.broadcast(sample), "id").select(ratio("text", "toxic").alias("x"), "toxic").toPandas()
     shared.destroy()
     x, y = found["x"].to_numpy(), found["toxic"].to_numpy(np.float64)
     if len(np.unique(y)) < 2:
