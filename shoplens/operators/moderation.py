@@ -6,7 +6,7 @@ that each token is looked up in, with no join or shuffle, in batches and streams
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import can_match_token, is_command, token_set
@@ -209,3 +209,62 @@ def screening_misses(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
 def _quoted(word: str) -> str:
     """``word`` as a regular expression that matches it literally."""
     return "".join(f"\\x{{{ord(c):x}}}" for c in word)
+
+
+# Latin letters that look like Cyrillic ones, in both cases' shapes, and these.
+LATIN_LOOKALIKES = "abcehkmoptxy"
+CYRILLIC_LOOKALIKES = "авсенкмортху"
+
+
+def disguised_words(messages: DataFrame, blocklist: DataFrame, min_length: int = 4) -> DataFrame:
+    """Listed words that echoed messages contain in disguise.
+
+    ``update_id, chat_id, message_id, word, token, kind``: one row per message, word and token that
+    equals the word once look-alike Latin letters count as Cyrillic (``letters``), or that does
+    after one more edit (``typo``): a character added, removed or replaced, or two neighbours
+    swapped.  Words shorter than ``min_length`` characters are left out.
+
+    Strings one edit apart become equal when each loses at most one character.  So words and
+    distinct tokens meet in a join on these shortened forms, whatever the length of the
+    list, and only pairs that meet are compared.
+    """
+    plain = F.translate("text", LATIN_LOOKALIKES, CYRILLIC_LOOKALIKES)
+    words = distinct_words(blocklist).where(can_match_token(F.col("word")) & (F.length("word") >= min_length))
+    words = words.select("word", F.col("word").alias("text")).withColumn("text", plain)
+    longest = words.agg(F.max(F.length("text"))).first()[0] or 0
+
+    echoed = message_moderation(messages, blocklist).where(F.col("action") == "echo")
+    tokens = echoed.select("update_id", "chat_id", "message_id", F.explode(token_set(F.col("reply"))).alias("token"))
+    # Longer tokens are more than one edit away from every word.
+    tokens = tokens.where(F.length("token").between(min_length - 1, longest + 1))
+    distinct = tokens.select("token", F.col("token").alias("text")).distinct().withColumn("text", plain)
+
+    w, t = _shortened(words).alias("w"), _shortened(distinct).alias("t")
+    same = F.col("w.text") == F.col("t.text")
+    found = (
+        w.join(t, F.col("w.form") == F.col("t.form"))
+        .where(same | _one_edit(F.col("w.text"), F.col("t.text")))
+        .select("word", "token", F.when(same, "letters").otherwise("typo").alias("kind"))
+        .distinct()
+    )
+    return tokens.join(found, "token").select("update_id", "chat_id", "message_id", "word", "token", "kind")
+
+
+def _shortened(strings: DataFrame) -> DataFrame:
+    """Each row once per ``form`` of its ``text``: whole, and without one of its characters."""
+    places = F.sequence(F.lit(0), F.length("text"))
+    forms = F.transform(
+        places, lambda i: F.when(i == 0, F.col("text")).otherwise(F.concat(F.substring("text", F.lit(1), i - 1), F.substring("text", i + 1, F.length("text"))))
+    )
+    return strings.withColumn("form", F.explode(F.array_distinct(forms)))
+
+
+def _one_edit(a: Column, b: Column) -> Column:
+    """Whether one added, removed or replaced character, or one swap of neighbours, makes ``a`` equal ``b``."""
+
+    def swapped(i: Column) -> Column:
+        rest = F.substring(a, i + 2, F.length(a))
+        return F.concat(F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), rest)
+
+    swaps = F.when(F.length(a) > 1, F.sequence(F.lit(1), F.length(a) - 1)).otherwise(F.array().cast("array<int>"))
+    return (F.levenshtein(a, b) <= 1) | ((F.length(a) == F.length(b)) & F.exists(swaps, lambda i: swapped(i) == b))

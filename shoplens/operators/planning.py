@@ -228,3 +228,42 @@ def demand_forecast(orders: DataFrame, horizon: int = 28, as_of: dt.date | None
         _expected(1, best_fade(1)).alias("units_backtest"),
         F.col("_u0").alias("units_actual"),
     )
+
+
+# Waits between orders ------------------------------------------------------------------
+
+
+def reorder_curves(orders: DataFrame, buyers: DataFrame, since: dt.date) -> DataFrame:
+    """How long buyers of each category wait until they order again.
+
+    ``category, days, n_waiting, n_reordered, share_waiting``, one row per number of days after which
+    a wait ended.  Every date on which a buyer ordered starts a wait.  The last one of each
+    buyer is still open on the latest order date and counts as waiting until then, so buyers who
+    have not come back yet lower no curve (the product-limit estimate).
+
+    ``orders`` has one row per order; those without a basket element, a buyer or a time are left
+    out, and so are those dated before ``since``, which have a placeholder for a date.  Unknown buyers have a null category.
+    """
+    rows = orders.where(has_units(F.col("item_ids")) & F.col("buyers_id").isNotNull() & F.col("time").isNotNull())
+    rows = rows.where(F.col("time") >= ntz_literal(dt.datetime.combine(since, dt.time())))
+    # Kept, so that the feed is resolved once for the latest date and the waits.
+    dates = cut_lineage(rows.select("buyers_id", F.to_date("time").alias("date")).distinct())
+    latest = dates.agg(F.max("date")).first()[0]
+    # A buyer has at most one row per day, however much it orders.
+    following = F.lead("date").over(Window.partitionBy("buyers_id").orderBy("date"))
+    waits = dates.withColumn("next", following).select(
+        "buyers_id",
+        F.date_diff(F.coalesce("next", F.lit(latest)), "date").alias("days"),
+        F.col("next").isNotNull().cast("long").alias("ended"),
+    )
+    per_buyer = waits.groupBy("buyers_id", "days").agg(F.count(F.lit(1)).alias("n"), F.sum("ended").alias("ended"))
+    known = buyers.select(F.col("id").alias("buyers_id"), "category")
+    per_day = per_buyer.join(known, "buyers_id", "left").groupBy("category", "days").agg(
+        F.sum("n").alias("n"), F.sum("ended").alias("n_reordered")
+    )
+    # One row per category and number of days from here on.
+    by_days = Window.partitionBy("category").orderBy("days")
+    waiting = F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    ended = per_day.withColumn("n_waiting", waiting).where("n_reordered > 0")
+    share = F.product(1 - F.col("n_reordered") / F.col("n_waiting")).over(by_days)
+    return ended.select("category", "days", "n_waiting", "n_reordered", share.alias("share_waiting"))

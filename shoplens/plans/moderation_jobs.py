@@ -188,3 +188,29 @@ SELECT t.update_id, t.chat_id, t.message_id, e.word,
        regexp_matches(t.text, '(^|[^\p{{L}}\p{{Nd}}])' || regexp_escape(e.word) || '($|[^\p{{L}}\p{{Nd}}])') AS whole
 FROM texts t JOIN entries e ON contains(t.text, e.word)
 """
+
+
+def disguised_words(spark: SparkSession, root: str) -> DataFrame:
+    """Echoed messages with a listed word behind a typo or look-alike letters."""
+    return M.disguised_words(*_tables(spark, root))
+
+
+_PLAIN = f"translate({{}}, '{M.LATIN_LOOKALIKES}', '{M.CYRILLIC_LOOKALIKES}')"
+
+DISGUISED_WORDS_SQL = f"""
+WITH audit AS ({BLOCKLIST_AUDIT_SQL}), all_tokens AS ({MESSAGE_TOKENS_SQL}), verdicts AS ({MESSAGE_MODERATION_SQL}),
+words AS (SELECT word, {_PLAIN.format('word')} AS plain FROM audit WHERE can_match AND length(word) >= 4),
+pairs AS (SELECT word, token, w.plain AS a, t.plain AS b, length(a) - length(b) AS more,
+                 CASE WHEN more > 0 THEN a ELSE b END AS longer, CASE WHEN more > 0 THEN b ELSE a END AS shorter
+          FROM words w JOIN (SELECT DISTINCT token, {_PLAIN.format('token')} AS plain FROM all_tokens) t
+            ON abs(length(w.plain) - length(t.plain)) <= 1),
+compared AS (SELECT *, list_filter(range(1, length(a) + 1), lambda i: substr(a, i, 1) <> substr(b, i, 1)) AS differ,
+                    list_filter(range(1, length(longer) + 1), lambda i: substr(longer, 1, i - 1) || substr(longer, i + 1) = shorter) AS added
+             FROM pairs),
+near AS (SELECT word, token, a = b AS same FROM compared
+         WHERE CASE WHEN more <> 0 THEN len(added) > 0
+               ELSE len(differ) <= 1 OR (len(differ) = 2 AND differ[2] = differ[1] + 1
+                    AND substr(a, differ[1], 1) = substr(b, differ[2], 1) AND substr(a, differ[2], 1) = substr(b, differ[1], 1)) END)
+SELECT v.update_id, v.chat_id, v.message_id, n.word, n.token, CASE WHEN n.same THEN 'letters' ELSE 'typo' END AS kind
+FROM verdicts v JOIN all_tokens t USING (update_id) JOIN near n USING (token) WHERE v.action = 'echo'
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import planning as P
@@ -12,6 +14,8 @@ from shoplens.sources.tables import read_table
 
 PARTNERS_K = 10
 HORIZON_DAYS = 28
+# The shop's first day; earlier order times are placeholders.
+HISTORY_START = dt.date(2017, 1, 1)
 
 
 def _current_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +114,23 @@ FROM buyer
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units each model should sell in the coming four weeks, with a backtest."""
     return P.demand_forecast(_current_orders(spark, root), HORIZON_DAYS)
+
+
+def reorder_curves(spark: SparkSession, root: str) -> DataFrame:
+    """How long buyers of each category wait until they order again."""
+    return P.reorder_curves(_current_orders(spark, root), read_table(spark, root, "buyers"), HISTORY_START)
+
+
+REORDER_CURVES_SQL = f"""
+WITH cur AS ({ORDERS_LOAD_SQL}),
+dates AS (SELECT DISTINCT buyers_id, CAST(time AS DATE) AS date FROM cur
+          WHERE len(item_ids) > 0 AND buyers_id IS NOT NULL AND time >= TIMESTAMP '{HISTORY_START}'),
+followed AS (SELECT *, lead(date) OVER (PARTITION BY buyers_id ORDER BY date) AS next FROM dates),
+waits AS (SELECT b.category, date_diff('day', date, coalesce(next, (SELECT max(date) FROM dates))) AS days, next
+          FROM followed f LEFT JOIN buyers b ON b.id = f.buyers_id),
+per_day AS (SELECT category, days, count(*) AS n, count(next) AS n_reordered FROM waits GROUP BY ALL),
+counted AS (SELECT *, sum(n) OVER (PARTITION BY category ORDER BY days DESC) AS n_waiting FROM per_day)
+SELECT category, CAST(days AS INTEGER) AS days, CAST(n_waiting AS BIGINT) AS n_waiting, n_reordered,
+       product(1 - n_reordered / n_waiting) OVER (PARTITION BY category ORDER BY days) AS share_waiting
+FROM counted WHERE n_reordered > 0
+"""

@@ -53,3 +53,18 @@ def test_report_datasets_read_the_persisted_aggregates(spark):
             assert set(_leaves(df)) == {"InMemoryRelation"}, name
     finally:
         report.release()
+
+
+def test_disguised_words_meet_in_equality_joins(spark):
+    from shoplens.plans.moderation_jobs import disguised_words
+
+    plan = _plan(disguised_words(spark, data_root("sf0.001")))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_reorder_curves_resolve_the_feed_once(spark):
+    from shoplens.plans.planning_jobs import reorder_curves
+
+    # The dates are materialised before; what is left reads the buyers only.
+    plan = _plan(reorder_curves(spark, data_root("sf0.001")))
+    assert "phone_orders" not in plan and "buyers" in plan
