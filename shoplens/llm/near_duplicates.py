@@ -162,8 +162,7 @@ def drop_near_duplicates(
     stay.
     """
     found = find_near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    dropped = found.groupBy(F.col(id_col).alias("dropped_id")).agg(
-        F.max(F.col(id_col) == F.col("component_id")).alias("stays")
-    )
-    dropped = dropped.where(~F.col("stays")).select("dropped_id")
-    return docs.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    stays = F.max(F.col(id_col) == F.col("component_id"))
+    dropped = found.groupBy(F.col(id_col).alias("key")).agg(stays.alias("stays")).where(~F.col("stays"))
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("key"))
+    return row.join(dropped.select("key"), "key", "left_anti").select("row.*")

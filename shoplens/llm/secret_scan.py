@@ -27,11 +27,16 @@ RULES = {
     ),
     "access": (r"AKIA[A-Z0-9]{16,}", 20),
     "hex": (r"[0-9a-f]{24,}", 24),
-    "jwt": (r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 20),
-    "private_key": (r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]+-----END [A-Z ]{0,30}PRIVATE KEY-----)?", 20),
+    # Begins where a run of its characters does, so that no run is searched more than once.
+    "jwt": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+", 20),
+    # Up to the next five hyphens; encrypted keys have header lines with single ones.
+    "private_key": (
+        r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,30}PRIVATE KEY-----)?",
+        20,
+    ),
 }
 # Goes up whenever RULES change, so that texts already scanned are scanned again.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 # Texts with secrets are joined without a shuffle of the corpus while their spans fit in this.

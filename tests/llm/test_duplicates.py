@@ -124,3 +124,12 @@ def test_links_between_fingerprints_are_complete(spark, distance):
     found = [(r["a"], r["b"]) for r in pairs.collect()]
     want = {(a, b) for a in signed for b in signed if a < b and (signed[a] ^ signed[b]).bit_count() <= distance}
     assert len(found) == len(want) and set(found) == want
+
+
+def test_near_duplicates_are_dropped_whatever_the_other_columns_are_called(spark):
+    text = "one two three four five six seven eight"
+    rows = [(1, text, 7, 7), (2, text, 8, 8), (3, "another text with words of its own", 9, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped_id long, key long")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
