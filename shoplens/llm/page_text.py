@@ -4,13 +4,18 @@ A page is cut into flat text blocks.  Each is described by its number of words a
 of linked words, by those of the blocks before and after it, and by what encloses it.  A
 small decision tree says which blocks belong to the main text.  It is trained on the blocks
 of a few labelled pages in ``page_samples``.
+
+Class names and ids are only a hint, since "has-sidebar" or "header-fixed" may well name the
+element around the article.  So the tree doesn't see the names, but how much of the page lies
+in the nearest element named like a part of the page's shell, and whether the headline does.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -44,12 +49,34 @@ _TEXT_TAGS = frozenset("article main".split())
 # Enclosing elements that a missing end tag doesn't leave open for the rest of the page.
 _LOOSE = frozenset("p li dt dd td th tr option h1 h2 h3 h4 h5 h6".split())
 _SHELL_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|header"
+    r"(?:^|[\s_-])(?<!\bhas-)(?<!\bwith-)(?<!\bno-)"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|header"
     r"|login|menu|meta|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing"
-    r"|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[\s_-])",
+    r"|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-_TEXT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.IGNORECASE)
+_TEXT_NAMES = re.compile(r"(?:^|\s)(?:article|content|entry|main|post|story)(?:$|\s)", re.IGNORECASE)
+
+
+@dataclass
+class Area:
+    """An element named like a part of the page's shell, with the one around it."""
+
+    outer: Area | None
+    words: int = 0
+    headline: bool = False
+
+
+@dataclass(frozen=True)
+class Place:
+    """What encloses some text: its innermost block element, and whether that lies in one of the
+    page's shell tags, in an article, in a named area, or in an element labelled as main text."""
+
+    tag: str = ""
+    shell: bool = False
+    article: bool = False
+    area: Area | None = None
+    label: bool = False
 
 
 @dataclass
@@ -59,10 +86,8 @@ class Block:
     text: str
     words: int
     linked: int
-    shell: bool
-    main: bool
     heading: bool
-    label: bool = field(default=False)
+    place: Place
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -70,8 +95,8 @@ def text_blocks(page: str | None) -> list[Block]:
     page = page or ""
     blocks: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    # What encloses the current place: (tag, in the page's shell, in the main text, labelled).
-    around = [("", False, False, False)]
+    areas: list[Area] = []
+    around, still_open = [Place()], Counter()
     links, at, tag = 0, 0, ""
 
     def close_block() -> None:
@@ -79,8 +104,11 @@ def text_blocks(page: str | None) -> list[Block]:
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
             linked = sum(len(part.split()) for part, link in parts if link)
-            _, shell, main, label = around[-1]
-            blocks.append(Block(text, text.count(" ") + 1, linked, shell, main, tag in ("h1", "h2", "h3"), label))
+            block = Block(text, text.count(" ") + 1, linked, tag in ("h1", "h2", "h3"), around[-1])
+            blocks.append(block)
+            if block.place.area:
+                block.place.area.words += block.words
+                block.place.area.headline |= tag == "h1"
         parts.clear()
 
     for token in _TOKEN.finditer(page):
@@ -107,46 +135,71 @@ def text_blocks(page: str | None) -> list[Block]:
         close_block()
         links, tag = 0, "" if token["close"] else name
         if token["close"]:
-            for i in range(len(around) - 1, 0, -1):
-                if around[i][0] == name:
-                    del around[i:]
-                    break
+            closed = not still_open[name]  # a stray end tag closes nothing
+            while not closed:
+                ended = around.pop().tag
+                still_open[ended] -= 1
+                closed = ended == name
         elif name not in _EMPTY:
-            _enclose(around, name, token["attributes"])
+            if name in _LOOSE and around[-1].tag in _LOOSE:
+                still_open[around.pop().tag] -= 1
+            around.append(_enclose(around[-1], name, token["attributes"]))
+            still_open[name] += 1
+            if around[-1].area is not around[-2].area and around[-1].area:
+                areas.append(around[-1].area)
     rest = _PLAIN_TAG.sub(" ", page[at:])
     cut = rest.rfind("<")
     if cut >= 0 and re.match(r"[a-zA-Z/!]", rest[cut + 1 :]):
         rest = rest[:cut]  # a tag that the end of the page cuts off
     parts.append((rest, links > 0))
     close_block()
+    for area in reversed(areas):
+        if area.outer:
+            area.outer.words += area.words
+            area.outer.headline |= area.headline
     return blocks
 
 
-def _enclose(around: list[tuple[str, bool, bool, bool]], name: str, attributes: str) -> None:
-    if name in _LOOSE and around[-1][0] in _LOOSE:
-        around.pop()
-    _, shell, main, label = around[-1]
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if "=" in attributes else ""
+def _enclose(outer: Place, tag: str, attributes: str) -> Place:
+    """The place inside a new element."""
+    area, label = outer.area, outer.label
+    if "=" in attributes or "data-main" in attributes:
+        label = label or bool(_LABEL.search(attributes))
+        names = " ".join("".join(found) for found in _NAMES.findall(attributes))
+        if _TEXT_NAMES.search(names):
+            area = None
+        elif _SHELL_NAMES.search(names) and tag not in ("body", "html"):
+            area = Area(outer.area)
     # A header or a byline inside an article is still not its text, but an article in a page
     # whose outermost element is called "header-fixed" is.
-    shell = shell and name not in _TEXT_TAGS
-    shell = shell or name in _SHELL_TAGS or (name not in _TEXT_TAGS | {"body", "html"} and bool(_SHELL_NAMES.search(names)))
-    main = main or name in _TEXT_TAGS or bool(_TEXT_NAMES.search(names))
-    around.append((name, shell, main, label or bool(_LABEL.search(attributes))))
+    if tag in _TEXT_TAGS:
+        return Place(tag, False, True, None, label)
+    return Place(tag, outer.shell or tag in _SHELL_TAGS, outer.article, area, label)
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row per block: words and link share of the block before, itself and the next, and
-    whether it is in the page's shell, in a main element, or a heading."""
-    own = np.array([[b.words, b.linked / b.words] for b in blocks], np.float64).reshape(-1, 2)
+    """One row per block: words and link share of the block before, itself and the next; whether
+    it is a heading, in a shell tag or in an article; and of the nearest area with a shell name
+    the share of the page's words (-1 without one) and whether it holds the headline."""
+    own = np.array([[b.words, min(1, b.linked / b.words)] for b in blocks], np.float64).reshape(-1, 2)
     edge = np.zeros((1, 2))
     before, after = np.concatenate([edge, own[:-1]]), np.concatenate([own[1:], edge])
-    place = np.array([[b.shell, b.main, b.heading] for b in blocks], np.float64).reshape(-1, 3)
+    total = own[:, 0].sum()
+    place = np.array(
+        [
+            [b.heading, b.place.shell, b.place.article]
+            + ([a.words / total, a.headline] if (a := b.place.area) else [-1, False])
+            for b in blocks
+        ],
+        np.float64,
+    ).reshape(-1, 5)
     return np.concatenate([before, own, after[: len(own)], place], axis=1)[: len(blocks)]
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | bool:
-    """A decision tree by Gini impurity: ``(feature, threshold, below, above)`` or the answer."""
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8, least: int = 1) -> tuple | bool:
+    """A decision tree by Gini impurity: ``(feature, threshold, below, above)`` or the answer.
+
+    Every answer rests on at least ``least`` rows."""
     answer = bool(2 * y.sum() >= len(y))
     if depth == 0 or y.all() or not y.any():
         return answer
@@ -155,6 +208,8 @@ def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | bool:
         values = np.unique(x[:, column])
         for threshold in (values[1:] + values[:-1]) / 2:
             low = x[:, column] < threshold
+            if not least <= low.sum() <= len(y) - least:
+                continue
             impurity = low.sum() * _gini(y[low]) + (~low).sum() * _gini(y[~low])
             if impurity < best[0]:
                 best = (impurity, column, threshold)
@@ -162,7 +217,8 @@ def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | bool:
     if column is None:
         return answer
     low = x[:, column] < threshold
-    return column, threshold, grow_tree(x[low], y[low], depth - 1), grow_tree(x[~low], y[~low], depth - 1)
+    below, above = (grow_tree(x[side], y[side], depth - 1, least) for side in (low, ~low))
+    return column, threshold, below, above
 
 
 def _gini(y: np.ndarray) -> float:
@@ -183,10 +239,17 @@ def classify(tree: tuple | bool, x: np.ndarray) -> np.ndarray:
 
 @cache
 def trained_tree() -> tuple | bool:
-    """The tree for the labelled sample pages."""
+    """The tree for the labelled sample pages.
+
+    Each page is also learned without every run of one to three blocks, so that few pages show
+    many neighbourhoods and the tree finds rules that hold in all of them.
+    """
     pages = [text_blocks(page) for page in PAGES]
-    labels = np.array([block.label for blocks in pages for block in blocks])
-    return grow_tree(np.concatenate([features(blocks) for blocks in pages]), labels)
+    pages += [
+        blocks[:at] + blocks[at + size :] for blocks in pages for size in (1, 2, 3) for at in range(len(blocks) - size + 1)
+    ]
+    labels = np.array([block.place.label for blocks in pages for block in blocks])
+    return grow_tree(np.concatenate([features(blocks) for blocks in pages]), labels, least=5)
 
 
 def main_text(page: str | None) -> str:
