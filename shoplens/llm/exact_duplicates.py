@@ -7,7 +7,8 @@ with its neighbour to find where a run of equal texts ends.
 The splitters are sampled from a short sort key (the first characters, a checksum and a
 slice number), never from whole texts, so what reaches the driver stays small.  The slice
 number comes from the id: copies of one very common text spread over ``SLICES`` runs in
-several tasks.  The runs of a text are then joined by its SHA-256, as rows without text.
+several tasks.  The runs of a text are then joined by its SHA-256 and slice, as rows without
+text, so its copies stay spread.
 """
 
 from __future__ import annotations
@@ -62,14 +63,15 @@ def find_exact_duplicates(
         keyed.repartitionByRange("head", "checksum", "slice")
         .withColumn("place", F.row_number().over(run.orderBy(first)))
         .withColumn("copies", F.count(F.lit(1)).over(run))
-        .select("id", F.sha2("content", 256).alias("text_sha256"), "place", "copies")
+        .select("id", F.sha2("content", 256).alias("text_sha256"), "slice", "place", "copies")
     )
     groups = (
         runs.where(F.col("place") == 1)
         .groupBy("text_sha256")
-        .agg(extreme("id").alias("keep_id"), F.sum("copies").alias("group_size"))
+        .agg(extreme("id").alias("keep_id"), F.sum("copies").alias("group_size"), F.collect_set("slice").alias("slices"))
+        .select("text_sha256", "keep_id", "group_size", F.explode("slices").alias("slice"))
     )
-    return runs.join(groups, "text_sha256").select(
+    return runs.join(groups, ["text_sha256", "slice"]).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

@@ -106,7 +106,19 @@ def find_secrets(docs: DataFrame, ledger: str | None = None, id_col: str = "doc_
     """
     findings = scan_new_texts(docs, ledger or run_dir(docs.sparkSession, "secret-ledger"), text_col)
     rows = docs.select(F.col(id_col), _address(F.col(text_col)).alias("address"))
-    return rows.join(findings, "address").select(id_col, "spans")
+    spans = F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
+    return rows.join(_hits(findings), "address", "left").select(id_col, spans)
+
+
+def _hits(findings: DataFrame) -> DataFrame:
+    """The texts with secrets, to be joined on the right of a left join.
+
+    Few of them are broadcast.  Otherwise the rows are shuffled by address, and Spark splits
+    the copies of a very common text over several tasks, as it can in a left join.
+    """
+    hits = findings.where(F.size("spans") > 0)
+    size = hits.agg(F.sum(64 + 32 * F.size("spans"))).first()[0] or 0
+    return F.broadcast(hits) if size <= BROADCAST_BYTES else hits
 
 
 def redact_secrets(docs: DataFrame, ledger: str | None = None, text_col: str = "text") -> DataFrame:
@@ -121,17 +133,13 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None, text_col: str = "
         return pd.Series([_redacted(text, found) for text, found in zip(texts, spans)], dtype=object)
 
     findings = scan_new_texts(docs, ledger or run_dir(docs.sparkSession, "secret-ledger"), text_col)
-    hits = findings.where(F.size("spans") > 0)
-    size = hits.agg(F.sum(64 + 32 * F.size("spans"))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        hits = F.broadcast(hits)
     row = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _address(F.col(text_col)).alias("address")
     )
     text = F.when(F.col("spans").isNull(), F.col(f"row.`{text_col}`")).otherwise(
         redact(F.when(F.col("spans").isNotNull(), F.col(f"row.`{text_col}`")), F.col("spans"))
     )
-    return row.join(hits, "address", "left").select(
+    return row.join(_hits(findings), "address", "left").select(
         *[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
     )
 
