@@ -56,7 +56,8 @@ def find_exact_duplicates(
         "content",
         F.substring("content", 1, KEY_CHARS).alias("head"),
         F.xxhash64("content").alias("checksum"),
-        F.pmod(F.xxhash64("id"), F.lit(SLICES)).alias("slice"),
+        # Never null, so that the join below adds no filter and both its sides share one shuffle.
+        F.coalesce(F.pmod(F.xxhash64("id"), F.lit(SLICES)), F.lit(0)).alias("slice"),
     )
     run = Window.partitionBy("head", "checksum", "slice", "content")
     runs = (

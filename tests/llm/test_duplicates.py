@@ -44,6 +44,13 @@ def test_exact_duplicates_match_grouping_by_text(spark, keep):
             assert r["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_texts_are_shuffled_once(spark):
+    found = exact_duplicates.find_exact_duplicates(_docs(spark, _texts()))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+
+
 def test_one_of_each_text_stays_with_all_columns(spark):
     rows = _texts() + [(5, "again"), (5, "again"), (None, "no id"), (None, "no id"), (None, "again"), (7, "own")]
     docs = _docs(spark, rows)
