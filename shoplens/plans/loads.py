@@ -26,12 +26,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.quality import ORDER_COLUMNS
-from shoplens.session import remove_run_dir, run_dir
+from shoplens.session import cut_lineage, remove_run_dir, run_dir
 from shoplens.sources.tables import BUYERS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, missing_columns
 
 # Order ids per bucket: about a hundred megabytes of orders, one rewrite unit.
@@ -82,6 +82,15 @@ def _last_versions(distinct: DataFrame) -> DataFrame:
     )
 
 
+def _failed_check() -> F.Column:
+    """The first check that a current version fails, NULL when it is clean."""
+    return (
+        F.when(F.col("buyers_id").isNull(), "no_buyer")
+        .when(F.col("time").isNull(), "no_time")
+        .when(F.col("item_ids").isNull(), "no_basket")
+    )
+
+
 def _resolve_versions(rows: DataFrame) -> DataFrame:
     """:func:`resolve_orders`, and every replaced row once more with reason ``superseded``.
 
@@ -98,12 +107,8 @@ def _resolve_versions(rows: DataFrame) -> DataFrame:
     """
     distinct = rows.select(*ORDER_COLUMNS).dropDuplicates()
     per_order = _last_versions(distinct)
-    failed = (
-        F.when(F.col("buyers_id").isNull(), "no_buyer")
-        .when(F.col("time").isNull(), "no_time")
-        .when(F.col("item_ids").isNull(), "no_basket")
-    )
-    single = per_order.where(F.col("_last._n") == 1).select("_last._row.*").select(*ORDER_COLUMNS, failed.alias("reason"))
+    last = per_order.where(F.col("_last._n") == 1).select("_last._row.*")
+    single = last.select(*ORDER_COLUMNS, _failed_check().alias("reason"))
 
     several = per_order.where(F.col("_versions") > 1).select(
         F.col("order_id").alias("_id"), F.col("_last._row.loaded_at").alias("_loaded"), F.col("_last._n").alias("_n")
@@ -115,6 +120,52 @@ def _resolve_versions(rows: DataFrame) -> DataFrame:
     return single.unionByName(versions.select(*ORDER_COLUMNS, F.explode(reasons).alias("reason")))
 
 
+# Orders whose ids share a range of this width are counted together, and a range holding more
+# rows than this is resolved by aggregations alone.
+_RANGE_WIDTH, _CROWDED_ROWS = 1_000, 20_000
+# Rows that one task resolves, which bounds its memory.
+_TASK_ROWS = 250_000
+
+
+def _resolve_by_range(rows: DataFrame) -> DataFrame:
+    """What :func:`_resolve_versions` gives, with one shuffle of the rows, by ranges of order ids.
+
+    Every task resolves a run of neighbouring orders, and its output is already in the order
+    in which the tables are stored.  Ranges of ids that are crowded by a storm of copies, or by
+    orders with very many versions, are taken out first and resolved by aggregations.
+    """
+    id_range = _bucket("order_id", _RANGE_WIDTH)
+    counts = rows.groupBy(id_range.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    is_crowded = F.col("_n") > _CROWDED_ROWS
+    size = counts.agg(F.sum("_n").alias("rows"), F.count_if(is_crowded).alias("crowded")).first()
+    tasks = (size["rows"] or 0) // _TASK_ROWS + 1
+    if not size["crowded"]:
+        return _resolve_in_tasks(rows, tasks)
+    # At most one range for every _CROWDED_ROWS rows.
+    crowded = F.broadcast(cut_lineage(counts.where(is_crowded).select("_range")))
+    same = id_range.eqNullSafe(F.col("_range"))
+    rest = _resolve_in_tasks(rows.join(crowded, same, "left_anti"), tasks)
+    return rest.unionByName(_resolve_versions(rows.join(crowded, same, "left_semi")))
+
+
+def _resolve_in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """:func:`_resolve_by_range` for orders with few rows each."""
+    distinct = rows.select(*ORDER_COLUMNS).repartitionByRange(tasks, "order_id").dropDuplicates()
+    of_order = Window.partitionBy("order_id")
+    versions = distinct.withColumn("_last", F.max("loaded_at").over(of_order))
+    is_last = F.col("loaded_at") == F.col("_last")
+    versions = versions.withColumn("_n", F.count_if(is_last).over(of_order))
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("_n") > 1, CONFLICT),
+            F.when(F.col("loaded_at") < F.col("_last"), SUPERSEDED),
+            F.when(is_last & (F.col("_n") == 1), F.coalesce(_failed_check(), F.lit(""))),
+        )
+    )
+    found = versions.select(*ORDER_COLUMNS, F.explode(reasons).alias("reason"))
+    return found.withColumn("reason", F.nullif("reason", F.lit("")))
+
+
 def load_orders(spark: SparkSession, feed: DataFrame, root: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> None:
     """Merge the order rows of ``feed`` into ``clean``, ``quarantine`` and ``superseded`` below ``root``.
 
@@ -131,7 +182,8 @@ def load_orders(spark: SparkSession, feed: DataFrame, root: str, bucket_width: i
 
     # Written out before the buckets that these rows come from are replaced.
     scratch = run_dir(spark, "resolved-orders")
-    _resolve_versions(rows).withColumn("_bucket", _bucket("order_id", bucket_width)).write.parquet(scratch)
+    resolved = _resolve_by_range(rows).withColumn("_bucket", _bucket("order_id", bucket_width))
+    resolved.write.option("compression", "zstd").parquet(scratch)
     resolved = spark.read.schema(_STORED_SCHEMA).parquet(scratch)
     superseded, clean = F.col("reason").eqNullSafe(SUPERSEDED), F.col("reason").isNull()
     for name, chosen in (("superseded", superseded), ("quarantine", ~superseded & ~clean), ("clean", clean)):
@@ -164,11 +216,11 @@ def _overwrite_buckets(spark: SparkSession, df: DataFrame, path: str, touched: I
         filler = blanks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "_bucket"], "_bucket")
         out = df.unionByName(filler)
     (
-        # A task holds a run of whole buckets, and a large bucket is split by id range.
+        # The rows are read from files that hold one range of order ids each, so a bucket gets
+        # few files without another shuffle.
         # Sorting by order time inside each task keeps every row group's time range
         # narrow, so period filters on the clean table skip row groups by statistics.
-        out.repartitionByRange("_bucket", "order_id")
-        .sortWithinPartitions("_bucket", "time")
+        out.sortWithinPartitions("_bucket", "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")

@@ -68,3 +68,12 @@ def test_reorder_curves_resolve_the_feed_once(spark):
     # The dates are materialised before; what is left reads the buyers only.
     plan = _plan(reorder_curves(spark, data_root("sf0.001")))
     assert "phone_orders" not in plan and "buyers" in plan
+
+
+def test_order_load_shuffles_the_rows_once(spark, monkeypatch):
+    from shoplens.plans import loads
+    from shoplens.sources.tables import read_table
+
+    monkeypatch.setattr(loads, "_TASK_ROWS", 100)
+    plan = _plan(loads._resolve_by_range(read_table(spark, data_root("sf0.001"), "phone_orders", declared=True)))
+    assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(order_id" in plan
