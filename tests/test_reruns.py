@@ -199,6 +199,23 @@ def test_order_load_repeated_after_a_stop_loses_nothing(spark, monkeypatch, stop
     assert _loaded(spark, root) == _loaded(spark, whole)
 
 
+def test_order_load_with_crowded_id_ranges_gives_the_same_tables(spark, monkeypatch):
+    from shoplens.plans import loads
+
+    first, second = _made_up_orders(spark)
+    feed = read_table(spark, data_root("sf0.001"), "phone_orders", declared=True)
+    feed = feed.unionByName(first).unionByName(second)
+    plain, crowded = run_dir(spark, "test-plain"), run_dir(spark, "test-crowded")
+    load_orders(spark, feed, plain)
+    # Made-up limits: some ranges of ids are crowded, others not, and many tasks share the rest.
+    monkeypatch.setattr(loads, "_RANGE_WIDTH", 10)
+    monkeypatch.setattr(loads, "_CROWDED_ROWS", 10)
+    monkeypatch.setattr(loads, "_TASK_ROWS", 100)
+    load_orders(spark, feed, crowded)
+    assert _loaded(spark, crowded) == _loaded(spark, plain)
+    assert all(_loaded(spark, plain))
+
+
 def test_update_store_writes_few_files_per_bucket(spark, monkeypatch):
     import os
 
