@@ -36,19 +36,20 @@ def priced_timed_units(orders: DataFrame, products: DataFrame, grain: str | None
 def sales_by_period(orders: DataFrame, products: DataFrame, grain: str) -> DataFrame:
     """``period, units, revenue, n_orders, n_buyers, unpriced_units`` for every period with units.
 
-    Units are first reduced to one row per order, so the distinct counts never see a unit.
+    Units are summed per period inside the map tasks.  Orders and buyers are counted apart, each
+    from its own id alone, so a task never holds more than the distinct ids of its share.
     """
-    per_order = priced_timed_units(orders, products, grain).groupBy("period", "order_id", "buyers_id").agg(
+    sales = priced_timed_units(orders, products, grain).groupBy("period").agg(
         F.count(F.lit(1)).alias("units"),
-        F.sum("price").alias("revenue"),
+        F.sum("price").cast("decimal(28,2)").alias("revenue"),
         F.count_if(F.col("price").isNull()).alias("unpriced_units"),
     )
-    return per_order.groupBy("period").agg(
-        F.sum("units").alias("units"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-        F.countDistinct("order_id").alias("n_orders"),
-        F.countDistinct("buyers_id").alias("n_buyers"),
-        F.sum("unpriced_units").alias("unpriced_units"),
+    rows = orders.where(F.col("time").isNotNull() & has_units(F.col("item_ids")))
+    rows = rows.withColumn("period", period_label("time", grain))
+    n_orders = rows.groupBy("period").agg(F.countDistinct("order_id").alias("n_orders"))
+    n_buyers = rows.groupBy("period").agg(F.countDistinct("buyers_id").alias("n_buyers"))
+    return sales.join(n_orders, "period").join(n_buyers, "period").select(
+        "period", "units", "revenue", "n_orders", "n_buyers", "unpriced_units"
     )
 
 

@@ -1,5 +1,7 @@
 """Physical plan checks: pushdown, broadcast, bounded top-k, no Python in the SQL paths."""
 
+import pytest
+
 from shoplens.operators import aggregates as A
 from shoplens.operators.ranking import top_buyers
 from shoplens.plans.sales_jobs import period_sales
@@ -77,3 +79,14 @@ def test_order_load_shuffles_the_rows_once(spark, monkeypatch):
     monkeypatch.setattr(loads, "_TASK_ROWS", 100)
     plan = _plan(loads._resolve_by_range(read_table(spark, data_root("sf0.001"), "phone_orders", declared=True)))
     assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(order_id" in plan
+
+
+@pytest.mark.parametrize("grain", ["month"])
+def test_sales_totals_shuffle_one_id_at_a_time(spark, grain):
+    from shoplens.operators.history import sales_by_period
+    from shoplens.sources.tables import load_shop
+
+    shop = load_shop(spark, data_root("sf0.001"))
+    plan = _plan(sales_by_period(shop.orders, shop.products, grain))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "order_id" in line and "buyers_id" in line]
