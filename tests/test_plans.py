@@ -81,7 +81,7 @@ def test_order_load_shuffles_the_rows_once(spark, monkeypatch):
     assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(order_id" in plan
 
 
-@pytest.mark.parametrize("grain", ["month"])
+@pytest.mark.parametrize("grain", ["month", "year"])
 def test_sales_totals_shuffle_one_id_at_a_time(spark, grain):
     from shoplens.operators.history import sales_by_period
     from shoplens.sources.tables import load_shop
