@@ -13,9 +13,13 @@ Codes come from the counts of all ids in the corpus and have 16 bits at most.
 
 from __future__ import annotations
 
+import codecs
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm import huffman
-from shoplens.llm.word_chunks import ChunkCache, Encoded, few_rows, take
+from shoplens.llm.word_chunks import ChunkCache, Encoded, Places, few_rows, take
 from shoplens.session import remove_run_dir, run_dir
 
 # A block is closed after the document that brings it to so many token ids.
@@ -33,6 +37,10 @@ BLOCK_TOKENS = 1 << 16
 # Chunks put into one string for the tokenizer.
 _JOINED = 10_000
 _ONE_WORD = re.compile(r" ?\S+")
+# Byte-level tokenizers part letters, marks and line ends, so chunks of these alone can be cut there.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԣ]+", "[.,;:!?]+"
+_PLAIN_CHUNK = re.compile(f" ?{_LETTERS}(?:{_MARKS})?(?:\n{_LETTERS}(?:{_MARKS})?)*")
+_PIECE = re.compile(f" ?{_LETTERS}|{_MARKS}|\n|\0")
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -68,7 +76,7 @@ def _chunk_encoder(tokenizer_json: str):
     def ids(texts: list[str]) -> list[list[int]]:
         return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(chunks: list[str]) -> Encoded:
+    def encode_any(chunks: list[str]) -> Encoded:
         # Single words are encoded many at a time, one per line: a call for each costs more.
         alone = np.fromiter((_ONE_WORD.fullmatch(chunk) is None for chunk in chunks), bool, len(chunks))
         single = np.flatnonzero(~alone)
@@ -86,6 +94,72 @@ def _chunk_encoder(tokenizer_json: str):
         encoded = np.concatenate(found), np.concatenate(lengths)
         return take(encoded, np.argsort(np.concatenate([single, rest])))
 
+    if not _cuts_plainly(json.loads(tokenizer_json)):
+        return encode_any
+    encode_pieces = _piece_encoder(tokenizer.model)
+
+    def encode(chunks: list[str]) -> Encoded:
+        is_plain = np.fromiter((_PLAIN_CHUNK.fullmatch(chunk) is not None for chunk in chunks), bool, len(chunks))
+        plain, rest = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        first, second = encode_pieces([chunks[i] for i in plain]), encode_any([chunks[i] for i in rest])
+        encoded = np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]])
+        return take(encoded, np.argsort(np.concatenate([plain, rest])))
+
+    return encode
+
+
+def _cuts_plainly(tokenizer: dict) -> bool:
+    """Whether a tokenizer file describes byte-level BPE with the usual split and nothing around it."""
+    split = tokenizer.get("pre_tokenizer") or {}
+    return (
+        tokenizer["model"].get("type") == "BPE"
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space", True)
+        and not tokenizer.get("normalizer")
+        and not tokenizer.get("post_processor")
+        and not tokenizer.get("truncation")
+        and not tokenizer.get("padding")
+        and all(token["special"] for token in tokenizer.get("added_tokens", []))
+    )
+
+
+def _byte_symbols() -> str:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer; 0 stays."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    symbols = "".join(chr(byte if byte in visible else next(others)) for byte in range(256))
+    return "\0" + symbols[1:]
+
+
+def _piece_encoder(model) -> Callable[[list[str]], Encoded]:
+    """Encodes chunks that match ``_PLAIN_CHUNK``, each of their distinct pieces once.
+
+    The pieces go straight to the tokenizer's model: most of the time of a whole call is spent on
+    finding them and on keeping track of their places in the text.
+    """
+    symbols, id_of = _byte_symbols(), attrgetter("id")
+
+    def encode(chunks: list[str]) -> Encoded:
+        if not chunks:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        place = Places()
+        pieces = _PIECE.findall("\0".join(chunks) + "\0")
+        which = np.fromiter(map(place.__getitem__, pieces), np.int64, len(pieces))
+        # The byte 0 ends a chunk and has no ids.
+        end = place["\0"]
+        found, lengths = [], np.zeros(len(place), np.int64)
+        words = list(place)
+        words[end] = ""
+        for at in range(0, len(words), _JOINED):
+            joined = "\0".join(words[at : at + _JOINED]).encode()
+            some = codecs.charmap_decode(joined, "strict", symbols)[0].split("\0")
+            tokens = [model.tokenize(word) if word else [] for word in some]
+            lengths[at : at + len(some)] = list(map(len, tokens))
+            found.append(np.fromiter(map(id_of, chain.from_iterable(tokens)), np.int64))
+        ids, per_piece = take((np.concatenate(found), lengths), which)
+        return ids, np.diff(np.cumsum(per_piece)[which == end], prepend=0)
+
     return encode
 
 

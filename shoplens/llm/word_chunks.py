@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 _LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
+_WIDE_SPACES = ("  ", " \n", "\n ")
+# White space but spaces and line ends.
+_OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Bytes of chunks remembered by one Python worker before it starts afresh, characters encoded in
 # one go, and rows handled at a time; all bound its memory.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 96 << 20
 SLICE_CHARS = 1 << 21
 FEW_ROWS = 1000
 # What a remembered chunk takes besides its characters: the string, its number and its place.
@@ -28,9 +32,17 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 def chunks_of(text: str) -> list[str]:
     """The chunks of a text, in order; joined by one space they give the text."""
-    if " ".join(text.split()) == text.replace("\n", " "):
-        return text.split(" ")  # only single spaces and line ends between words
-    return _LONE_SPACE.split(text)
+    return text.split(" ") if _has_lone_spaces(text) else _LONE_SPACE.split(text)
+
+
+def _has_lone_spaces(text: str) -> bool:
+    """Whether every space stands alone between two visible characters; may miss rare such texts."""
+    return not (
+        text[:1] == " "
+        or text[-1:] == " "
+        or any(map(text.__contains__, _WIDE_SPACES))
+        or _OTHER_SPACE.search(text)
+    )
 
 
 def take(encoded: Encoded, which: np.ndarray) -> Encoded:
@@ -53,6 +65,14 @@ def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, FEW_ROWS)
 
 
+class Places(dict):
+    """Numbers strings in the order in which they are first looked up."""
+
+    def __missing__(self, text: str) -> int:
+        self[text] = number = len(self)
+        return number
+
+
 class ChunkCache:
     """Token ids of whole texts, from an encoder of distinct chunks.
 
@@ -64,7 +84,7 @@ class ChunkCache:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = Places()
         self.bytes = 0
         self.ids = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
@@ -81,14 +101,16 @@ class ChunkCache:
     def _encode_slice(self, texts: Sequence[str | None]) -> Encoded:
         if self.bytes > REMEMBERED_BYTES:
             self._forget()
-        place, new = self.place, []
+        place, known = self.place, len(self.place)
         order, n_chunks = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts):
             if text:
                 first, *rest = chunks_of(text)
-                order.append(_look_up(place, new, [first, *[" " + chunk for chunk in rest]]))
-                n_chunks[row] = len(order[-1])
-        if new:
+                chunks = [first, *[" " + chunk for chunk in rest]]
+                order.append(np.fromiter(map(place.__getitem__, chunks), np.int64, len(chunks)))
+                n_chunks[row] = len(chunks)
+        if len(place) > known:
+            new = list(islice(place, known, None))
             ids, lengths = self.encode(new)
             self.bytes += sum(map(len, new)) + _CHUNK_BYTES * len(new)
             self.ids = np.concatenate([self.ids, ids.astype(np.int32, copy=False)])
@@ -97,15 +119,3 @@ class ChunkCache:
         ids, lengths = _gather(self.ids, self.starts[which], self.starts[which + 1] - self.starts[which])
         sums = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(n_chunks)])]
         return ids, np.diff(sums)
-
-
-def _look_up(place: dict[str, int], new: list[str], chunks: list[str]) -> np.ndarray:
-    """The number of every chunk; unknown ones get the next number and are added to ``new``."""
-    try:
-        return np.fromiter(map(place.__getitem__, chunks), np.int64, len(chunks))
-    except KeyError:
-        for chunk in chunks:
-            if chunk not in place:
-                place[chunk] = len(place)
-                new.append(chunk)
-        return np.fromiter(map(place.__getitem__, chunks), np.int64, len(chunks))

@@ -89,3 +89,22 @@ def test_texts_are_only_cut_at_spaces_between_visible_characters():
     assert word_chunks.chunks_of("x\ty\tz \u00a0 \u00a0 b") == ["x\ty\tz \u00a0 \u00a0 b"]
     assert word_chunks.chunks_of("a b\nc  d e") == ["a", "b\nc  d", "e"]
     assert word_chunks.chunks_of("a b\nc") == ["a", "b\nc"]
+
+
+def test_plain_words_go_to_the_model_once():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        library = Tokenizer.from_str(file.read())
+    asked = []
+
+    class Model:
+        def tokenize(self, word):
+            asked.append(word)
+            return library.model.tokenize(word)
+
+    # Invented chunks.
+    chunks = [" naïve", " naïve,", "naïve.\nNaïve?!", " Ёлка;", " Ёлка", "a\nb\nc."]
+    ids, lengths = token_files._piece_encoder(Model())(chunks)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [
+        x.ids for x in library.encode_batch(chunks, add_special_tokens=False)
+    ]
+    assert len(asked) == len(set(asked))
