@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from shoplens.functions import periods as P
 from shoplens.operators.periods import Period, period_of_label, period_orders, resolve_anchor, resolve_period
 from shoplens.operators.sales import basket_size, has_units
-from shoplens.plans.reports import DEFAULT_ZOOMS, build_report, history_units, periods_units
-from shoplens.plans.store import read_manifest, read_summary, report_settings, write_report
+from shoplens.plans.reports import DEFAULT_ZOOMS, KEYS, build_report, history_units, periods_units
+from shoplens.plans.store import read_manifest, read_summaries_of, read_summary, report_settings, write_report
 from shoplens.session import cut_lineage
 from shoplens.sources.tables import ShopTables
 
@@ -34,6 +34,11 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_SCHEMA = (
+    "grain string, period string, status string, units_before long, units long, "
+    "revenue_before decimal(28,2), revenue decimal(28,2)"
+)
+
 
 def build_settings(shop: ShopTables, k: int, zooms) -> str:
     """What a report depends on besides the orders: its parameters, the prices and the buyers.
@@ -167,31 +172,33 @@ def refresh_history(
     now = rows.groupBy(P.period_label("time", grain).alias("period")).agg(
         F.sum(basket_size(F.col("item_ids"))).cast("long").alias("units"), F.max("time").alias("max_time")
     )
-    of_grain = F.col("grain") == grain
-    stored = read_manifest(spark, root).where(of_grain).select(
-        "period", F.struct("units", "max_time", "settings").alias("_stored")
-    )
-    revenue = read_summary(spark, root).where(of_grain).select("period", F.col("revenue").alias("revenue_before"))
+    stored = read_manifest(spark, root).where(F.col("grain") == grain)
+    before = stored.select("period", "build_id", F.struct("units", "max_time", "settings").alias("_stored"))
     state = F.struct("units", "max_time", F.lit(settings).alias("settings"))
     # One row per period, kept because the build replaces the manifest rows it was read from.
     changed = cut_lineage(
-        now.join(stored, "period", "left")
+        now.join(before, "period", "left")
         .where(~F.col("_stored").eqNullSafe(state))
-        .join(revenue, "period", "left")
-        .select("period", F.col("_stored.units").alias("units_before"), "revenue_before")
+        .select(F.lit(grain).alias("grain"), "period", "build_id", F.col("_stored.units").alias("units_before"))
     )
     first, last = changed.agg(F.min("period"), F.max("period")).first()
-    if first is not None:
-        span = P.in_range(F.col("time"), period_of_label(grain, first).start, period_of_label(grain, last).end)
-        labels = F.broadcast(changed.select(F.col("period").alias("_changed")))
-        orders = shop.orders.where(span).join(labels, P.period_label("time", grain) == F.col("_changed"), "left_semi")
-        report = build_report(history_units(replace(shop, orders=orders), grain), shop.buyers, k, zooms)
-        try:
-            write_report(report, root, settings=settings)
-        finally:
-            report.release()
-    after = read_summary(spark, root).where(of_grain).select("grain", "period", "units", "revenue")
-    status = F.when(F.col("units_before").isNull(), "new").otherwise("restated")
-    return after.join(changed, "period").select(
-        "grain", "period", status.alias("status"), "units_before", "units", "revenue_before", "revenue"
-    )
+    if first is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    replaced = read_summaries_of(spark, root, changed.where(F.col("build_id").isNotNull()))
+    span = P.in_range(F.col("time"), period_of_label(grain, first).start, period_of_label(grain, last).end)
+    labels = F.broadcast(changed.select(F.col("period").alias("_changed")))
+    orders = shop.orders.where(span).join(labels, P.period_label("time", grain) == F.col("_changed"), "left_semi")
+    report = build_report(history_units(replace(shop, orders=orders), grain), shop.buyers, k, zooms)
+    try:
+        write_report(report, root, settings=settings)
+        status = F.when(F.col("units_before").isNull(), "new").otherwise("restated")
+        # The summaries just stored, still cached: listing thousands of new files would take longer.
+        return cut_lineage(
+            report["summary"]
+            .select(*KEYS, "units", "revenue")
+            .join(changed, KEYS)
+            .join(replaced.select(*KEYS, F.col("revenue").alias("revenue_before")), KEYS, "left")
+            .select(*KEYS, status.alias("status"), "units_before", "units", "revenue_before", "revenue")
+        )
+    finally:
+        report.release()

@@ -111,10 +111,11 @@ def history_units(shop: ShopTables, grain: str) -> DataFrame:
 
 @dataclass
 class Report:
-    """Named datasets of a report, all keyed by ``grain, period``."""
+    """Named datasets of a report on so many ``periods``, all keyed by ``grain, period``."""
 
     datasets: dict[str, DataFrame] = field(default_factory=dict)
     cached: list[DataFrame] = field(default_factory=list)
+    periods: int = 1
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.datasets[name]
@@ -234,7 +235,7 @@ def report_from_aggregates(both: DataFrame, buyers: DataFrame, k: int = 20_000,
         "period_state": totals.select(*KEYS, "units", "max_time"),
         "summary": summarise(totals, item_box, revenue_box, markers),
     }
-    return Report(datasets, cached)
+    return Report(datasets, cached, groups)
 
 
 BOX_COLUMNS = ["n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]

@@ -66,15 +66,19 @@ def report_settings(k: int, zooms) -> str:
     return f"k={k} zooms={','.join(map(str, zooms))}"
 
 
-def _write_partitions(df: DataFrame, path: str, keys: list[str], row_keys: list[str] = ()) -> None:
+def _write_partitions(df: DataFrame, path: str, keys: list[str], periods: int, row_keys: list[str] = ()) -> None:
     """Write ``df`` under one folder per value of ``keys`` with dynamic partition overwrite.
 
     Rows are first clustered by period, so each task holds whole periods and a
     backfill of thousands of periods writes about one file per period, not one per
     period in every task.  A dataset with a row key is range-partitioned by period
     and that key instead, so a single large period is still split over many tasks.
+
+    The number of tasks is fixed, up to one for each of the ``periods``: making thousands of small
+    files takes long however few bytes they hold, so tasks must not be merged for their size.
     """
-    clustered = df.repartitionByRange(*keys, *row_keys) if row_keys else df.repartition(*keys)
+    tasks = max(1, min(periods, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    clustered = df.repartitionByRange(*keys, *row_keys) if row_keys else df.repartition(tasks, *keys)
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -110,7 +114,7 @@ def write_report(report: Report, root: str, state: DataFrame | None = None, sett
     def store(name: str) -> None:
         df = report[name]
         cols = [c for c in df.columns if c not in KEYS]
-        _write_partitions(df.select(*cols, stamp, *KEYS), f"{root}/{name}", DATASET_KEYS, ROW_KEYS.get(name, []))
+        _write_partitions(df.select(*cols, stamp, *KEYS), f"{root}/{name}", DATASET_KEYS, report.periods, ROW_KEYS.get(name, []))
 
     # The datasets are independent jobs: submitting them together lets the scheduler
     # overlap their stages.  The manifest waits for all of them.
@@ -120,7 +124,7 @@ def write_report(report: Report, root: str, state: DataFrame | None = None, sett
     manifest = (state if state is not None else report["period_state"]).select(
         "units", "max_time", stamp, F.lit(settings).alias("settings"), *KEYS
     )
-    _write_partitions(manifest, f"{root}/{MANIFEST}", KEYS)
+    _write_partitions(manifest, f"{root}/{MANIFEST}", KEYS, report.periods)
     return build_id
 
 
@@ -181,3 +185,15 @@ SUMMARY_SCHEMA = T.StructType(
 
 def read_summary(spark: SparkSession, root: str) -> DataFrame:
     return read_dataset(spark, root, "summary", SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
+
+
+def read_summaries_of(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """Summaries of the periods in ``stored``, rows of the manifest; no other period's folder is listed."""
+    path = f"{root}/summary"
+    # At most one row per period of the calendar.
+    rows = stored.select("build_id", *KEYS).collect()
+    if not rows:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    folders = [f"{path}/build_id={r['build_id']}/grain={r['grain']}/period={r['period']}" for r in rows]
+    reader = spark.read.schema(_with_stamp(SUMMARY_SCHEMA)).option("basePath", path)
+    return reader.parquet(*folders).select(*SUMMARY_COLUMNS)

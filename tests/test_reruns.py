@@ -107,6 +107,23 @@ def test_backfill_writes_about_one_file_per_period(spark):
         assert periods <= len(files) <= periods + tasks, name
 
 
+def test_files_of_many_periods_are_written_by_many_tasks(spark):
+    import os
+
+    from shoplens.plans.reports import backfill_report
+    from shoplens.plans.store import write_report
+
+    store = run_dir(spark, "test-backfill-tasks")
+    report = backfill_report(load_shop(spark, data_root("sf0.001")), "month")
+    try:
+        write_report(report, store)
+    finally:
+        report.release()
+    for name in ("box_summaries", "markers", "clusters", "summary", "manifest"):
+        files = [f for _, _, fs in os.walk(f"{store}/{name}") for f in fs if f.endswith(".parquet")]
+        assert len({f.split("-")[1] for f in files}) >= 4, name
+
+
 def test_latest_reports_are_kept_until_orders_or_settings_change(spark):
     from shoplens.plans import report_jobs
     from shoplens.plans.refresh import refresh_latest
