@@ -53,7 +53,7 @@ class Code:
     def codes(self) -> np.ndarray:
         """Every symbol's code, in its lowest bits."""
         starts, _ = self._ordered()
-        codes = np.zeros(len(self.lengths), np.uint64)
+        codes = np.zeros(len(self.lengths), np.uint32)
         order = self._order()
         codes[order] = starts >> (MAX_BITS - self.lengths[order].astype(np.int64))
         return codes
@@ -78,31 +78,29 @@ class Code:
 
 def encode(symbols: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The packed bits of the symbols, and the bit offset of every ``STRIDE``-th symbol."""
-    widths = lengths[symbols].astype(np.int64)
-    ends = np.cumsum(widths)
+    if not len(symbols):
+        return b"", np.empty(0, np.int64)
+    widths = lengths[symbols]
+    ends = np.cumsum(widths, dtype=np.int64)
     starts = ends - widths
-    total = int(ends[-1]) if len(ends) else 0
-    # A code of up to 16 bits touches at most two of these 16-bit words.
-    words = np.zeros(total // 16 + 2, np.uint32)
-    placed = codes[symbols].astype(np.uint32) << (32 - widths - starts % 16).astype(np.uint32)
-    word = starts // 16
-    first = np.flatnonzero(np.diff(word, prepend=-1))
-    if len(first):
-        # Codes in one word don't overlap, so their sum is their union.
-        words[word[first]] += np.add.reduceat(placed >> np.uint32(16), first).astype(np.uint32)
-        words[word[first] + 1] += np.add.reduceat(placed & np.uint32(0xFFFF), first).astype(np.uint32)
-    return words.astype(">u2").tobytes()[: (total + 7) // 8], starts[::STRIDE]
+    # A code of up to 16 bits touches at most two 16-bit words, and one starts in every word.
+    placed = codes[symbols] << (32 - widths - (starts & 15).astype(np.uint8))
+    first = np.flatnonzero(np.diff(starts >> 4, prepend=-1))
+    # Codes don't overlap, so the sum of those that start in a word is their union.
+    united = np.add.reduceat(placed, first, dtype=np.uint32)
+    words = np.append(united >> 16, np.uint32(0))
+    words[1:] += united & 0xFFFF
+    return words.astype(">u2").tobytes()[: (int(ends[-1]) + 7) // 8], starts[::STRIDE]
 
 
 def decode(bits: bytes, checkpoints: np.ndarray, n: int, symbols: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """The ``n`` symbols of one block, read from all checkpoints side by side."""
-    data = np.frombuffer(bits + b"\0\0\0", np.uint8).astype(np.uint32)
+    # The last row may read on past the end, by ``STRIDE`` codes at most.
+    data = np.frombuffer(bits + bytes(STRIDE * MAX_BITS // 8 + 3), np.uint8).astype(np.uint32)
+    windows = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
     at = np.array(checkpoints, np.int64)
-    out = np.empty((STRIDE, len(at)), np.int32)
+    patterns = np.empty((STRIDE, len(at)), np.uint16)
     for step in range(STRIDE):
-        byte = np.minimum(at >> 3, len(data) - 3)
-        window = (data[byte] << 16) | (data[byte + 1] << 8) | data[byte + 2]
-        pattern = (window >> (8 - (at & 7)).astype(np.uint32)) & 0xFFFF
-        out[step] = symbols[pattern]
-        at += widths[pattern]
-    return out.T.ravel()[:n]
+        patterns[step] = windows[at >> 3] >> (8 - (at & 7)).astype(np.uint32) & 0xFFFF
+        at += widths[patterns[step]]
+    return symbols[patterns.T.ravel()[:n]]

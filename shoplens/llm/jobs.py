@@ -9,13 +9,9 @@ from __future__ import annotations
 
 import os
 import string
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.llm import (
     byte_bpe,
@@ -129,20 +125,14 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@F.arrow_udf(T.LongType())
-def _ids_crc32(lists: pa.Array) -> pa.Array:
-    ids, offsets = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
-    return pa.array(np.array([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])], np.int64))
-
-
 def stored_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token-id files, read them back, and digest each document's ids."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
         tokenizer = file.read()
     path = run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, root, "documents"), path, tokenizer)
-    stored = token_files.read_token_files(spark, path)
-    return stored.select("doc_id", "start", "n_tokens", _ids_crc32("token_ids").alias("ids_crc32"))
+    stored = token_files.read_token_files(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -18,29 +18,37 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm import huffman
-from shoplens.llm.word_chunks import ChunkCache, Encoded, Places, few_rows, take
+from shoplens.llm.word_chunks import Encoded, distinct_chunks, take
 from shoplens.session import remove_run_dir, run_dir
 
 # A block is closed after the document that brings it to so many token ids.
 BLOCK_TOKENS = 1 << 16
-# Chunks put into one string for the tokenizer.
+# Bytes of texts tokenized in one go, and of them those given to the whole tokenizer at once; both bound memory.
+SLICE_BYTES = 1 << 24
+_WHOLE_BYTES = 1 << 21
+# Chunks put into one string for the tokenizer, and pieces put into one for its model.
 _JOINED = 10_000
+_JOINED_PIECES = 30
 _ONE_WORD = re.compile(r" ?\S+")
-# Byte-level tokenizers part letters, marks and line ends, so chunks of these alone can be cut there.
-_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԣ]+", "[.,;:!?]+"
-_PLAIN_CHUNK = re.compile(f" ?{_LETTERS}(?:{_MARKS})?(?:\n{_LETTERS}(?:{_MARKS})?)*")
+# Byte-level tokenizers part letters, marks (but apostrophes) and line ends, so chunks of these alone can be cut there.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԣ]+", r"[!-&(-/:-@\[-`{-~]+"
+_PLAIN_CHUNK = rf"\A ?{_LETTERS}(?:{_MARKS})?(?:\n{_LETTERS}(?:{_MARKS})?)*\z"
 _PIECE = re.compile(f" ?{_LETTERS}|{_MARKS}|\n|\0")
+# Stands for the byte 255, which no UTF-8 text holds, so it can part the pieces given to a model.
+_BETWEEN = "ÿ"
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -52,19 +60,42 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = ChunkCache(_chunk_encoder(shared.value))
-        for part in few_rows(batches):
-            out = []
-            for ids, lengths in cache.encode_texts(part.column("text").to_pylist()):
-                packed, ends = ids.astype("<u2").tobytes(), 2 * np.cumsum(lengths)
-                out += [packed[end - 2 * n : end] for end, n in zip(ends, lengths)]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(out, pa.binary())], ["id", "ids"])
+        encode_chunks = _chunk_encoder(shared.value)
+        for batch in batches:
+            for start, n in _slices(batch.column("text"), SLICE_BYTES):
+                part = batch.slice(start, n)
+                packed = _packed_ids(part.column("text"), encode_chunks)
+                yield pa.RecordBatch.from_arrays([part.column("id"), packed], ["id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, f"id {texts.schema['id'].dataType.simpleString()}, ids binary")
 
 
-def _chunk_encoder(tokenizer_json: str):
+def _slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Start and number of texts in slices of about ``size`` bytes, or of one longer text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=-1))
+    return zip(starts, np.diff(starts, append=len(texts)))
+
+
+def _packed_ids(texts: pa.Array, encode_chunks: Callable[[pa.Array], Encoded]) -> pa.Array:
+    """The packed ids of each text, every distinct chunk encoded once."""
+    chunks, which, ends = distinct_chunks(texts)
+    ids, lengths = encode_chunks(chunks)
+    # Taking the chunks' packed ids in the order of the texts puts those of a text side by side.
+    in_order = _binaries(pa.py_buffer(ids.astype("<u2")), 2 * np.cumsum(lengths)).take(pa.array(which))
+    _, offsets, data = in_order.buffers()
+    return _binaries(data, np.frombuffer(offsets, np.int32)[ends])
+
+
+def _binaries(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer(np.append(0, ends).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, data])
+
+
+@lru_cache(maxsize=1)
+def _chunk_encoder(tokenizer_json: str) -> Callable[[pa.Array], Encoded]:
+    """Encodes an array of chunks; kept, because reading a tokenizer takes long."""
     # A task has one core; the library would otherwise start a thread for each of the machine's.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -94,25 +125,38 @@ def _chunk_encoder(tokenizer_json: str):
         encoded = np.concatenate(found), np.concatenate(lengths)
         return take(encoded, np.argsort(np.concatenate([single, rest])))
 
+    def encode_whole(chunks: pa.Array) -> Encoded:
+        encoded = [encode_any(_strings(chunks.slice(*part))) for part in _slices(chunks, _WHOLE_BYTES)]
+        return tuple(map(np.concatenate, zip(*encoded))) if encoded else encode_any([])
+
     if not _cuts_plainly(json.loads(tokenizer_json)):
-        return encode_any
+        return encode_whole
     encode_pieces = _piece_encoder(tokenizer.model)
 
-    def encode(chunks: list[str]) -> Encoded:
-        is_plain = np.fromiter((_PLAIN_CHUNK.fullmatch(chunk) is not None for chunk in chunks), bool, len(chunks))
-        plain, rest = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-        first, second = encode_pieces([chunks[i] for i in plain]), encode_any([chunks[i] for i in rest])
+    def encode(chunks: pa.Array) -> Encoded:
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
+        is_other = pc.invert(is_plain)
+        first = encode_pieces(_strings(chunks.filter(is_plain)))
+        second = encode_whole(chunks.filter(is_other))
         encoded = np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]])
-        return take(encoded, np.argsort(np.concatenate([plain, rest])))
+        return take(encoded, np.argsort(np.argsort(is_other.to_numpy(zero_copy_only=False), kind="stable")))
 
     return encode
 
 
+def _strings(array: pa.Array) -> list[str]:
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 def _cuts_plainly(tokenizer: dict) -> bool:
     """Whether a tokenizer file describes byte-level BPE with the usual split and nothing around it."""
-    split = tokenizer.get("pre_tokenizer") or {}
+    split, model = tokenizer.get("pre_tokenizer") or {}, tokenizer["model"]
+    unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
-        tokenizer["model"].get("type") == "BPE"
+        model.get("type") == "BPE"
+        and not any(map(model.get, unusual))
+        and _BETWEEN in model["vocab"]
+        and not any(_BETWEEN in merge for merge in model["merges"])
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split.get("add_prefix_space", True)
@@ -139,25 +183,22 @@ def _piece_encoder(model) -> Callable[[list[str]], Encoded]:
     finding them and on keeping track of their places in the text.
     """
     symbols, id_of = _byte_symbols(), attrgetter("id")
+    (between,) = map(id_of, model.tokenize(_BETWEEN))
 
     def encode(chunks: list[str]) -> Encoded:
         if not chunks:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        place = Places()
-        pieces = _PIECE.findall("\0".join(chunks) + "\0")
-        which = np.fromiter(map(place.__getitem__, pieces), np.int64, len(pieces))
         # The byte 0 ends a chunk and has no ids.
-        end = place["\0"]
-        found, lengths = [], np.zeros(len(place), np.int64)
-        words = list(place)
+        pieces = pa.array(_PIECE.findall("\0".join(chunks) + "\0"), pa.string()).dictionary_encode()
+        which, words = pieces.indices.to_numpy(), _strings(pieces.dictionary)
+        end = words.index("\0")
         words[end] = ""
-        for at in range(0, len(words), _JOINED):
-            joined = "\0".join(words[at : at + _JOINED]).encode()
-            some = codecs.charmap_decode(joined, "strict", symbols)[0].split("\0")
-            tokens = [model.tokenize(word) if word else [] for word in some]
-            lengths[at : at + len(some)] = list(map(len, tokens))
-            found.append(np.fromiter(map(id_of, chain.from_iterable(tokens)), np.int64))
-        ids, per_piece = take((np.concatenate(found), lengths), which)
+        words = codecs.charmap_decode("\0".join(words).encode(), "strict", symbols)[0].split("\0")
+        # One call for some pieces costs less than one for each.
+        joined = (_BETWEEN.join([*words[i : i + _JOINED_PIECES], ""]) for i in range(0, len(words), _JOINED_PIECES))
+        found = np.fromiter(map(id_of, chain.from_iterable(map(model.tokenize, joined))), np.int64)
+        lengths = np.diff(np.flatnonzero(found == between), prepend=-1) - 1
+        ids, per_piece = take((found[found != between], lengths), which)
         return ids, np.diff(np.cumsum(per_piece)[which == end], prepend=0)
 
     return encode
@@ -254,11 +295,12 @@ def _count_ids(packed: DataFrame, end_id: int) -> np.ndarray:
     return counts
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Every stored document: ``doc_id``, ``start``, ``n_tokens`` and ``token_ids``.
 
     ``start`` is the number of ids stored before the document, ``token_ids`` ends with the
-    end id.
+    end id.  It is an array, or one binary value of little-endian 32-bit integers if ``packed``,
+    which Spark moves much faster.
     """
     blocks = spark.read.parquet(f"{path}/blocks")
     lengths = np.zeros(1 << 16, np.uint8)
@@ -280,14 +322,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     at["bits"].as_py(), at["checkpoints"].values.to_numpy(), int(own.sum()), symbols, widths
                 )
                 ends = np.cumsum(own)
+                if packed:
+                    token_ids = _binaries(pa.py_buffer(ids.astype("<u4")), 4 * ends)
+                else:
+                    offsets = pa.array(np.append(0, ends), pa.int32())
+                    token_ids = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": at["doc_ids"].values,
                         "start": at["before_part"].as_py() + at["before"].as_py() + ends - own,
                         "n_tokens": own,
-                        "token_ids": pa.ListArray.from_arrays(
-                            pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32())
-                        ),
+                        "token_ids": token_ids,
                     }
                 )
 
@@ -296,7 +341,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             T.StructField("doc_id", blocks.schema["doc_ids"].dataType.elementType),
             T.StructField("start", T.LongType()),
             T.StructField("n_tokens", T.LongType()),
-            T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+            T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType())),
         ]
     )
     return blocks.join(F.broadcast(parts), "part").mapInArrow(to_docs, schema)

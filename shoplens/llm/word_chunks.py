@@ -13,11 +13,14 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _LONE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 _WIDE_SPACES = ("  ", " \n", "\n ")
 # White space but spaces and line ends.
 _OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# Texts in which some space may not stand alone.
+_UNUSUAL_SPACES = rf"\A | \z|  | \n|\n |{_OTHER_SPACE.pattern}"
 # Bytes of chunks remembered by one Python worker before it starts afresh, characters encoded in
 # one go, and rows handled at a time; all bound its memory.
 REMEMBERED_BYTES = 96 << 20
@@ -45,6 +48,29 @@ def _has_lone_spaces(text: str) -> bool:
     )
 
 
+def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct chunks of all texts, with the space before them if there is one.
+
+    Also the number of each chunk of the texts, in order, and how many chunks there are up to the
+    end of each text.  Null counts as empty; an empty text is one empty chunk.
+    """
+    texts = pc.fill_null(texts, "")
+    unusual = pc.match_substring_regex(texts, _UNUSUAL_SPACES)
+    lists = pc.split_pattern(texts.filter(pc.invert(unusual)), " ")
+    if pc.any(unusual).as_py():
+        others = [_LONE_SPACE.split(text) for text in texts.filter(unusual).to_pylist()]
+        order = np.argsort(np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable"))
+        lists = pa.concat_arrays([lists, pa.array(others, lists.type)]).take(pa.array(order))
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)
+    chunks = lists.flatten()
+    starts = np.append(0, ends[:-1])
+    first, later = chunks.take(pa.array(starts)).dictionary_encode(), chunks.dictionary_encode()
+    which = later.indices.to_numpy().copy()
+    which[starts] = first.indices.to_numpy() + len(later.dictionary)
+    spaced = pc.binary_join_element_wise("", later.dictionary, " ")
+    return pa.concat_arrays([spaced, first.dictionary]), which, ends
+
+
 def take(encoded: Encoded, which: np.ndarray) -> Encoded:
     """The ids of the chosen strings, in the order chosen."""
     ids, lengths = encoded

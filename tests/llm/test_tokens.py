@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -91,6 +92,53 @@ def test_texts_are_only_cut_at_spaces_between_visible_characters():
     assert word_chunks.chunks_of("a b\nc") == ["a", "b\nc"]
 
 
+def test_packed_ids_are_those_of_the_arrays(spark):
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json")) as file:
+        content = file.read()
+    path = run_dir(spark, "test-token-files")
+    token_files.write_token_files(_docs(spark), path, content)
+    arrays = {doc["doc_id"]: doc["token_ids"] for doc in token_files.read_token_files(spark, path).collect()}
+    packed = token_files.read_token_files(spark, path, packed=True).collect()
+    assert {doc["doc_id"]: np.frombuffer(doc["token_ids"], "<u4").tolist() for doc in packed} == arrays
+
+
+def test_slices_hold_all_texts_and_few_bytes():
+    # Invented texts.
+    texts = pa.array(["a" * n if n % 5 else None for n in range(60)] + ["b" * 1000, "", "c"])
+    parts = [texts.slice(*part).to_pylist() for part in token_files._slices(texts, 100)]
+    assert sum(parts, []) == texts.to_pylist()
+    assert all(sum(len(text or "") for text in part[1:]) <= 100 or len(part) == 1 for part in parts)
+
+
+def test_distinct_chunks_give_the_texts_back():
+    # Invented texts: usual and unusual spaces, empty and missing ones.
+    texts = ["a b a", None, " a  b", "", "b", "a\t b a", "a b\nc", "x\u3000y z"]
+    chunks, which, ends = word_chunks.distinct_chunks(pa.array(texts))
+    in_order = chunks.take(pa.array(which)).to_pylist()
+    assert ["".join(in_order[a:b]) for a, b in zip([0, *ends], ends)] == [text or "" for text in texts]
+
+
+def test_many_words_share_a_call_of_the_model():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        library = Tokenizer.from_str(file.read())
+    asked = []
+
+    class Model:
+        def tokenize(self, words):
+            asked.append(words)
+            return library.model.tokenize(words)
+
+    # Invented chunks.
+    chunks = [f" {a}{b}{mark}" for a in "abcdefgh" for b in "stuvwxyz" for mark in ("", "!", "_$")] * 2
+    ids, lengths = token_files._piece_encoder(Model())(chunks)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [
+        x.ids for x in library.encode_batch(chunks, add_special_tokens=False)
+    ]
+    words = [word for call in asked for word in call.split("ÿ") if word]
+    assert len(words) == len(set(words)) == 66
+    assert len(asked) < 10
+
+
 def test_plain_words_go_to_the_model_once():
     with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
         library = Tokenizer.from_str(file.read())
